@@ -1,0 +1,17 @@
+"""Join helpers: size-checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``small`` only after checking it holds at most ``max_rows`` rows.
+
+    Beyond the bound the DataFrame is returned as is, so the planner falls
+    back to a shuffle join (and adaptive execution may still broadcast it if
+    its runtime size turns out to be small).
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
