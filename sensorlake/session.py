@@ -67,3 +67,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
     return root.rstrip("/")
+
+
+def work_root(spark: SparkSession) -> str:
+    """Shared folder for a job's written tables: the checkpoint folder, else the warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_sensorlake"
+    return root.rstrip("/")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job, under :func:`work_root`."""
+    import uuid
+
+    return f"{work_root(spark)}/{name}/{uuid.uuid4().hex[:16]}"
