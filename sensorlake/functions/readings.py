@@ -10,6 +10,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schema import READING_SCHEMA, READING_TEXT_LOCATION_SCHEMA
 from ..settings import NOISE_SIGMA, PHYSICAL_RANGES, STATUS_NAMES, TOPIC_OF_TYPE
@@ -21,7 +22,21 @@ def payload_text(value: str | Column = "value") -> Column:
     return col.cast("string")
 
 
-def parse_payload(value: str | Column = "value", location_as_text: bool = False) -> Column:
+def reading_schema(fields=None, location_as_text: bool = False):
+    """The declared reading schema, optionally narrowed to ``fields``.
+
+    Parsing only the fields a query reads skips converting the others; in
+    particular the Location text, which the declared FLOAT type rejects on
+    every producer-style message, is then never converted at all.
+    """
+    base = READING_TEXT_LOCATION_SCHEMA if location_as_text else READING_SCHEMA
+    if fields is None:
+        return base
+    wanted = set(fields)
+    return T.StructType([f for f in base.fields if f.name in wanted])
+
+
+def parse_payload(value: str | Column = "value", location_as_text: bool = False, fields=None) -> Column:
     """Permissive JSON parse of a message value into the reading struct.
 
     Field names match exactly; a field of the wrong type is NULL on its own;
@@ -29,8 +44,7 @@ def parse_payload(value: str | Column = "value", location_as_text: bool = False)
     without an offset are UTC (the session zone), offsets are converted,
     integers are epoch seconds.
     """
-    schema = READING_TEXT_LOCATION_SCHEMA if location_as_text else READING_SCHEMA
-    return F.from_json(payload_text(value), schema)
+    return F.from_json(payload_text(value), reading_schema(fields, location_as_text))
 
 
 def normalized_status(raw: str | Column = "Status") -> Column:

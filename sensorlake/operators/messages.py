@@ -22,15 +22,23 @@ from ..schema import READING_COLUMNS
 ENVELOPE = ["topic", "partition", "offset", "broker_time"]
 
 
-def parse_readings(messages: DataFrame, keep: list[str] | None = None, location_as_text: bool = False) -> DataFrame:
-    """Parse every message value into the eight reading columns, keeping every row.
+def parse_readings(
+    messages: DataFrame,
+    keep: list[str] | None = None,
+    location_as_text: bool = False,
+    fields: list[str] | None = None,
+) -> DataFrame:
+    """Parse every message value into reading columns, keeping every row.
 
     ``keep`` lists envelope columns to carry along (for example ``broker_time``
-    for lateness or ``offset`` for tie-breaks).  Works on streams.
+    for lateness or ``offset`` for tie-breaks); ``fields`` narrows the parse
+    to the reading columns the caller uses (default: all eight).  Works on
+    streams.
     """
     keep = keep or []
-    parsed = messages.select(*keep, parse_payload("value", location_as_text).alias("_r"))
-    return parsed.select(*keep, *[F.col("_r")[c].alias(c) for c in READING_COLUMNS])
+    cols = [c for c in READING_COLUMNS if fields is None or c in fields]
+    parsed = messages.select(*keep, parse_payload("value", location_as_text, cols).alias("_r"))
+    return parsed.select(*keep, *[F.col("_r")[c].alias(c) for c in cols])
 
 
 def with_status(readings: DataFrame, raw: str = "Status", out: str = "status") -> DataFrame:
@@ -38,12 +46,12 @@ def with_status(readings: DataFrame, raw: str = "Status", out: str = "status") -
 
 
 def status_view(messages: DataFrame) -> DataFrame:
-    r = parse_readings(messages)
+    r = parse_readings(messages, fields=["DeviceId", "Timestamp", "Status"])
     return r.select("DeviceId", "Timestamp", F.col("Status").alias("raw_status"), normalized_status("Status").alias("status"))
 
 
 def location_view(messages: DataFrame) -> DataFrame:
-    r = parse_readings(messages, location_as_text=True)
+    r = parse_readings(messages, location_as_text=True, fields=["DeviceId", "Timestamp", "Location"])
     lat, lon = location_coordinates("Location")
     return r.select(
         "DeviceId",
@@ -130,7 +138,7 @@ def split_valid_and_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def key_mismatches(messages: DataFrame) -> DataFrame:
-    r = parse_readings(messages, keep=["topic", "partition", "offset", "key"])
+    r = parse_readings(messages, keep=["topic", "partition", "offset", "key"], fields=["DeviceId"])
     key_text = F.col("key").cast("string")
     d = F.col("DeviceId")
     problem = (
@@ -177,7 +185,7 @@ def with_seen_max(readings: DataFrame, slice_seconds: int = 1) -> DataFrame:
 
 
 def late_arrivals(messages: DataFrame, delay_seconds: int = 600, slice_seconds: int = 1) -> DataFrame:
-    r = parse_readings(messages, keep=["topic", "partition", "offset", "broker_time"]).where(
+    r = parse_readings(messages, keep=["topic", "partition", "offset", "broker_time"], fields=["DeviceId", "Timestamp"]).where(
         F.col("Timestamp").isNotNull()
     )
     seen = with_seen_max(r.select("topic", "partition", "offset", "broker_time", "DeviceId", "Timestamp"), slice_seconds)
@@ -196,7 +204,7 @@ def late_arrivals(messages: DataFrame, delay_seconds: int = 600, slice_seconds:
 
 def with_lag(messages: DataFrame) -> DataFrame:
     """Parsed rows with non-NULL Timestamp and ``lag`` = broker_time - Timestamp in seconds."""
-    r = parse_readings(messages, keep=["topic", "broker_time"]).where(F.col("Timestamp").isNotNull())
+    r = parse_readings(messages, keep=["topic", "broker_time"], fields=["Timestamp"]).where(F.col("Timestamp").isNotNull())
     return r.withColumn("lag", (_micros("broker_time") - _micros("Timestamp")) / F.lit(1e6))
 
 

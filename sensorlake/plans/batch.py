@@ -18,8 +18,27 @@ from ..settings import HOURLY
 from ..sources import tables
 
 
-def _readings(spark: SparkSession, root: str, keep: list[str] | None = None, location_as_text: bool = False) -> DataFrame:
-    return messages.parse_readings(tables.messages(spark, root), keep=keep, location_as_text=location_as_text)
+# Reading fields each family of queries parses (narrower parses skip unused conversions).
+METRIC_FIELDS = ["DeviceType", "Status", "CurrentReading", "BatteryLevel", "Timestamp"]
+DEVICE_FIELDS = ["DeviceId", "DeviceType", "Timestamp", "CurrentReading"]
+
+
+def _readings(
+    spark: SparkSession,
+    root: str,
+    keep: list[str] | None = None,
+    location_as_text: bool = False,
+    fields: list[str] | None = None,
+) -> DataFrame:
+    source = tables.message_values(spark, root, keep)
+    return messages.parse_readings(source, keep=keep, location_as_text=location_as_text, fields=fields)
+
+
+def _messages(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    return tables.spread(tables.messages(spark, root), columns)
+
+
+ENVELOPE_COLUMNS = ["topic", "partition", "offset", "broker_time", "key", "value"]
 
 
 # ---- messages -------------------------------------------------------------
@@ -30,45 +49,45 @@ def parse_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_status(spark: SparkSession, root: str) -> DataFrame:
-    return messages.status_view(tables.messages(spark, root))
+    return messages.status_view(_messages(spark, root, ["value"]))
 
 
 def recover_location(spark: SparkSession, root: str) -> DataFrame:
-    return messages.location_view(tables.messages(spark, root))
+    return messages.location_view(_messages(spark, root, ["value"]))
 
 
 def clamp_readings(spark: SparkSession, root: str) -> DataFrame:
-    return messages.clamp_view(_readings(spark, root))
+    return messages.clamp_view(_readings(spark, root, fields=DEVICE_FIELDS))
 
 
 def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
-    return messages.dedupe_messages(tables.messages(spark, root))
+    return messages.dedupe_messages(_messages(spark, root, ENVELOPE_COLUMNS))
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
-    _, quarantine = messages.split_valid_and_quarantine(tables.messages(spark, root))
+    _, quarantine = messages.split_valid_and_quarantine(_messages(spark, root, ENVELOPE_COLUMNS))
     return quarantine
 
 
 def valid_readings(spark: SparkSession, root: str) -> DataFrame:
-    valid, _ = messages.split_valid_and_quarantine(tables.messages(spark, root))
+    valid, _ = messages.split_valid_and_quarantine(_messages(spark, root, ENVELOPE_COLUMNS))
     return valid
 
 
 def message_key_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    return messages.key_mismatches(tables.messages(spark, root))
+    return messages.key_mismatches(_messages(spark, root, ["topic", "partition", "offset", "key", "value"]))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return messages.late_arrivals(tables.messages(spark, root))
+    return messages.late_arrivals(_messages(spark, root, ["topic", "partition", "offset", "broker_time", "value"]))
 
 
 def event_lag_stats(spark: SparkSession, root: str) -> DataFrame:
-    return messages.event_lag_stats(tables.messages(spark, root))
+    return messages.event_lag_stats(_messages(spark, root, ["topic", "broker_time", "value"]))
 
 
 def lag_percentiles_per_topic(spark: SparkSession, root: str) -> DataFrame:
-    return reports.lag_percentiles_per_topic(messages.with_lag(tables.messages(spark, root)))
+    return reports.lag_percentiles_per_topic(messages.with_lag(_messages(spark, root, ["topic", "broker_time", "value"])))
 
 
 def top_devices_by_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -83,45 +102,45 @@ def gateway_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return windows.windowed_metrics(_readings(spark, root))
+    return windows.windowed_metrics(_readings(spark, root, fields=METRIC_FIELDS))
 
 
 def device_health(spark: SparkSession, root: str) -> DataFrame:
-    return windows.device_health(_readings(spark, root))
+    return windows.device_health(_readings(spark, root, fields=METRIC_FIELDS))
 
 
 def alert_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return windows.alert_metrics(_readings(spark, root))
+    return windows.alert_metrics(_readings(spark, root, fields=METRIC_FIELDS))
 
 
 def fused_window_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return windows.fused_metrics(_readings(spark, root))
+    return windows.fused_metrics(_readings(spark, root, fields=METRIC_FIELDS))
 
 
 def tumbling_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return windows.windowed_metrics(_readings(spark, root), spec=HOURLY)
+    return windows.windowed_metrics(_readings(spark, root, fields=METRIC_FIELDS), spec=HOURLY)
 
 
 def device_window_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return windows.windowed_metrics(_readings(spark, root), keys=("DeviceId",))
+    return windows.windowed_metrics(_readings(spark, root, fields=["DeviceId"] + METRIC_FIELDS), keys=("DeviceId",))
 
 
 def distinct_devices_per_window(spark: SparkSession, root: str) -> DataFrame:
-    return windows.distinct_devices(_readings(spark, root))
+    return windows.distinct_devices(_readings(spark, root, fields=["DeviceId", "DeviceType", "Timestamp"]))
 
 
 def approx_distinct_devices_per_window(spark: SparkSession, root: str) -> DataFrame:
-    return windows.distinct_devices(_readings(spark, root), approximate=True)
+    return windows.distinct_devices(_readings(spark, root, fields=["DeviceId", "DeviceType", "Timestamp"]), approximate=True)
 
 
 def clean_window_metrics(spark: SparkSession, root: str) -> DataFrame:
-    deduped = messages.dedupe_messages(tables.messages(spark, root))
-    return windows.clean_window_metrics(messages.parse_readings(deduped))
+    deduped = messages.dedupe_messages(_messages(spark, root, ENVELOPE_COLUMNS))
+    return windows.clean_window_metrics(messages.parse_readings(deduped, fields=METRIC_FIELDS))
 
 
 def metric_invariants_check(spark: SparkSession, root: str) -> DataFrame:
     """Cross-check the three metric tables, computed separately, against each other."""
-    readings = _readings(spark, root)
+    readings = _readings(spark, root, fields=METRIC_FIELDS)
     wm = windows.windowed_metrics(readings)
     dh = windows.device_health(readings)
     am = windows.alert_metrics(readings)
@@ -167,52 +186,54 @@ def metric_invariants_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_type_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_type_summary(_readings(spark, root))
+    return reports.daily_type_summary(_readings(spark, root, fields=["DeviceId", "DeviceType", "Status", "CurrentReading", "Timestamp"]))
 
 
 def hourly_reading_profile(spark: SparkSession, root: str) -> DataFrame:
-    return reports.hourly_reading_profile(_readings(spark, root))
+    return reports.hourly_reading_profile(_readings(spark, root, fields=["DeviceType", "CurrentReading", "Timestamp"]))
 
 
 def reading_stats_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return reports.reading_stats_rollup(_readings(spark, root))
+    return reports.reading_stats_rollup(_readings(spark, root, fields=["DeviceType", "DeviceModel", "CurrentReading"]))
 
 
 def reading_percentiles_per_type_hour(spark: SparkSession, root: str) -> DataFrame:
-    return reports.reading_percentiles_per_type_hour(_readings(spark, root))
+    return reports.reading_percentiles_per_type_hour(_readings(spark, root, fields=["DeviceType", "CurrentReading", "Timestamp"]))
 
 
 def location_grid_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return reports.location_grid_metrics(_readings(spark, root, location_as_text=True))
+    return reports.location_grid_metrics(_readings(spark, root, location_as_text=True, fields=DEVICE_FIELDS + ["Location"]))
 
 
 def enrich_with_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    enriched = devices.enrich_with_catalogue(_readings(spark, root), tables.catalogue(spark, root))
+    enriched = devices.enrich_with_catalogue(_readings(spark, root, fields=DEVICE_FIELDS + ["DeviceModel"]), tables.catalogue(spark, root))
     return enriched.select("DeviceId", "DeviceType", "DeviceModel", "Timestamp", "CurrentReading", "unit", "in_catalogue")
 
 
 def error_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
-    enriched = devices.enrich_with_catalogue(_readings(spark, root), tables.catalogue(spark, root))
-    return reports.error_rate_by_model(enriched)
+    readings = _readings(spark, root, fields=["DeviceType", "DeviceModel", "Status"])
+    return reports.error_rate_by_model(devices.enrich_with_catalogue(readings, tables.catalogue(spark, root)))
 
 
 # ---- devices --------------------------------------------------------------------
 
 
 def seasonal_adjust(spark: SparkSession, root: str) -> DataFrame:
-    return devices.seasonal_adjust(_readings(spark, root))
+    return devices.seasonal_adjust(_readings(spark, root, fields=DEVICE_FIELDS))
 
 
 def reading_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return devices.reading_anomalies(_readings(spark, root))
+    return devices.reading_anomalies(_readings(spark, root, fields=DEVICE_FIELDS))
 
 
 def battery_depletion(spark: SparkSession, root: str) -> DataFrame:
-    return devices.battery_depletion(_readings(spark, root))
+    return devices.battery_depletion(_readings(spark, root, fields=["DeviceId", "Timestamp", "BatteryLevel"]))
 
 
 def device_latest_state(spark: SparkSession, root: str) -> DataFrame:
-    return devices.device_latest_state(_readings(spark, root, keep=["broker_time", "partition", "offset"]))
+    return devices.device_latest_state(
+        _readings(spark, root, keep=["broker_time", "partition", "offset"], fields=["DeviceId", "Timestamp", "CurrentReading", "BatteryLevel", "Status"])
+    )
 
 
 def fit_signal_model(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +256,7 @@ def device_registry_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readings_with_registry_as_of(spark: SparkSession, root: str) -> DataFrame:
-    readings = _readings(spark, root).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
+    readings = _readings(spark, root, fields=DEVICE_FIELDS).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
     hist = registry.history(tables.registry(spark, root))
     out = registry.attach_as_of(readings.select("DeviceId", "Timestamp", "CurrentReading"), hist)
     return out.select(
@@ -245,27 +266,28 @@ def readings_with_registry_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unregistered_devices(spark: SparkSession, root: str) -> DataFrame:
-    return registry.unregistered_devices(_readings(spark, root), tables.registry(spark, root))
+    return registry.unregistered_devices(_readings(spark, root, fields=["DeviceId", "Timestamp"]), tables.registry(spark, root))
 
 
 def silent_devices(spark: SparkSession, root: str) -> DataFrame:
-    return registry.silent_devices(_readings(spark, root), tables.registry(spark, root), tables.archive(spark, root))
+    return registry.silent_devices(_readings(spark, root, fields=["DeviceId", "Timestamp"]), tables.registry(spark, root), tables.archive(spark, root))
 
 
 def low_battery_devices_by_group(spark: SparkSession, root: str) -> DataFrame:
-    battery = devices.battery_depletion(_readings(spark, root))
+    battery = devices.battery_depletion(_readings(spark, root, fields=["DeviceId", "Timestamp", "BatteryLevel"]))
     current = registry.current_devices(tables.registry(spark, root))
     return reports.low_battery_by_group(registry.with_current_group(battery, current))
 
 
 def group_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
-    readings = _readings(spark, root).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
+    readings = _readings(spark, root, fields=DEVICE_FIELDS).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
     current = registry.current_devices(tables.registry(spark, root))
     return reports.group_hourly_metrics(registry.with_current_group(readings, current))
 
 
 def sensor_daily_report(spark: SparkSession, root: str) -> DataFrame:
-    readings = _readings(spark, root).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
+    fields = ["DeviceId", "DeviceModel", "DeviceType", "Status", "CurrentReading", "BatteryLevel", "Timestamp"]
+    readings = _readings(spark, root, fields=fields).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
     enriched = devices.enrich_with_catalogue(readings, tables.catalogue(spark, root))
     current = registry.current_devices(tables.registry(spark, root))
     return reports.sensor_daily_report(registry.with_current_group(enriched, current))

@@ -26,10 +26,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Round-robin the scan over the cluster when it yields fewer splits than task slots.
+
+    A Parquet file splits only at row-group boundaries, so a table written as
+    one large row group is scanned (and its JSON parsed) by a single task.
+    Large tables arrive in many splits and pass through untouched; only a
+    scan with fewer partitions than ``defaultParallelism`` is redistributed
+    (one shuffle of the projected columns) before the expensive parse.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if columns is not None:
+        df = df.select(*columns)
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sensor_messages")
 
 
+def message_values(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
+    """The message columns a parse needs, spread over the cluster if the scan is narrow."""
+    return spread(messages(spark, root), list(keep or []) + ["value"])
+
+
 def archive(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reading_archive")
 

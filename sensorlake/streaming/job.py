@@ -86,9 +86,7 @@ def start_metrics(
     fused: bool = True,
 ) -> list[StreamingQuery]:
     """Keep the three metric tables up to date in update mode; revisions are appended per batch."""
-    readings = parse_readings(messages).select(
-        "DeviceType", "Status", "CurrentReading", "BatteryLevel", "Timestamp"
-    )
+    readings = parse_readings(messages, fields=["DeviceType", "Status", "CurrentReading", "BatteryLevel", "Timestamp"])
     if fused:
         agg = fused_metrics(readings, settings.window, settings.thresholds, watermark=True)
         tables = {
