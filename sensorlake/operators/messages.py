@@ -100,6 +100,10 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     return out.select(*[F.col("_b")[c].alias(c) for c in ENVELOPE + ["key", "value"]], "copies")
 
 
+# A bare NaN/Infinity value, which the permissive parse accepts but a strict
+# JSON validity check does not; it is blanked before checking the structure.
+NON_NUMERIC_VALUE = r":\s*[+-]?(?:NaN|Infinity|INF)\s*([,}])"
+
 QUARANTINE_REASONS = ("unparseable", "no_device", "no_time", "bad_type", "bad_reading")
 
 
@@ -109,7 +113,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         *ENVELOPE,
         text.alias("raw_value"),
-        F.json_object_keys(text).isNull().alias("_unparseable"),
+        F.json_object_keys(F.regexp_replace(text, NON_NUMERIC_VALUE, ":null$1")).isNull().alias("_unparseable"),
         parse_payload("value").alias("_r"),
     ).select(
         *ENVELOPE,

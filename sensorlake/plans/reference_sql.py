@@ -179,3 +179,287 @@ SELECT log_file, line_no,
        THEN nullif(regexp_extract(first, 'delta=[+-]?[0-9]+(?:\.[0-9]+)?(\S*)', 1), '') END AS unit
 FROM l
 """
+
+
+def _over_readings(body: str) -> str:
+    return "WITH readings AS (" + PARSED_READINGS_SQL + ")" + body
+
+
+FUSED_WINDOW_METRICS_SQL = (
+    "WITH "
+    + _WINDOWS.format(parsed=PARSED_READINGS_SQL)
+    + r"""
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, DeviceType,
+  avg(CurrentReading::DOUBLE) AS avg_reading, max(CurrentReading)::DOUBLE AS max_reading,
+  min(CurrentReading)::DOUBLE AS min_reading, stddev_samp(CurrentReading::DOUBLE) AS stddev_reading,
+  avg(BatteryLevel::DOUBLE) AS avg_battery, count(*)::BIGINT AS number_of_readings,
+  (count(*) FILTER (WHERE Status = 'ERROR'))::BIGINT AS error_count,
+  (count(*) FILTER (WHERE BatteryLevel < 20 AND NOT isnan(BatteryLevel)))::BIGINT AS low_battery_count,
+  (count(*) FILTER (WHERE CurrentReading > 30))::BIGINT AS high_temp_alerts,
+  (count(*) FILTER (WHERE BatteryLevel < 15 AND NOT isnan(BatteryLevel)))::BIGINT AS critical_battery_alerts,
+  (count(*) FILTER (WHERE Status = 'ERROR'))::BIGINT AS error_alerts
+FROM w GROUP BY window_start, DeviceType
+"""
+)
+
+DEVICE_WINDOW_METRICS_SQL = (
+    "WITH "
+    + _WINDOWS.format(parsed=PARSED_READINGS_SQL)
+    + r"""
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, DeviceId,
+  avg(CurrentReading::DOUBLE) AS avg_reading, max(CurrentReading)::DOUBLE AS max_reading,
+  min(CurrentReading)::DOUBLE AS min_reading, stddev_samp(CurrentReading::DOUBLE) AS stddev_reading,
+  avg(BatteryLevel::DOUBLE) AS avg_battery, count(*)::BIGINT AS number_of_readings
+FROM w GROUP BY window_start, DeviceId
+"""
+)
+
+_LOCATED = r"""
+, m AS (
+  SELECT *,
+    regexp_extract(location_text, '^\s*\(\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*,\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\)\s*$', ['lat', 'lon']) AS g
+  FROM readings)
+, located AS (
+  SELECT *,
+    CASE WHEN try_cast(g.lat AS DOUBLE) BETWEEN -90 AND 90 AND try_cast(g.lon AS DOUBLE) BETWEEN -180 AND 180 THEN try_cast(g.lat AS DOUBLE) END AS latitude,
+    CASE WHEN try_cast(g.lat AS DOUBLE) BETWEEN -90 AND 90 AND try_cast(g.lon AS DOUBLE) BETWEEN -180 AND 180 THEN try_cast(g.lon AS DOUBLE) END AS longitude
+  FROM m)
+"""
+
+RECOVER_LOCATION_SQL = _over_readings(_LOCATED + r"""
+SELECT DeviceId, "Timestamp", location_text, latitude, longitude FROM located
+""")
+
+CLAMP_READINGS_SQL = _over_readings(
+    r"""
+SELECT DeviceId, DeviceType, "Timestamp", CurrentReading,
+  CASE WHEN CurrentReading IS NULL OR isnan(CurrentReading) THEN CurrentReading
+       WHEN DeviceType = 'Temperature' AND CurrentReading < -50 THEN -50::FLOAT
+       WHEN DeviceType = 'Temperature' AND CurrentReading > 60 THEN 60::FLOAT
+       WHEN DeviceType = 'Humidity' AND CurrentReading < 0 THEN 0::FLOAT
+       WHEN DeviceType = 'Humidity' AND CurrentReading > 100 THEN 100::FLOAT
+       ELSE CurrentReading END AS clamped_reading,
+  coalesce(NOT isnan(CurrentReading) AND ((DeviceType = 'Temperature' AND (CurrentReading < -50 OR CurrentReading > 60))
+                                       OR (DeviceType = 'Humidity' AND (CurrentReading < 0 OR CurrentReading > 100))), false) AS was_clamped
+FROM readings
+"""
+)
+
+MESSAGE_KEY_MISMATCH_SQL = _over_readings(
+    r"""
+, k AS (SELECT topic, "partition", "offset", decode("key") AS key_text, DeviceId FROM readings)
+SELECT topic, "partition", "offset", key_text, DeviceId,
+  CASE WHEN key_text IS NULL AND DeviceId IS NULL THEN 'both_missing' WHEN key_text IS NULL THEN 'no_key'
+       WHEN DeviceId IS NULL THEN 'no_device' ELSE 'differs' END AS problem
+FROM k WHERE key_text IS DISTINCT FROM DeviceId OR (key_text IS NULL AND DeviceId IS NULL)
+"""
+)
+
+DEDUPE_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY "key", value,
+        CASE WHEN value IS NULL OR octet_length(value) = 0 THEN topic END,
+        CASE WHEN value IS NULL OR octet_length(value) = 0 THEN "partition" END,
+        CASE WHEN value IS NULL OR octet_length(value) = 0 THEN "offset" END
+      ORDER BY broker_time, "partition", "offset") AS rn,
+    count(*) OVER (
+      PARTITION BY "key", value,
+        CASE WHEN value IS NULL OR octet_length(value) = 0 THEN topic END,
+        CASE WHEN value IS NULL OR octet_length(value) = 0 THEN "partition" END,
+        CASE WHEN value IS NULL OR octet_length(value) = 0 THEN "offset" END) AS copies
+  FROM sensor_messages)
+SELECT topic, "partition", "offset", broker_time, "key", value, copies::BIGINT AS copies FROM m WHERE rn = 1
+"""
+
+GATEWAY_TRAFFIC_HOURLY_SQL = r"""
+SELECT date_trunc('hour', broker_time) AS hour, topic,
+  decode(list_filter(headers, lambda h: h."key" = 'source')[1]."value") AS gateway,
+  count(*)::BIGINT AS n_messages, sum(coalesce(octet_length(value), 0))::BIGINT AS payload_bytes,
+  (count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0))::BIGINT AS n_empty
+FROM sensor_messages GROUP BY ALL
+"""
+
+TOP_DEVICES_BY_MESSAGES_SQL = r"""
+WITH c AS (SELECT decode("key") AS device_id, count(*) AS n FROM sensor_messages WHERE "key" IS NOT NULL GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY n DESC, device_id))::INTEGER AS rank, device_id, n::BIGINT AS n_messages,
+  n / (SELECT count(*) FROM sensor_messages) AS share
+FROM c ORDER BY n DESC, device_id LIMIT 10
+"""
+
+HOURLY_READING_PROFILE_SQL = _over_readings(
+    r"""
+SELECT DeviceType, hour("Timestamp")::INTEGER AS hour_of_day, count(*)::BIGINT AS n_readings,
+  avg(CurrentReading::DOUBLE) AS avg_reading, stddev_samp(CurrentReading::DOUBLE) AS stddev_reading
+FROM readings WHERE "Timestamp" IS NOT NULL AND DeviceType IN ('Temperature', 'Humidity')
+  AND CurrentReading IS NOT NULL AND NOT isnan(CurrentReading)
+GROUP BY 1, 2
+"""
+)
+
+READING_STATS_ROLLUP_SQL = _over_readings(
+    r"""
+SELECT (2 - grouping(DeviceType) - grouping(DeviceModel))::INTEGER AS level, DeviceType, DeviceModel,
+  count(*)::BIGINT AS n_readings, (count(*) FILTER (WHERE CurrentReading IS NULL))::BIGINT AS n_null_reading,
+  avg(CurrentReading::DOUBLE) AS avg_reading, min(CurrentReading)::DOUBLE AS min_reading, max(CurrentReading)::DOUBLE AS max_reading
+FROM readings GROUP BY ROLLUP (DeviceType, DeviceModel)
+"""
+)
+
+ENRICH_WITH_CATALOGUE_SQL = _over_readings(
+    r"""
+SELECT r.DeviceId, r.DeviceType, r.DeviceModel, r."Timestamp", r.CurrentReading, c.unit, c.device_model IS NOT NULL AS in_catalogue
+FROM readings r LEFT JOIN sensor_models c ON r.DeviceType = c.device_type AND r.DeviceModel = c.device_model
+"""
+)
+
+ERROR_RATE_BY_MODEL_SQL = _over_readings(
+    r"""
+, e AS (
+  SELECT DeviceType, model, """
+    + _STATUS
+    + r""" AS status
+  FROM (SELECT r.DeviceType, r.Status, CASE WHEN c.device_model IS NOT NULL THEN r.DeviceModel ELSE 'unknown' END AS model
+        FROM readings r LEFT JOIN sensor_models c ON r.DeviceType = c.device_type AND r.DeviceModel = c.device_model))
+SELECT DeviceType, model, count(*)::BIGINT AS n_readings, (count(*) FILTER (WHERE status = 'ERROR'))::BIGINT AS n_errors,
+  (count(*) FILTER (WHERE status IS NULL))::BIGINT AS n_unknown_status,
+  (count(*) FILTER (WHERE status = 'ERROR')) / count(*) AS error_rate
+FROM e GROUP BY 1, 2
+"""
+)
+
+BATTERY_DEPLETION_SQL = _over_readings(
+    r"""
+, v AS (SELECT DeviceId, "Timestamp", BatteryLevel::DOUBLE AS b FROM readings
+        WHERE DeviceId IS NOT NULL AND "Timestamp" IS NOT NULL AND BatteryLevel IS NOT NULL AND NOT isnan(BatteryLevel))
+, l AS (SELECT DeviceId, max("Timestamp") AS last_seen FROM v GROUP BY 1)
+SELECT l.DeviceId, l.last_seen, min(v.b) AS battery_level, min(v.b) <= 0 AS is_empty,
+  (CASE WHEN min(v.b) <= 0 THEN 0 ELSE ceil(min(v.b) / 0.5) END)::BIGINT AS readings_left
+FROM l JOIN v ON v.DeviceId = l.DeviceId AND v."Timestamp" = l.last_seen GROUP BY 1, 2
+"""
+)
+
+DEVICE_LATEST_STATE_SQL = _over_readings(
+    r"""
+, v AS (SELECT * FROM readings WHERE DeviceId IS NOT NULL AND "Timestamp" IS NOT NULL)
+SELECT DeviceId, max("Timestamp") AS last_seen,
+  arg_max_null(CurrentReading, ("Timestamp", broker_time, "partition", "offset")) AS last_reading,
+  arg_max_null(BatteryLevel, ("Timestamp", broker_time, "partition", "offset")) AS last_battery,
+  arg_max_null("""
+    + _STATUS
+    + r""", ("Timestamp", broker_time, "partition", "offset")) AS last_status,
+  count(*)::BIGINT AS n_readings
+FROM v GROUP BY 1
+"""
+)
+
+UNREGISTERED_DEVICES_SQL = _over_readings(
+    r"""
+SELECT lower(DeviceId) AS DeviceId, count(*)::BIGINT AS n_messages, min("Timestamp") AS first_seen, max("Timestamp") AS last_seen
+FROM readings WHERE DeviceId IS NOT NULL AND lower(DeviceId) NOT IN (SELECT lower(device_id) FROM device_registry)
+GROUP BY 1
+"""
+)
+
+_CURRENT_REGISTRY = r"""
+current_devices AS (
+  SELECT device_id, s.updated_at AS updated_at, s.device_model AS device_model, s.device_type AS device_type, s.latitude AS latitude,
+         s.longitude AS longitude, s.group_id AS group_id, s.installed_at AS installed_at, s.last_maintenance AS last_maintenance,
+         s.status AS status, n_versions
+  FROM (SELECT lower(device_id) AS device_id, count(DISTINCT updated_at)::BIGINT AS n_versions,
+               max({'updated_at': updated_at, 'device_model': device_model, 'device_type': device_type, 'latitude': latitude,
+                    'longitude': longitude, 'group_id': group_id, 'installed_at': installed_at,
+                    'last_maintenance': last_maintenance, 'status': status}) AS s
+        FROM device_registry GROUP BY 1))
+"""
+
+DEVICE_REGISTRY_UPSERT_SQL = "WITH " + _CURRENT_REGISTRY + r"""
+SELECT device_id, device_model, device_type, latitude, longitude, group_id, installed_at, last_maintenance, status, updated_at, n_versions
+FROM current_devices
+"""
+
+SILENT_DEVICES_SQL = (
+    "WITH readings AS ("
+    + PARSED_READINGS_SQL
+    + "), "
+    + _CURRENT_REGISTRY
+    + r"""
+SELECT c.device_id, c.group_id, c.updated_at,
+  (SELECT max(a."Timestamp") FROM reading_archive a WHERE lower(a.DeviceId) = c.device_id) AS last_archive_reading
+FROM current_devices c
+WHERE c.status = 'ON'
+  AND c.device_id NOT IN (SELECT lower(DeviceId) FROM readings WHERE DeviceId IS NOT NULL AND "Timestamp" IS NOT NULL)
+"""
+)
+
+GROUP_HOURLY_METRICS_SQL = (
+    "WITH readings AS ("
+    + PARSED_READINGS_SQL
+    + "), "
+    + _CURRENT_REGISTRY
+    + r"""
+SELECT date_trunc('hour', r."Timestamp") AS hour, c.group_id, r.DeviceType, count(*)::BIGINT AS n_readings,
+  count(DISTINCT lower(r.DeviceId))::BIGINT AS n_devices, avg(r.CurrentReading::DOUBLE) AS avg_reading,
+  (count(*) FILTER (WHERE r.CurrentReading > 30))::BIGINT AS n_high
+FROM readings r LEFT JOIN current_devices c ON lower(r.DeviceId) = c.device_id
+WHERE r.DeviceId IS NOT NULL AND r."Timestamp" IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+)
+
+READINGS_WITH_REGISTRY_AS_OF_SQL = (
+    "WITH readings AS ("
+    + PARSED_READINGS_SQL
+    + "), h AS ("
+    + DEVICE_REGISTRY_HISTORY_SQL
+    + r""")
+SELECT r.DeviceId, r."Timestamp", r.CurrentReading, h.device_id IS NOT NULL AS matched, h.group_id, h.status, h.latitude, h.longitude
+FROM readings r LEFT JOIN h ON lower(r.DeviceId) = h.device_id AND h.valid_from <= r."Timestamp"
+  AND (h.valid_to IS NULL OR r."Timestamp" < h.valid_to)
+WHERE r.DeviceId IS NOT NULL AND r."Timestamp" IS NOT NULL
+"""
+)
+
+QUARANTINE_BAD_MESSAGES_SQL = _over_readings(
+    r"""
+, q AS (
+  SELECT topic, "partition", "offset", try(decode(value)) AS raw_value,
+    CASE WHEN unparseable THEN 'unparseable' WHEN DeviceId IS NULL THEN 'no_device' WHEN "Timestamp" IS NULL THEN 'no_time'
+         WHEN DeviceType IS NULL OR DeviceType NOT IN ('Temperature', 'Humidity') THEN 'bad_type'
+         WHEN CurrentReading IS NULL OR isnan(CurrentReading) THEN 'bad_reading' END AS reason
+  FROM readings)
+SELECT topic, "partition", "offset", reason, raw_value FROM q WHERE reason IS NOT NULL
+"""
+)
+
+SEASONAL_ADJUST_SQL = _over_readings(
+    r"""
+, t AS (
+  SELECT DeviceId, DeviceType, "Timestamp", CurrentReading,
+    hour("Timestamp") + minute("Timestamp") / 60.0 AS h, dayofyear("Timestamp") AS d FROM readings)
+, c AS (
+  SELECT *,
+    CASE WHEN DeviceType = 'Temperature' THEN 10 * sin(2 * pi() * (h - 6) / 24) WHEN DeviceType = 'Humidity' THEN 10 * sin(2 * pi() * (h + 4) / 24) END AS daily,
+    CASE WHEN DeviceType = 'Temperature' THEN 5 * sin(2 * pi() * (d - 172) / 365) WHEN DeviceType = 'Humidity' THEN 5 * sin(2 * pi() * (d - 355) / 365) END AS annual
+  FROM t)
+SELECT DeviceId, DeviceType, "Timestamp", CurrentReading, daily, annual, CurrentReading::DOUBLE - daily - annual AS adjusted FROM c
+"""
+)
+
+READING_ANOMALIES_SQL = (
+    "WITH s AS ("
+    + SEASONAL_ADJUST_SQL
+    + r"""), a AS (SELECT * FROM s WHERE DeviceId IS NOT NULL AND adjusted IS NOT NULL AND NOT isnan(adjusted))
+, m AS (SELECT DeviceId, median(adjusted) AS m FROM a GROUP BY 1)
+SELECT a.DeviceId, a.DeviceType, a."Timestamp", a.CurrentReading, a.adjusted, m.m AS median_adjusted, a.adjusted - m.m AS deviation
+FROM a JOIN m USING (DeviceId)
+WHERE abs(a.adjusted - m.m) > 4 * CASE WHEN a.DeviceType = 'Temperature' THEN 0.5 ELSE 1.0 END
+"""
+)
+
+LOCATION_GRID_METRICS_SQL = _over_readings(_LOCATED + r"""
+SELECT "Timestamp"::DATE AS day, (floor(latitude / 10) * 10)::INTEGER AS cell_lat, (floor(longitude / 10) * 10)::INTEGER AS cell_lon,
+  DeviceType, count(*)::BIGINT AS n_readings, count(DISTINCT DeviceId)::BIGINT AS n_devices, avg(CurrentReading::DOUBLE) AS avg_reading
+FROM located WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND "Timestamp" IS NOT NULL
+GROUP BY 1, 2, 3, 4
+""")

@@ -48,64 +48,70 @@ OUT_SCHEMA = T.StructType(
 )
 STATE_SCHEMA = T.StructType([T.StructField("anchor", T.StringType()), T.StructField("buffer", T.StringType())])
 
-_ORDER = ["ts", "bt", "p", "o"]
-
-
-def _rows_to_records(pdf: pd.DataFrame) -> list[dict]:
-    return [
-        {
-            "ts": int(r.Timestamp.value // 1000),
-            "bt": int(r.broker_time.value // 1000),
-            "p": int(r.partition),
-            "o": int(r.offset),
-            "s": r.status,
+def _status_fn():
+    """Build the per-device function.
+
+    Everything it uses is defined inside, so it is shipped to the Python
+    workers by value and does not need this package installed there.
+    """
+    columns = [f.name for f in OUT_SCHEMA.fields]
+    order = ("ts", "bt", "p", "o")
+
+    def records(pdf: pd.DataFrame) -> list[dict]:
+        return [
+            {
+                "ts": int(r.Timestamp.value // 1000),
+                "bt": int(r.broker_time.value // 1000),
+                "p": int(r.partition),
+                "o": int(r.offset),
+                "s": r.status,
+            }
+            for r in pdf.itertuples(index=False)
+        ]
+
+    def row(device: str, kind: str, rec: dict | None, from_status, to_status) -> dict:
+        return {
+            "DeviceId": device,
+            "kind": kind,
+            "Timestamp": pd.Timestamp(rec["ts"], unit="us") if rec else None,
+            "broker_time": pd.Timestamp(rec["bt"], unit="us") if rec else None,
+            "partition": rec["p"] if rec else None,
+            "offset": rec["o"] if rec else None,
+            "from_status": from_status,
+            "to_status": to_status,
         }
-        for r in pdf.itertuples(index=False)
-    ]
 
+    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        device = key[0]
+        anchor, buffer = None, []
+        if state.exists:
+            a, b = state.get
+            anchor = json.loads(a) if a else None
+            buffer = json.loads(b) if b else []
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                buffer.extend(records(pdf))
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        buffer.sort(key=lambda r: tuple(r[k] for k in order))
+        ready = [r for r in buffer if r["ts"] < watermark_us]
+        pending = [r for r in buffer if r["ts"] >= watermark_us]
+        out = []
+        for r in ready:
+            if anchor is not None and anchor["s"] != r["s"]:
+                out.append(row(device, "change", r, anchor["s"], r["s"]))
+            anchor = r
+        if anchor is not None:
+            out.append(row(device, "anchor", anchor, None, anchor["s"]))
+        for r in pending:
+            out.append(row(device, "pending", r, None, r["s"]))
+        if pending:
+            state.update((json.dumps(anchor) if anchor else None, json.dumps(pending)))
+            state.setTimeoutTimestamp(max(pending[0]["ts"] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        elif anchor is not None:
+            state.update((json.dumps(anchor), None))
+        yield pd.DataFrame(out, columns=columns)
 
-def _out(device: str, kind: str, rec: dict | None, from_status, to_status) -> dict:
-    return {
-        "DeviceId": device,
-        "kind": kind,
-        "Timestamp": pd.Timestamp(rec["ts"], unit="us") if rec else None,
-        "broker_time": pd.Timestamp(rec["bt"], unit="us") if rec else None,
-        "partition": rec["p"] if rec else None,
-        "offset": rec["o"] if rec else None,
-        "from_status": from_status,
-        "to_status": to_status,
-    }
-
-
-def _status_transitions(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    device = key[0]
-    anchor, buffer = None, []
-    if state.exists:
-        a, b = state.get
-        anchor = json.loads(a) if a else None
-        buffer = json.loads(b) if b else []
-    if not state.hasTimedOut:
-        for pdf in pdfs:
-            buffer.extend(_rows_to_records(pdf))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    buffer.sort(key=lambda r: tuple(r[k] for k in _ORDER))
-    ready = [r for r in buffer if r["ts"] < watermark_us]
-    pending = [r for r in buffer if r["ts"] >= watermark_us]
-    out = []
-    for r in ready:
-        if anchor is not None and anchor["s"] != r["s"]:
-            out.append(_out(device, "change", r, anchor["s"], r["s"]))
-        anchor = r
-    if anchor is not None:
-        out.append(_out(device, "anchor", anchor, None, anchor["s"]))
-    for r in pending:
-        out.append(_out(device, "pending", r, None, r["s"]))
-    if pending:
-        state.update((json.dumps(anchor) if anchor else None, json.dumps(pending)))
-        state.setTimeoutTimestamp(max(pending[0]["ts"] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    elif anchor is not None:
-        state.update((json.dumps(anchor), None))
-    yield pd.DataFrame(out, columns=[f.name for f in OUT_SCHEMA.fields])
+    return fn
 
 
 def start_status_changes(messages: DataFrame, layout: JobLayout, trigger: Trigger, watermark: str = "10 minutes") -> StreamingQuery:
@@ -114,7 +120,7 @@ def start_status_changes(messages: DataFrame, layout: JobLayout, trigger: Trigge
         "DeviceId", "Timestamp", "broker_time", "partition", "offset", normalized_status("Status").alias("status")
     ).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull() & F.col("status").isNotNull())
     out = rows.withWatermark("Timestamp", watermark).groupBy("DeviceId").applyInPandasWithState(
-        _status_transitions, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        _status_fn(), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return (
         out.writeStream.outputMode("append")
@@ -161,6 +167,8 @@ ACTIVITY_STATE = T.StructType([T.StructField("session", T.StringType()), T.Struc
 def _activity_fn(gap_us: int):
     """Per device: extend or close the open session with readings behind the watermark."""
 
+    columns = [f.name for f in ACTIVITY_SCHEMA.fields]
+
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         device = key[0]
         session, buffer = None, []
@@ -212,7 +220,7 @@ def _activity_fn(gap_us: int):
         state.update((json.dumps(session) if session else None, json.dumps(pending) if pending else None))
         if pending:
             state.setTimeoutTimestamp(max(pending[0]["ts"] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(out, columns=[f.name for f in ACTIVITY_SCHEMA.fields])
+        yield pd.DataFrame(out, columns=columns)
 
     return fn
 

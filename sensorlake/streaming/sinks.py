@@ -10,6 +10,7 @@ table with a ``batch_id`` column, which orders revisions of the same key.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,15 +70,23 @@ def latest_revision(changelog: DataFrame, keys: Sequence[str], order: str = "bat
 def fan_out(tables: dict[str, tuple[BatchTable | JdbcBatchTable, Callable[[DataFrame], DataFrame]]]):
     """A ``foreachBatch`` function writing one micro-batch to several tables.
 
-    The batch is persisted once so the aggregation state is not recomputed
-    for every table.  The writes are not atomic together; each is idempotent.
+    With more than one table the batch is persisted once, so the aggregation
+    is not recomputed per table, and the writes are submitted as concurrent
+    Spark jobs.  The writes are not atomic together; each is idempotent.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        items = list(tables.values())
+        if len(items) == 1:
+            table, project = items[0]
+            table.write(project(batch), batch_id)
+            return
         batch.persist()
         try:
-            for table, project in tables.values():
-                table.write(project(batch), batch_id)
+            with ThreadPoolExecutor(max_workers=len(items)) as pool:
+                futures = [pool.submit(table.write, project(batch), batch_id) for table, project in items]
+                for f in futures:
+                    f.result()
         finally:
             batch.unpersist()
 

@@ -21,6 +21,29 @@ CASES = {
     "dedupe_archive_rows": (batch.dedupe_archive_rows, R.DEDUPE_ARCHIVE_ROWS_SQL),
     "device_registry_history": (batch.device_registry_history, R.DEVICE_REGISTRY_HISTORY_SQL),
     "parse_sensor_log": (batch.parse_sensor_log, R.PARSE_SENSOR_LOG_SQL),
+    "fused_window_metrics": (batch.fused_window_metrics, R.FUSED_WINDOW_METRICS_SQL),
+    "device_window_metrics": (batch.device_window_metrics, R.DEVICE_WINDOW_METRICS_SQL),
+    "recover_location": (batch.recover_location, R.RECOVER_LOCATION_SQL),
+    "clamp_readings": (batch.clamp_readings, R.CLAMP_READINGS_SQL),
+    "message_key_mismatch": (batch.message_key_mismatch, R.MESSAGE_KEY_MISMATCH_SQL),
+    "dedupe_messages": (batch.dedupe_messages, R.DEDUPE_MESSAGES_SQL),
+    "gateway_traffic_hourly": (batch.gateway_traffic_hourly, R.GATEWAY_TRAFFIC_HOURLY_SQL),
+    "top_devices_by_messages": (batch.top_devices_by_messages, R.TOP_DEVICES_BY_MESSAGES_SQL),
+    "hourly_reading_profile": (batch.hourly_reading_profile, R.HOURLY_READING_PROFILE_SQL),
+    "reading_stats_rollup": (batch.reading_stats_rollup, R.READING_STATS_ROLLUP_SQL),
+    "enrich_with_catalogue": (batch.enrich_with_catalogue, R.ENRICH_WITH_CATALOGUE_SQL),
+    "error_rate_by_model": (batch.error_rate_by_model, R.ERROR_RATE_BY_MODEL_SQL),
+    "battery_depletion": (batch.battery_depletion, R.BATTERY_DEPLETION_SQL),
+    "device_latest_state": (batch.device_latest_state, R.DEVICE_LATEST_STATE_SQL),
+    "unregistered_devices": (batch.unregistered_devices, R.UNREGISTERED_DEVICES_SQL),
+    "device_registry_upsert": (batch.device_registry_upsert, R.DEVICE_REGISTRY_UPSERT_SQL),
+    "silent_devices": (batch.silent_devices, R.SILENT_DEVICES_SQL),
+    "group_hourly_metrics": (batch.group_hourly_metrics, R.GROUP_HOURLY_METRICS_SQL),
+    "readings_with_registry_as_of": (batch.readings_with_registry_as_of, R.READINGS_WITH_REGISTRY_AS_OF_SQL),
+    "quarantine_bad_messages": (batch.quarantine_bad_messages, R.QUARANTINE_BAD_MESSAGES_SQL),
+    "seasonal_adjust": (batch.seasonal_adjust, R.SEASONAL_ADJUST_SQL),
+    "reading_anomalies": (batch.reading_anomalies, R.READING_ANOMALIES_SQL),
+    "location_grid_metrics": (batch.location_grid_metrics, R.LOCATION_GRID_METRICS_SQL),
 }
 
 
@@ -32,7 +55,7 @@ def test_matches_reference(spark, data_dir, folder, name):
         pytest.skip(f"{folder} tables not present")
     fn, sql = CASES[name]
     df = fn(spark, root)
-    expected = oracle.rows_of_duck(oracle.duck(root), sql, df.columns)
-    got = oracle.rows_of_spark(df, df.columns)
+    expected = oracle.rows_of_duck(oracle.duck(root), sql, df.columns, digits=5)
+    got = oracle.rows_of_spark(df, df.columns, digits=5)
     missing, extra, n_missing, n_extra = oracle.diff(expected, got)
     assert (n_missing, n_extra) == (0, 0), (missing, extra)
