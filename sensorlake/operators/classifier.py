@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -113,7 +114,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def spike_classifier(archive: DataFrame, labels: DataFrame, split_at: str, model_path: str | None = None) -> DataFrame:
     """Train on readings before ``split_at`` and score the finite readings from then on."""
-    keyed = archive.where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
+    keyed = archive.where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     baseline = baselines_from(keyed)
     feats = featurize(keyed, baseline)
     cut = F.to_timestamp(F.lit(split_at))

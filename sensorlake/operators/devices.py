@@ -8,6 +8,7 @@ its single partial row is shuffled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +73,9 @@ def flag_anomalies(adjusted: DataFrame, baseline: DataFrame, k: float = 4.0) ->
 
 
 def reading_anomalies(readings: DataFrame, k: float = 4.0) -> DataFrame:
-    adj = adjusted_for_baseline(readings)
+    # Read twice (baseline, then scoring): cache it rather than parse and adjust again.
+    # Lost cache blocks are recomputed from lineage if an executor goes away.
+    adj = adjusted_for_baseline(readings).persist(StorageLevel.MEMORY_AND_DISK)
     flagged = flag_anomalies(adj, device_baseline(adj), k)
     return flagged.select(
         "DeviceId",

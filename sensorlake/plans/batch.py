@@ -8,6 +8,7 @@ physical plan to Catalyst.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -302,7 +303,7 @@ def parse_sensor_log(spark: SparkSession, root: str) -> DataFrame:
 
 def anomaly_rule_quality(spark: SparkSession, root: str, k: float = 4.0) -> DataFrame:
     """Precision and recall of the median-and-deviation rule against logged spikes."""
-    adj = devices.adjusted_for_baseline(tables.archive(spark, root))
+    adj = devices.adjusted_for_baseline(tables.archive(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     scored = devices.score_against_baseline(adj, devices.device_baseline(adj), k)
     labels = logs.spike_labels(logs.parse_sensor_log(tables.sensor_log(spark, root)))
     rows = logs.label_readings(scored, labels)

@@ -32,6 +32,8 @@ from ..settings import StreamSettings
 from .sinks import BatchTable, fan_out, latest_revision
 
 METRIC_KEY = ["window_start", "window_end", "DeviceType"]
+# Revisions per trigger are bounded by (open windows x device types): one file each.
+METRIC_FILES_PER_BATCH = 1
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,8 @@ class JobLayout:
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/checkpoints/{name}"
 
-    def batch_table(self, name: str) -> BatchTable:
-        return BatchTable(self.table(name))
+    def batch_table(self, name: str, files_per_batch: int | None = None) -> BatchTable:
+        return BatchTable(self.table(name), files_per_batch=files_per_batch)
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ def start_metrics(
     if fused:
         agg = fused_metrics(readings, settings.window, settings.thresholds, watermark=True)
         tables = {
-            name: (layout.batch_table(name), (lambda df, n=name: split_fused(df)[n]))
+            name: (layout.batch_table(name, METRIC_FILES_PER_BATCH), (lambda df, n=name: split_fused(df)[n]))
             for name in METRIC_TABLES
         }
         q = (
@@ -106,7 +108,7 @@ def start_metrics(
         agg = window_aggregate(readings, measures, ("DeviceType",), settings.window, settings.thresholds, watermark=True)
         q = (
             agg.writeStream.outputMode("update")
-            .foreachBatch(fan_out({name: (layout.batch_table(name), lambda df: df)}))
+            .foreachBatch(fan_out({name: (layout.batch_table(name, METRIC_FILES_PER_BATCH), lambda df: df)}))
             .option("checkpointLocation", layout.checkpoint(name))
             .trigger(**trigger.options)
             .start()

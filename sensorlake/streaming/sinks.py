@@ -20,13 +20,22 @@ from ..sources import jdbc
 
 
 class BatchTable:
-    """A Parquet table of micro-batch outputs, partitioned by batch id."""
+    """A Parquet table of micro-batch outputs, partitioned by batch id.
 
-    def __init__(self, path: str, schema: T.StructType | None = None):
+    ``files_per_batch`` caps the files one batch writes; set it for outputs
+    whose size per batch is bounded by the key space (for example window
+    metrics per device type, a few rows per trigger) so the table does not
+    fill up with one tiny file per state partition.
+    """
+
+    def __init__(self, path: str, schema: T.StructType | None = None, files_per_batch: int | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.files_per_batch = files_per_batch
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        if self.files_per_batch:
+            df = df.coalesce(self.files_per_batch)
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -83,6 +92,9 @@ def fan_out(tables: dict[str, tuple[BatchTable | JdbcBatchTable, Callable[[DataF
             return
         batch.persist()
         try:
+            # Materialise the cache before the concurrent writes, so the
+            # stateful plan behind the batch runs exactly once.
+            batch.count()
             with ThreadPoolExecutor(max_workers=len(items)) as pool:
                 futures = [pool.submit(table.write, project(batch), batch_id) for table, project in items]
                 for f in futures:
