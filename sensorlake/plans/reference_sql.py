@@ -463,3 +463,11 @@ SELECT "Timestamp"::DATE AS day, (floor(latitude / 10) * 10)::INTEGER AS cell_la
 FROM located WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND "Timestamp" IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """)
+
+VALID_READINGS_SQL = _over_readings(
+    r"""
+SELECT DeviceId, DeviceModel, DeviceType, Status, CurrentReading, BatteryLevel, Location, "Timestamp" FROM readings
+WHERE NOT unparseable AND DeviceId IS NOT NULL AND "Timestamp" IS NOT NULL AND DeviceType IN ('Temperature', 'Humidity')
+  AND CurrentReading IS NOT NULL AND NOT isnan(CurrentReading)
+"""
+)

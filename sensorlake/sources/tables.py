@@ -35,10 +35,15 @@ def spread(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     scan with fewer partitions than ``defaultParallelism`` is redistributed
     (one shuffle of the projected columns) before the expensive parse.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
     if columns is not None:
         df = df.select(*columns)
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the scan as planned.
+        return df
+    if splits >= slots:
         return df
     return df.repartition(slots)
 
