@@ -48,3 +48,25 @@ def test_publish_and_read_back_topics(spark, scratch):
 
 def test_reading_helper_is_typed(spark):
     assert reading()[7].tzinfo is not None
+
+
+def test_reset_metric_tables_recreates_them_empty(spark):
+    from sensorlake.schema import METRIC_TABLES, metric_table_schema
+
+    target = derby_target()
+    schemas = {name.upper(): metric_table_schema(name) for name in METRIC_TABLES}
+    jdbc.reset_tables(spark, target, schemas)
+    row = spark.createDataFrame([(ts("2024-01-01T00:00:00"), ts("2024-01-01T00:05:00"), "Humidity", 1.0, 2, 3)], schemas["DEVICE_HEALTH"])
+    jdbc.write_table(row, target, "DEVICE_HEALTH", "append")
+    assert jdbc.read_table(spark, target, "DEVICE_HEALTH").count() == 1
+    jdbc.reset_tables(spark, target, schemas)
+    for name, schema in schemas.items():
+        back = jdbc.read_table(spark, target, name, schema)
+        assert back.count() == 0 and back.columns == schema.fieldNames()
+
+
+def test_kafka_source_options():
+    opts = topics.KafkaTopics("broker:9092", starting_offsets="earliest", max_offsets_per_trigger=1000).reader_options()
+    assert opts["subscribe"] == "temperature,humidity"
+    assert opts["includeHeaders"] == "true" and opts["startingOffsets"] == "earliest"
+    assert opts["maxOffsetsPerTrigger"] == "1000"
