@@ -71,6 +71,11 @@ def folder_batch(spark: SparkSession, path: str) -> DataFrame:
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
+# Spark writes non-finite floats as quoted strings; devices send them bare, as
+# most JSON readers that accept them expect (e.g. "CurrentReading": NaN).
+_QUOTED_NON_FINITE = r'"(CurrentReading|BatteryLevel)":"(NaN|Infinity|-Infinity)"'
+
+
 def encode_value(readings: DataFrame) -> Column:
     """The eight reading fields as one UTF-8 JSON object; NULL fields written as null."""
     fields = []
@@ -79,7 +84,8 @@ def encode_value(readings: DataFrame) -> Column:
         if c == "Timestamp":
             col = F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         fields.append(col.alias(c))
-    return F.to_json(F.struct(*fields), JSON_OPTIONS).cast("binary")
+    text = F.to_json(F.struct(*fields), JSON_OPTIONS)
+    return F.regexp_replace(text, _QUOTED_NON_FINITE, '"$1":$2').cast("binary")
 
 
 def encode_messages(readings: DataFrame) -> DataFrame:
@@ -100,11 +106,13 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
 
 
 def publish_folder(messages: DataFrame, path: str) -> None:
-    """Append (topic, key, value) rows to a topic folder, partitioned by topic.
+    """Append (topic, key, value) rows under ``path``, one sub-folder per topic.
 
-    Offsets are not assigned by a folder; ``partition``/``offset`` are filled
-    from Spark's partition id and a per-partition sequence so the envelope
-    keeps its shape and every message stays addressable.
+    Reading ``path`` gives all topics as one table or stream (the topic
+    comes back from the folder name).  A folder assigns no offsets, so
+    ``partition``/``offset`` are Spark's partition id and a per-partition
+    sequence: the envelope keeps its shape and every message stays
+    addressable.
     """
     with_env = messages.select(
         "topic",
@@ -115,4 +123,4 @@ def publish_folder(messages: DataFrame, path: str) -> None:
         "value",
         F.lit(None).cast(MESSAGE_SCHEMA["headers"].dataType).alias("headers"),
     )
-    with_env.write.mode("append").parquet(path)
+    with_env.write.mode("append").partitionBy("topic").parquet(path)

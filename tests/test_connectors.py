@@ -1,5 +1,7 @@
 """Database and topic round trips (readings are made up for the tests)."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from helpers import bag, reading, ts
@@ -70,3 +72,14 @@ def test_kafka_source_options():
     assert opts["subscribe"] == "temperature,humidity"
     assert opts["includeHeaders"] == "true" and opts["startingOffsets"] == "earliest"
     assert opts["maxOffsetsPerTrigger"] == "1000"
+
+
+def test_encoded_values_are_plain_json_for_python(spark):
+    import json as pyjson
+
+    df = spark.createDataFrame(ROWS, READING_TEXT_LOCATION_SCHEMA)
+    values = [pyjson.loads(r["value"].decode()) for r in topics.encode_messages(df).collect()]
+    by_id = {v["DeviceId"]: v for v in values}
+    assert math.isnan(by_id["b"]["CurrentReading"]) and by_id["b"]["BatteryLevel"] is None
+    assert by_id["c"]["CurrentReading"] is None and math.isnan(by_id["c"]["BatteryLevel"])
+    assert by_id["a"]["Timestamp"] == "2024-01-01T12:00:30.123456"
