@@ -471,3 +471,152 @@ WHERE NOT unparseable AND DeviceId IS NOT NULL AND "Timestamp" IS NOT NULL AND D
   AND CurrentReading IS NOT NULL AND NOT isnan(CurrentReading)
 """
 )
+
+LATE_ARRIVALS_SQL = _over_readings(
+    r"""
+, s AS (
+  SELECT *, max("Timestamp") OVER (ORDER BY broker_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS seen_max
+  FROM readings WHERE "Timestamp" IS NOT NULL)
+SELECT topic, "partition", "offset", DeviceId, "Timestamp", broker_time, seen_max,
+  (epoch_us(seen_max) - epoch_us("Timestamp")) / 1e6 AS lateness_seconds
+FROM s WHERE "Timestamp" < seen_max - INTERVAL 10 MINUTE
+"""
+)
+
+CLEAN_WINDOW_METRICS_SQL = (
+    "WITH deduped AS (SELECT *, NULL AS headers FROM ("
+    + DEDUPE_MESSAGES_SQL
+    + ")), readings AS ("
+    + PARSED_READINGS_SQL.replace("FROM sensor_messages", "FROM deduped")
+    + r"""), c AS (
+  SELECT "Timestamp", DeviceType, BatteryLevel, """
+    + _STATUS
+    + r""" AS status,
+    CASE WHEN CurrentReading IS NULL OR isnan(CurrentReading) THEN CurrentReading
+         WHEN DeviceType = 'Temperature' AND CurrentReading < -50 THEN -50::FLOAT
+         WHEN DeviceType = 'Temperature' AND CurrentReading > 60 THEN 60::FLOAT
+         WHEN DeviceType = 'Humidity' AND CurrentReading < 0 THEN 0::FLOAT
+         WHEN DeviceType = 'Humidity' AND CurrentReading > 100 THEN 100::FLOAT
+         ELSE CurrentReading END AS r
+  FROM readings WHERE "Timestamp" IS NOT NULL AND DeviceType IN ('Temperature', 'Humidity')),
+w AS (SELECT c.*, date_trunc('minute', "Timestamp") - g.i * INTERVAL 1 MINUTE AS window_start FROM c, range(5) g(i))
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, DeviceType, count(*)::BIGINT AS number_of_readings,
+  avg(r::DOUBLE) AS avg_reading, max(r)::DOUBLE AS max_reading, min(r)::DOUBLE AS min_reading, stddev_samp(r::DOUBLE) AS stddev_reading,
+  (count(*) FILTER (WHERE status = 'ERROR'))::BIGINT AS error_count,
+  (count(*) FILTER (WHERE BatteryLevel < 20 AND NOT isnan(BatteryLevel)))::BIGINT AS low_battery_count,
+  (count(*) FILTER (WHERE DeviceType = 'Temperature' AND r > 30))::BIGINT AS high_reading_count
+FROM w GROUP BY window_start, DeviceType
+"""
+)
+
+BACKFILL_METRICS_FROM_ARCHIVE_SQL = FUSED_WINDOW_METRICS_SQL.replace(
+    "readings AS (" + PARSED_READINGS_SQL + ")", "readings AS (SELECT * FROM reading_archive)"
+)
+
+_BATTERY_LEVELS = BATTERY_DEPLETION_SQL
+
+LOW_BATTERY_DEVICES_BY_GROUP_SQL = (
+    "WITH b AS ("
+    + _BATTERY_LEVELS
+    + "), "
+    + _CURRENT_REGISTRY
+    + r"""
+SELECT c.group_id, count(b.battery_level)::BIGINT AS n_devices,
+  (count(*) FILTER (WHERE b.battery_level < 20))::BIGINT AS n_low,
+  (count(*) FILTER (WHERE b.battery_level < 15))::BIGINT AS n_critical,
+  (count(*) FILTER (WHERE b.battery_level <= 0))::BIGINT AS n_empty,
+  avg(b.battery_level) AS avg_level
+FROM b LEFT JOIN current_devices c ON lower(b.DeviceId) = c.device_id
+GROUP BY 1
+"""
+)
+
+SENSOR_DAILY_REPORT_SQL = (
+    "WITH readings AS ("
+    + PARSED_READINGS_SQL
+    + "), "
+    + _CURRENT_REGISTRY
+    + r""", e AS (
+  SELECT r.*, m.unit,
+    CASE WHEN r.CurrentReading IS NULL OR isnan(r.CurrentReading) THEN r.CurrentReading
+         WHEN r.DeviceType = 'Temperature' AND r.CurrentReading < -50 THEN -50::FLOAT
+         WHEN r.DeviceType = 'Temperature' AND r.CurrentReading > 60 THEN 60::FLOAT
+         WHEN r.DeviceType = 'Humidity' AND r.CurrentReading < 0 THEN 0::FLOAT
+         WHEN r.DeviceType = 'Humidity' AND r.CurrentReading > 100 THEN 100::FLOAT
+         ELSE r.CurrentReading END AS clamped
+  FROM readings r LEFT JOIN sensor_models m ON r.DeviceType = m.device_type AND r.DeviceModel = m.device_model
+  WHERE r.DeviceId IS NOT NULL AND r."Timestamp" IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY DeviceId, "Timestamp"::DATE
+      ORDER BY "Timestamp" DESC, BatteryLevel ASC NULLS LAST) AS rn
+  FROM e)
+SELECT k.DeviceId, k.day, k.n_readings, k.min_reading, k.max_reading, k.avg_reading, k.n_errors,
+  l.BatteryLevel AS last_battery, l.unit, c.group_id
+FROM (SELECT DeviceId, "Timestamp"::DATE AS day, count(*)::BIGINT AS n_readings, min(clamped)::DOUBLE AS min_reading,
+             max(clamped)::DOUBLE AS max_reading, avg(clamped::DOUBLE) AS avg_reading,
+             (count(*) FILTER (WHERE """
+    + _STATUS
+    + r""" = 'ERROR'))::BIGINT AS n_errors
+      FROM e GROUP BY 1, 2) k
+JOIN ranked l ON l.DeviceId = k.DeviceId AND l."Timestamp"::DATE = k.day AND l.rn = 1
+LEFT JOIN current_devices c ON lower(k.DeviceId) = c.device_id
+"""
+)
+
+_ARCHIVE_ADJUSTED = r"""
+a AS (
+  SELECT DeviceId, DeviceType, "Timestamp", CurrentReading,
+    CurrentReading::DOUBLE
+      - CASE WHEN DeviceType = 'Temperature' THEN 10 * sin(2 * pi() * (hour("Timestamp") + minute("Timestamp") / 60.0 - 6) / 24)
+             WHEN DeviceType = 'Humidity' THEN 10 * sin(2 * pi() * (hour("Timestamp") + minute("Timestamp") / 60.0 + 4) / 24) END
+      - CASE WHEN DeviceType = 'Temperature' THEN 5 * sin(2 * pi() * (dayofyear("Timestamp") - 172) / 365)
+             WHEN DeviceType = 'Humidity' THEN 5 * sin(2 * pi() * (dayofyear("Timestamp") - 355) / 365) END AS adjusted
+  FROM reading_archive),
+v AS (SELECT * FROM a WHERE DeviceId IS NOT NULL AND adjusted IS NOT NULL AND NOT isnan(adjusted)),
+m AS (SELECT DeviceId, median(adjusted) AS m FROM v GROUP BY 1)
+"""
+
+ANOMALY_RULE_QUALITY_SQL = (
+    "WITH log AS ("
+    + PARSE_SENSOR_LOG_SQL
+    + "), labels AS (SELECT DISTINCT device_id, logged_at FROM log WHERE level = 'WARN' AND delta IS NOT NULL), "
+    + _ARCHIVE_ADJUSTED
+    + r""", f AS (
+  SELECT v.DeviceType,
+    abs(v.adjusted - m.m) > 4 * CASE WHEN v.DeviceType = 'Temperature' THEN 0.5 ELSE 1.0 END AS flagged,
+    EXISTS (SELECT 1 FROM labels l WHERE l.device_id = v.DeviceId AND l.logged_at = date_trunc('millisecond', v."Timestamp")) AS labelled
+  FROM v JOIN m USING (DeviceId))
+SELECT DeviceType, count(*)::BIGINT AS n_rows, (count(*) FILTER (WHERE flagged))::BIGINT AS n_flagged,
+  (count(*) FILTER (WHERE labelled))::BIGINT AS n_labelled, (count(*) FILTER (WHERE flagged AND labelled))::BIGINT AS n_both,
+  (count(*) FILTER (WHERE flagged AND labelled)) / nullif(count(*) FILTER (WHERE flagged), 0) AS precision,
+  (count(*) FILTER (WHERE flagged AND labelled)) / nullif(count(*) FILTER (WHERE labelled), 0) AS recall
+FROM f GROUP BY 1
+"""
+)
+
+METRIC_INVARIANTS_CHECK_SQL = (
+    "WITH wm AS ("
+    + WINDOWED_METRICS_SQL
+    + "), dh AS ("
+    + DEVICE_HEALTH_SQL
+    + "), am AS ("
+    + ALERT_METRICS_SQL
+    + "), readings AS ("
+    + PARSED_READINGS_SQL
+    + r"""),
+k AS (
+  SELECT coalesce(wm.window_start, dh.window_start, am.window_start) AS window_start,
+    wm.window_start IS NOT NULL AND dh.window_start IS NOT NULL AND am.window_start IS NOT NULL AS all_present,
+    wm.avg_battery AS wb, dh.avg_battery AS hb, dh.error_count, am.error_alerts, am.critical_battery_alerts, dh.low_battery_count
+  FROM wm FULL JOIN dh ON wm.window_start = dh.window_start AND wm.DeviceType IS NOT DISTINCT FROM dh.DeviceType
+          FULL JOIN am ON coalesce(wm.window_start, dh.window_start) = am.window_start
+                      AND coalesce(wm.DeviceType, dh.DeviceType) IS NOT DISTINCT FROM am.DeviceType)
+SELECT * FROM (VALUES
+  ('same_keys', (SELECT count(*) FILTER (WHERE NOT all_present) FROM k)::BIGINT),
+  ('battery_equal', (SELECT count(*) FILTER (WHERE all_present AND wb IS DISTINCT FROM hb AND NOT (isnan(wb) AND isnan(hb))) FROM k)::BIGINT),
+  ('errors_equal', (SELECT count(*) FILTER (WHERE all_present AND error_count IS DISTINCT FROM error_alerts) FROM k)::BIGINT),
+  ('critical_le_low', (SELECT count(*) FILTER (WHERE all_present AND critical_battery_alerts > low_battery_count) FROM k)::BIGINT),
+  ('count_sum', CASE WHEN (SELECT sum(number_of_readings) FROM wm) = 5 * (SELECT count(*) FROM readings WHERE "Timestamp" IS NOT NULL) THEN 0 ELSE 1 END::BIGINT)
+) t(check_name, violations), LATERAL (SELECT violations = 0 AS passed)
+"""
+)

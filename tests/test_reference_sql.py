@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from sensorlake.plans import batch
+from sensorlake.plans import batch, connectors
 from sensorlake.plans import reference_sql as R
 
 CASES = {
@@ -45,6 +45,13 @@ CASES = {
     "seasonal_adjust": (batch.seasonal_adjust, R.SEASONAL_ADJUST_SQL),
     "reading_anomalies": (batch.reading_anomalies, R.READING_ANOMALIES_SQL),
     "location_grid_metrics": (batch.location_grid_metrics, R.LOCATION_GRID_METRICS_SQL),
+    "late_arrivals": (batch.late_arrivals, R.LATE_ARRIVALS_SQL),
+    "clean_window_metrics": (batch.clean_window_metrics, R.CLEAN_WINDOW_METRICS_SQL),
+    "backfill_metrics_from_archive": (connectors.backfill_metrics_from_archive, R.BACKFILL_METRICS_FROM_ARCHIVE_SQL),
+    "low_battery_devices_by_group": (batch.low_battery_devices_by_group, R.LOW_BATTERY_DEVICES_BY_GROUP_SQL),
+    "sensor_daily_report": (batch.sensor_daily_report, R.SENSOR_DAILY_REPORT_SQL),
+    "anomaly_rule_quality": (batch.anomaly_rule_quality, R.ANOMALY_RULE_QUALITY_SQL),
+    "metric_invariants_check": (batch.metric_invariants_check, R.METRIC_INVARIANTS_CHECK_SQL),
 }
 
 
