@@ -114,3 +114,18 @@ def test_first_critical_alert_once(spark, scratch):
     J.wait_all([S.start_critical_battery_first_alert(folder_stream(spark, f"{scratch}/in"), layout, NOW)])
     rows = S.read_critical_battery_first_alert(spark, layout).collect()
     assert [(r["DeviceId"], r["BatteryLevel"]) for r in rows] == [("d1", 14.0)]
+
+
+def test_serving_table_merge_is_idempotent(spark, scratch):
+    from helpers import bag, ts
+
+    table = S.ServingTable(f"{scratch}/serving", ["window_start", "DeviceType"])
+    schema = "window_start timestamp, DeviceType string, n long"
+    first = spark.createDataFrame([(ts("2024-01-01T23:58:00"), "Humidity", 1), (ts("2024-01-02T00:01:00"), None, 2)], schema)
+    second = spark.createDataFrame([(ts("2024-01-02T00:01:00"), None, 5), (ts("2024-01-02T00:02:00"), "Humidity", 1)], schema)
+    table.merge(first, 0)
+    table.merge(second, 1)
+    once = bag(table.read(spark).select("window_start", "DeviceType", "n").collect())
+    table.merge(second, 1)
+    assert bag(table.read(spark).select("window_start", "DeviceType", "n").collect()) == once
+    assert sorted(v for (_, _, v) in once) == [1, 1, 5]
