@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.readings import clamped_reading, header_value, is_finite_reading, location_coordinates, normalized_status
+from .messages import NON_NUMERIC_VALUE
+from ..functions.readings import (
+    clamped_reading,
+    header_value,
+    is_finite_reading,
+    location_coordinates,
+    normalized_status,
+    parse_payload,
+    payload_text,
+)
 
 # Rank accuracy of approximate percentiles: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
@@ -201,3 +210,66 @@ def sensor_daily_report(enriched: DataFrame) -> DataFrame:
         F.col("_l.u").alias("unit"),
         "group_id",
     )
+
+
+def gateway_health_hourly(messages: DataFrame, late_after_seconds: float = 600.0) -> DataFrame:
+    """Per gateway and broker hour: traffic, unparseable payloads and late readings.
+
+    A gateway that forwards many broken or stale messages stands out by its
+    shares; the payload is parsed for its Timestamp only.
+    """
+    text = payload_text("value")
+    rows = messages.select(
+        F.date_trunc("hour", "broker_time").alias("hour"),
+        header_value("headers", "source").alias("gateway"),
+        F.json_object_keys(F.regexp_replace(text, NON_NUMERIC_VALUE, ":null$1")).isNull().alias("unparseable"),
+        parse_payload("value", fields=["Timestamp"])["Timestamp"].alias("ts"),
+        "broker_time",
+    )
+    lag = (F.unix_micros("broker_time") - F.unix_micros("ts")) / F.lit(1e6)
+    agg = rows.groupBy("hour", "gateway").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if("unparseable").alias("n_unparseable"),
+        F.count_if(lag > F.lit(late_after_seconds)).alias("n_late"),
+        F.avg(lag).alias("avg_lag"),
+    )
+    return agg.withColumn("unparseable_share", F.col("n_unparseable") / F.col("n_messages")).withColumn(
+        "late_share", F.col("n_late") / F.col("n_messages")
+    )
+
+
+# Time origin for battery regressions, so squared hours stay small in doubles.
+BATTERY_EPOCH = "2024-01-01 00:00:00"
+
+
+def battery_drain_rate(readings: DataFrame) -> DataFrame:
+    """Per device: least-squares battery slope in percent per hour, and battery used per reading.
+
+    Only sums of products are aggregated, so the busiest device reduces
+    map-side like any other.  ``drain_per_reading`` spreads the fitted drop
+    over the device's reading intervals, to compare with the nominal cost.
+    """
+    valid = readings.where(
+        F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull() & F.col("BatteryLevel").isNotNull() & ~F.isnan("BatteryLevel")
+    )
+    t = (F.unix_micros("Timestamp") - F.unix_micros(F.to_timestamp(F.lit(BATTERY_EPOCH)))) / F.lit(3.6e9)
+    x = valid.select("DeviceId", t.alias("t"), F.col("BatteryLevel").cast("double").alias("b"))
+    s = x.groupBy("DeviceId").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.sum("t").alias("st"),
+        F.sum("b").alias("sb"),
+        F.sum(F.col("t") * F.col("t")).alias("stt"),
+        F.sum(F.col("t") * F.col("b")).alias("stb"),
+        F.min("t").alias("t0"),
+        F.max("t").alias("t1"),
+    )
+    n = F.col("n_readings").cast("double")
+    denom = n * F.col("stt") - F.col("st") * F.col("st")
+    slope = F.when((F.col("n_readings") >= 2) & (denom > 0), (n * F.col("stb") - F.col("st") * F.col("sb")) / denom)
+    per_reading = F.when(F.col("n_readings") >= 2, -slope * (F.col("t1") - F.col("t0")) / (n - 1))
+    return s.select(
+        "DeviceId",
+        "n_readings",
+        slope.alias("slope_per_hour"),
+        per_reading.alias("drain_per_reading"),
+    )

@@ -326,3 +326,11 @@ def device_baselines(spark: SparkSession, root: str) -> DataFrame:
     archive = tables.archive(spark, root).where(F.col("DeviceType").isin("Temperature", "Humidity"))
     adj = devices.adjusted_for_baseline(archive.where(F.col("Timestamp").isNotNull()))
     return exact_median(adj, ["DeviceId"], "adjusted").select("DeviceId", F.col("median").alias("baseline"))
+
+
+def gateway_health_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return reports.gateway_health_hourly(_messages(spark, root, ["broker_time", "headers", "value"]))
+
+
+def battery_drain_rate(spark: SparkSession, root: str) -> DataFrame:
+    return reports.battery_drain_rate(_readings(spark, root, fields=["DeviceId", "Timestamp", "BatteryLevel"]))

@@ -620,3 +620,29 @@ SELECT * FROM (VALUES
 ) t(check_name, violations), LATERAL (SELECT violations = 0 AS passed)
 """
 )
+
+GATEWAY_HEALTH_HOURLY_SQL = _over_readings(
+    r"""
+, g AS (
+  SELECT date_trunc('hour', broker_time) AS hour, decode(list_filter(headers, lambda h: h."key" = 'source')[1]."value") AS gateway,
+    unparseable, (epoch_us(broker_time) - epoch_us("Timestamp")) / 1e6 AS lag
+  FROM readings)
+SELECT hour, gateway, count(*)::BIGINT AS n_messages, (count(*) FILTER (WHERE unparseable))::BIGINT AS n_unparseable,
+  (count(*) FILTER (WHERE lag > 600))::BIGINT AS n_late, avg(lag) AS avg_lag,
+  (count(*) FILTER (WHERE unparseable)) / count(*) AS unparseable_share, (count(*) FILTER (WHERE lag > 600)) / count(*) AS late_share
+FROM g GROUP BY 1, 2
+"""
+)
+
+BATTERY_DRAIN_RATE_SQL = _over_readings(
+    r"""
+, v AS (
+  SELECT DeviceId, (epoch_us("Timestamp") - epoch_us(TIMESTAMPTZ '2024-01-01 00:00:00+00')) / 3.6e9 AS t, BatteryLevel::DOUBLE AS b
+  FROM readings WHERE DeviceId IS NOT NULL AND "Timestamp" IS NOT NULL AND BatteryLevel IS NOT NULL AND NOT isnan(BatteryLevel))
+SELECT DeviceId, count(*)::BIGINT AS n_readings,
+  CASE WHEN count(*) >= 2 AND var_pop(t) > 0 THEN regr_slope(b, t) END AS slope_per_hour,
+  CASE WHEN count(*) >= 2 AND var_pop(t) > 0 THEN -regr_slope(b, t) * (max(t) - min(t)) / (count(*) - 1)
+       WHEN count(*) >= 2 THEN NULL END AS drain_per_reading
+FROM v GROUP BY 1
+"""
+)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-from collections import Counter
 
 import duckdb
 
@@ -18,32 +18,50 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return v
-        return round(v, digits) + 0.0
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
+def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v
 
 
-def rows_of_spark(df, columns, digits=6):
+def rows_of_spark(df, columns) -> list[tuple]:
     """Collected rows (small results only): NULL stays None, NaN stays NaN."""
-    return Counter(tuple(_norm(x, digits) for x in row) for row in df.select(*columns).collect())
+    return [tuple(_norm(x) for x in row) for row in df.select(*columns).collect()]
 
 
-def rows_of_duck(con, sql, columns, digits=6):
+def rows_of_duck(con, sql, columns) -> list[tuple]:
     rel = con.sql(sql)
-    out = rel.select(*[f'"{c}"' for c in columns]).fetchall()
-    return Counter(tuple(_norm(x, digits) for x in row) for row in out)
+    return [tuple(_norm(x) for x in row) for row in rel.select(*[f'"{c}"' for c in columns]).fetchall()]
 
 
-def diff(expected: Counter, got: Counter, limit: int = 5):
-    missing = expected - got
-    extra = got - expected
-    return list(missing.items())[:limit], list(extra.items())[:limit], sum(missing.values()), sum(extra.values())
+def _sort_key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, "NaN") if math.isnan(v) else (2, round(v, 6)))
+        else:
+            out.append((3, str(v)))
+    return out
+
+
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def diff(expected: list[tuple], got: list[tuple], rel: float = 1e-9, limit: int = 5):
+    """Rows that differ after sorting both sides; floats compare within ``rel``."""
+    if len(expected) != len(got):
+        return [("row count", len(expected))], [("row count", len(got))]
+    e, g = sorted(expected, key=_sort_key), sorted(got, key=_sort_key)
+    bad = [(x, y) for x, y in zip(e, g) if len(x) != len(y) or not all(_same(a, b, rel) for a, b in zip(x, y))]
+    return [x for x, _ in bad[:limit]], [y for _, y in bad[:limit]]

@@ -52,6 +52,8 @@ CASES = {
     "sensor_daily_report": (batch.sensor_daily_report, R.SENSOR_DAILY_REPORT_SQL),
     "anomaly_rule_quality": (batch.anomaly_rule_quality, R.ANOMALY_RULE_QUALITY_SQL),
     "metric_invariants_check": (batch.metric_invariants_check, R.METRIC_INVARIANTS_CHECK_SQL),
+    "gateway_health_hourly": (batch.gateway_health_hourly, R.GATEWAY_HEALTH_HOURLY_SQL),
+    "battery_drain_rate": (batch.battery_drain_rate, R.BATTERY_DRAIN_RATE_SQL),
 }
 
 
@@ -63,7 +65,7 @@ def test_matches_reference(spark, data_dir, folder, name):
         pytest.skip(f"{folder} tables not present")
     fn, sql = CASES[name]
     df = fn(spark, root)
-    expected = oracle.rows_of_duck(oracle.duck(root), sql, df.columns, digits=5)
-    got = oracle.rows_of_spark(df, df.columns, digits=5)
-    missing, extra, n_missing, n_extra = oracle.diff(expected, got)
-    assert (n_missing, n_extra) == (0, 0), (missing, extra)
+    expected = oracle.rows_of_duck(oracle.duck(root), sql, df.columns)
+    got = oracle.rows_of_spark(df, df.columns)
+    want_rows, got_rows = oracle.diff(expected, got)
+    assert not want_rows and not got_rows, (want_rows, got_rows)
