@@ -83,3 +83,16 @@ def test_encoded_values_are_plain_json_for_python(spark):
     assert math.isnan(by_id["b"]["CurrentReading"]) and by_id["b"]["BatteryLevel"] is None
     assert by_id["c"]["CurrentReading"] is None and math.isnan(by_id["c"]["BatteryLevel"])
     assert by_id["a"]["Timestamp"] == "2024-01-01T12:00:30.123456"
+
+
+def test_backfill_rerun_keeps_one_row_per_window(spark, sf001, scratch):
+    from sensorlake.plans import connectors
+
+    out = f"{scratch}/backfill"
+    first = connectors.backfill_metrics_from_archive(spark, sf001, out_root=out)
+    n = first.count()
+    again = connectors.backfill_metrics_from_archive(spark, sf001, out_root=out)
+    assert again.count() == n
+    for name in ("windowed_metrics", "device_health", "alert_metrics"):
+        table = spark.read.parquet(f"{out}/{name}")
+        assert table.count() == n == table.select("window_start", "DeviceType").distinct().count()

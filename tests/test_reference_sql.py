@@ -69,3 +69,9 @@ def test_matches_reference(spark, data_dir, folder, name):
     got = oracle.rows_of_spark(df, df.columns)
     want_rows, got_rows = oracle.diff(expected, got)
     assert not want_rows and not got_rows, (want_rows, got_rows)
+
+
+def test_metric_invariants_hold(spark, data_dir):
+    rows = {r["check_name"]: r for r in batch.metric_invariants_check(spark, f"{data_dir}/sf0.01").collect()}
+    assert set(rows) == {"same_keys", "battery_equal", "errors_equal", "critical_le_low", "count_sum"}
+    assert all(r["passed"] and r["violations"] == 0 for r in rows.values())

@@ -129,3 +129,19 @@ def test_serving_table_merge_is_idempotent(spark, scratch):
     table.merge(second, 1)
     assert bag(table.read(spark).select("window_start", "DeviceType", "n").collect()) == once
     assert sorted(v for (_, _, v) in once) == [1, 1, 5]
+
+
+def test_job_stops_when_any_output_fails(spark, scratch):
+    import pytest
+
+    land(spark, f"{scratch}/in", [[temp("2024-01-01T00:00:00")]])
+    source = folder_stream(spark, f"{scratch}/in")
+    healthy = source.writeStream.format("noop").option("checkpointLocation", f"{scratch}/ck1").trigger(processingTime="1 second").start()
+
+    def broken(batch, batch_id):
+        raise ValueError("sink unavailable")
+
+    failing = source.writeStream.foreachBatch(broken).option("checkpointLocation", f"{scratch}/ck2").start()
+    with pytest.raises(Exception):
+        J.run_until_any_stops(spark, [healthy, failing])
+    assert not healthy.isActive and not failing.isActive
