@@ -104,6 +104,28 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
 # JSON validity check does not; it is blanked before checking the structure.
 NON_NUMERIC_VALUE = r":\s*[+-]?(?:NaN|Infinity|INF)\s*([,}])"
 
+def distinct_payload_readings(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Parsed readings with redelivered and re-sent copies removed.
+
+    Copies carry byte-identical payloads, so they parse to identical
+    readings and any one of them stands for the set.  Each message is
+    parsed where it lies and only the parsed fields plus the message
+    identity (key and the SHA-256 of the payload; for NULL or empty
+    payloads, the topic, partition and offset) are shuffled, never the
+    multi-kilobyte payloads themselves.  A SHA-256 collision between
+    different payloads is cryptographically negligible.
+    """
+    empty = _is_empty_value()
+    ident = messages.select(
+        "key",
+        F.sha2(F.coalesce(F.col("value"), F.lit(b"")), 256).alias("_vh"),
+        F.when(empty, F.struct("topic", "partition", "offset")).alias("_msg"),
+        "value",
+    )
+    parsed = parse_readings(ident, keep=["key", "_vh", "_msg"], fields=fields)
+    return parsed.dropDuplicates(["key", "_vh", "_msg"]).drop("key", "_vh", "_msg")
+
+
 QUARANTINE_REASONS = ("unparseable", "no_device", "no_time", "bad_type", "bad_reading")
 
 

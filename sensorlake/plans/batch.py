@@ -135,8 +135,8 @@ def approx_distinct_devices_per_window(spark: SparkSession, root: str) -> DataFr
 
 
 def clean_window_metrics(spark: SparkSession, root: str) -> DataFrame:
-    deduped = messages.dedupe_messages(_messages(spark, root, ENVELOPE_COLUMNS))
-    return windows.clean_window_metrics(messages.parse_readings(deduped, fields=METRIC_FIELDS))
+    source = _messages(spark, root, ["topic", "partition", "offset", "key", "value"])
+    return windows.clean_window_metrics(messages.distinct_payload_readings(source, fields=METRIC_FIELDS))
 
 
 def metric_invariants_check(spark: SparkSession, root: str) -> DataFrame:
