@@ -121,3 +121,37 @@ def test_percentile_rank_error(spark):
     for q, col in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
         rank = s.index(r[col]) + 1
         assert abs(rank - math.ceil(q * len(s))) <= max(1, 0.01 * len(s))
+
+
+def test_lag_percentiles_rank_error(spark):
+    from sensorlake.operators.messages import with_lag
+    from sensorlake.operators.reports import lag_percentiles_per_topic
+
+    from helpers import messages as build_messages
+
+    rng = random.Random(5)
+    lags = [rng.expovariate(1 / 30.0) for _ in range(1500)]
+    base = ts("2024-01-01T10:00:00")
+    payloads = [{"DeviceId": "d", "Timestamp": (base - dt.timedelta(seconds=lag)).isoformat()} for lag in lags]
+    msgs = build_messages(spark, payloads, start="2024-01-01T10:00:00").withColumn("broker_time", F.lit(base))
+    r = lag_percentiles_per_topic(with_lag(msgs)).first()
+    s = sorted(round(lag, 6) for lag in lags)
+    assert r["n"] == len(s) and r["max_lag"] == pytest.approx(s[-1], abs=1e-6)
+    for q, col in [(0.5, "p50"), (0.99, "p99"), (0.999, "p999")]:
+        rank = min(range(len(s)), key=lambda i: abs(s[i] - r[col])) + 1
+        assert abs(rank - math.ceil(q * len(s))) <= max(1, 0.01 * len(s))
+
+
+def test_spike_classifier_held_out_quality(spark, sf001):
+    from sensorlake.operators import logs
+    from sensorlake.plans import connectors
+    from sensorlake.sources import tables
+
+    out = connectors.spike_classifier(spark, sf001)
+    labels = logs.spike_labels(logs.parse_sensor_log(tables.sensor_log(spark, sf001)))
+    lab = logs.label_readings(out, labels)
+    big = lab.where(F.col("is_labelled") & (F.col("abs_delta") >= 5))
+    predicted = lab.where("is_spike")
+    assert big.where("is_spike").count() >= 0.8 * big.count()
+    assert predicted.where("is_labelled").count() >= 0.6 * predicted.count()
+    assert out.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0

@@ -145,3 +145,19 @@ def test_job_stops_when_any_output_fails(spark, scratch):
     with pytest.raises(Exception):
         J.run_until_any_stops(spark, [healthy, failing])
     assert not healthy.isActive and not failing.isActive
+
+
+def test_late_drop_report_matches_watermark_rule(spark, scratch):
+    batches = [
+        [temp("2024-01-01T00:00:30")],
+        [temp("2024-01-01T00:00:40"), temp("2024-01-01T00:30:00")],
+        [temp("2024-01-01T00:30:10")],
+        [temp("2024-01-01T00:00:50"), temp("2024-01-01T00:17:30"), temp(None)],
+    ]
+    land(spark, f"{scratch}/in", batches)
+    layout = J.JobLayout(f"{scratch}/out")
+    J.wait_all([S.start_late_data_drops(folder_stream(spark, f"{scratch}/in"), layout, NOW)])
+    got = {r["window_start"].strftime("%H:%M"): r["n_dropped"] for r in S.read_late_data_drops(spark, layout).collect()}
+    # Batch 3 runs with watermark 00:20: the 00:00:50 row misses all five of its windows,
+    # the 00:17:30 row the three that end by 00:20.
+    assert got == {"23:56": 1, "23:57": 1, "23:58": 1, "23:59": 1, "00:00": 1, "00:13": 1, "00:14": 1, "00:15": 1}
