@@ -105,7 +105,38 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     ).save()
 
 
-def publish_folder(messages: DataFrame, path: str) -> None:
+def publish_kafka_stream(messages: DataFrame, bootstrap_servers: str, checkpoint: str, trigger: dict | None = None):
+    """Continuously publish a stream of (topic, key, value) rows; each row goes to its own topic."""
+    writer = (
+        messages.select("topic", "key", "value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def publish_folder_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Continuously publish (topic, key, value) rows into a topic folder.
+
+    Each micro-batch is appended as in :func:`publish_folder`, with offsets
+    that start at ``batch_id << 33`` so they stay unique across batches.
+    Like a producer without idempotence, a retried batch may be appended
+    again (at least once).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish_folder(batch, path, first_offset=int(batch_id) << 33)
+
+    writer = messages.select("topic", "key", "value").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def publish_folder(messages: DataFrame, path: str, first_offset: int = 0) -> None:
     """Append (topic, key, value) rows under ``path``, one sub-folder per topic.
 
     Reading ``path`` gives all topics as one table or stream (the topic
@@ -117,7 +148,7 @@ def publish_folder(messages: DataFrame, path: str) -> None:
     with_env = messages.select(
         "topic",
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("broker_time"),
         "key",
         "value",

@@ -96,3 +96,13 @@ def test_backfill_rerun_keeps_one_row_per_window(spark, sf001, scratch):
     for name in ("windowed_metrics", "device_health", "alert_metrics"):
         table = spark.read.parquet(f"{out}/{name}")
         assert table.count() == n == table.select("window_start", "DeviceType").distinct().count()
+
+
+def test_stream_publish_to_folder_topics(spark, scratch):
+    df = spark.createDataFrame(ROWS, READING_TEXT_LOCATION_SCHEMA)
+    df.write.parquet(f"{scratch}/readings")
+    stream = spark.readStream.schema(READING_TEXT_LOCATION_SCHEMA).parquet(f"{scratch}/readings")
+    q = topics.publish_folder_stream(topics.encode_messages(stream), f"{scratch}/topics", f"{scratch}/ck", {"availableNow": True})
+    q.awaitTermination()
+    back = spark.read.parquet(f"{scratch}/topics")
+    assert sorted(r["topic"] for r in back.collect()) == ["humidity", "humidity", "temperature", "temperature"]
