@@ -46,56 +46,69 @@ ENVELOPE_COLUMNS = ["topic", "partition", "offset", "broker_time", "key", "value
 
 
 def parse_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every message decoded and parsed into the eight declared reading columns; bad payloads give NULL rows, never dropped rows."""
     return _readings(spark, root)
 
 
 def normalize_status(spark: SparkSession, root: str) -> DataFrame:
+    """Raw status text next to its normalised name (ON, OFF, MAINTENANCE, ERROR or NULL)."""
     return messages.status_view(_messages(spark, root, ["value"]))
 
 
 def recover_location(spark: SparkSession, root: str) -> DataFrame:
+    """Latitude and longitude decoded from the location text each message carries, NULL when missing or out of range."""
     return messages.location_view(_messages(spark, root, ["value"]))
 
 
 def clamp_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings clamped to their type's physical range, with a flag on the readings that changed."""
     return messages.clamp_view(_readings(spark, root, fields=DEVICE_FIELDS))
 
 
 def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per set of redelivered or re-sent copies (byte-equal key and value), the earliest delivered, with the copy count."""
     return messages.dedupe_messages(_messages(spark, root, ENVELOPE_COLUMNS))
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that fail validation, each with the first failed check, so they can be inspected or replayed."""
     _, quarantine = messages.split_valid_and_quarantine(_messages(spark, root, ENVELOPE_COLUMNS))
     return quarantine
 
 
 def valid_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed readings that pass every validation check (the complement of the quarantine)."""
     valid, _ = messages.split_valid_and_quarantine(_messages(spark, root, ENVELOPE_COLUMNS))
     return valid
 
 
 def message_key_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Messages whose broker key and payload device id disagree or are missing."""
     return messages.key_mismatches(_messages(spark, root, ["topic", "partition", "offset", "key", "value"]))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Messages arriving more than the watermark delay behind the event time already seen: what a streaming window would drop."""
     return messages.late_arrivals(_messages(spark, root, ["topic", "partition", "offset", "broker_time", "value"]))
 
 
 def event_lag_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery delay between event time and broker time, per topic and broker hour."""
     return messages.event_lag_stats(_messages(spark, root, ["topic", "broker_time", "value"]))
 
 
 def lag_percentiles_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and tail delivery delay per topic and day (bounded rank error), with exact counts and maxima."""
     return reports.lag_percentiles_per_topic(messages.with_lag(_messages(spark, root, ["topic", "broker_time", "value"])))
 
 
 def top_devices_by_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest message keys and their share of all traffic (a distributed top-k)."""
     return reports.top_devices_by_messages(tables.messages(spark, root))
 
 
 def gateway_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and payload bytes per gateway (message header) and hour."""
     return reports.gateway_traffic_hourly(tables.messages(spark, root))
 
 
@@ -103,38 +116,47 @@ def gateway_traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Reading statistics per device type in 5-minute windows sliding by 1 minute."""
     return windows.windowed_metrics(_readings(spark, root, fields=METRIC_FIELDS))
 
 
 def device_health(spark: SparkSession, root: str) -> DataFrame:
+    """Mean battery, error readings and low-battery readings per device type and sliding window."""
     return windows.device_health(_readings(spark, root, fields=METRIC_FIELDS))
 
 
 def alert_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """High-reading, critical-battery and error alert counts per device type and sliding window."""
     return windows.alert_metrics(_readings(spark, root, fields=METRIC_FIELDS))
 
 
 def fused_window_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """All twelve measures of the three metric tables from one scan and one shuffle."""
     return windows.fused_metrics(_readings(spark, root, fields=METRIC_FIELDS))
 
 
 def tumbling_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Reading statistics per device type in non-overlapping hours."""
     return windows.windowed_metrics(_readings(spark, root, fields=METRIC_FIELDS), spec=HOURLY)
 
 
 def device_window_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Reading statistics per individual device in sliding windows."""
     return windows.windowed_metrics(_readings(spark, root, fields=["DeviceId"] + METRIC_FIELDS), keys=("DeviceId",))
 
 
 def distinct_devices_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reporting devices per device type and sliding window."""
     return windows.distinct_devices(_readings(spark, root, fields=["DeviceId", "DeviceType", "Timestamp"]))
 
 
 def approx_distinct_devices_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reporting devices per window estimated with HyperLogLog++ sketches (about 1% error)."""
     return windows.distinct_devices(_readings(spark, root, fields=["DeviceId", "DeviceType", "Timestamp"]), approximate=True)
 
 
 def clean_window_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Window statistics over cleaned readings: copies removed, status normalised, readings clamped, known types only."""
     source = _messages(spark, root, ["topic", "partition", "offset", "key", "value"])
     return windows.clean_window_metrics(messages.distinct_payload_readings(source, fields=METRIC_FIELDS))
 
@@ -187,31 +209,38 @@ def metric_invariants_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily readings, active devices, reading range and errors per device type."""
     return reports.daily_type_summary(_readings(spark, root, fields=["DeviceId", "DeviceType", "Status", "CurrentReading", "Timestamp"]))
 
 
 def hourly_reading_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean reading by hour of day per device type: the daily cycle across the fleet."""
     return reports.hourly_reading_profile(_readings(spark, root, fields=["DeviceType", "CurrentReading", "Timestamp"]))
 
 
 def reading_stats_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Reading statistics per type and model with per-type subtotals and a grand total."""
     return reports.reading_stats_rollup(_readings(spark, root, fields=["DeviceType", "DeviceModel", "CurrentReading"]))
 
 
 def reading_percentiles_per_type_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of readings per device type and hour."""
     return reports.reading_percentiles_per_type_hour(_readings(spark, root, fields=["DeviceType", "CurrentReading", "Timestamp"]))
 
 
 def location_grid_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Daily reading statistics per 10-degree cell of the coordinates recovered from messages."""
     return reports.location_grid_metrics(_readings(spark, root, location_as_text=True, fields=DEVICE_FIELDS + ["Location"]))
 
 
 def enrich_with_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with its unit from the device catalogue; readings of unknown models are kept."""
     enriched = devices.enrich_with_catalogue(_readings(spark, root, fields=DEVICE_FIELDS + ["DeviceModel"]), tables.catalogue(spark, root))
     return enriched.select("DeviceId", "DeviceType", "DeviceModel", "Timestamp", "CurrentReading", "unit", "in_catalogue")
 
 
 def error_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Share of error readings per device type and catalogue model."""
     readings = _readings(spark, root, fields=["DeviceType", "DeviceModel", "Status"])
     return reports.error_rate_by_model(devices.enrich_with_catalogue(readings, tables.catalogue(spark, root)))
 
@@ -220,28 +249,34 @@ def error_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seasonal_adjust(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with the daily and annual cycles of the signal model removed."""
     return devices.seasonal_adjust(_readings(spark, root, fields=DEVICE_FIELDS))
 
 
 def reading_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Readings far (k noise deviations) from their device's median seasonally adjusted value."""
     return devices.reading_anomalies(_readings(spark, root, fields=DEVICE_FIELDS))
 
 
 def battery_depletion(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: latest battery level, whether it is empty, and how many readings it can still send."""
     return devices.battery_depletion(_readings(spark, root, fields=["DeviceId", "Timestamp", "BatteryLevel"]))
 
 
 def device_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per device: the latest reading, battery, normalised status and reading count."""
     return devices.device_latest_state(
         _readings(spark, root, keep=["broker_time", "partition", "offset"], fields=["DeviceId", "Timestamp", "CurrentReading", "BatteryLevel", "Status"])
     )
 
 
 def fit_signal_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per device least-squares fit of base level and daily cycle to its archived readings."""
     return devices.fit_daily_cycle(tables.archive(spark, root))
 
 
 def dedupe_archive_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Archive rows stored twice by retried writes collapsed to one, with the copy count."""
     return tables.archive(spark, root).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
@@ -249,14 +284,17 @@ def dedupe_archive_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_registry_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current device table: the newest registry version of each device."""
     return registry.current_devices(tables.registry(spark, root))
 
 
 def device_registry_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every registry version with the period in which it was current."""
     return registry.history(tables.registry(spark, root))
 
 
 def readings_with_registry_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading with the registry version current at its event time (an as-of join)."""
     readings = _readings(spark, root, fields=DEVICE_FIELDS).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
     hist = registry.history(tables.registry(spark, root))
     out = registry.attach_as_of(readings.select("DeviceId", "Timestamp", "CurrentReading"), hist)
@@ -267,26 +305,31 @@ def readings_with_registry_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unregistered_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that send messages but have no registry record."""
     return registry.unregistered_devices(_readings(spark, root, fields=["DeviceId", "Timestamp"]), tables.registry(spark, root))
 
 
 def silent_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Devices registered as switched on that sent no timestamped message, with their last archived reading."""
     return registry.silent_devices(_readings(spark, root, fields=["DeviceId", "Timestamp"]), tables.registry(spark, root), tables.archive(spark, root))
 
 
 def low_battery_devices_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Devices with low, critical or empty batteries per registry group."""
     battery = devices.battery_depletion(_readings(spark, root, fields=["DeviceId", "Timestamp", "BatteryLevel"]))
     current = registry.current_devices(tables.registry(spark, root))
     return reports.low_battery_by_group(registry.with_current_group(battery, current))
 
 
 def group_hourly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly reading statistics per registry group and device type."""
     readings = _readings(spark, root, fields=DEVICE_FIELDS).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
     current = registry.current_devices(tables.registry(spark, root))
     return reports.group_hourly_metrics(registry.with_current_group(readings, current))
 
 
 def sensor_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily report per device: clamped reading range, errors, last battery, unit and registry group."""
     fields = ["DeviceId", "DeviceModel", "DeviceType", "Status", "CurrentReading", "BatteryLevel", "Timestamp"]
     readings = _readings(spark, root, fields=fields).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
     enriched = devices.enrich_with_catalogue(readings, tables.catalogue(spark, root))
@@ -298,6 +341,7 @@ def sensor_daily_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_sensor_log(spark: SparkSession, root: str) -> DataFrame:
+    """Device log entries parsed into device, time, level and, for spike warnings, the injected change."""
     return logs.parse_sensor_log(tables.sensor_log(spark, root))
 
 
@@ -329,8 +373,10 @@ def device_baselines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gateway_health_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per gateway and hour: traffic with unparseable payloads and late readings, to locate faulty gateways."""
     return reports.gateway_health_hourly(_messages(spark, root, ["broker_time", "headers", "value"]))
 
 
 def battery_drain_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per device battery slope per hour and battery used per reading, to compare with the nominal cost."""
     return reports.battery_drain_rate(_readings(spark, root, fields=["DeviceId", "Timestamp", "BatteryLevel"]))

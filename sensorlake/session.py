@@ -18,13 +18,31 @@ SESSION_CONF = {
 }
 
 
+# State store for streams with large keyed state (per-device windows, de-duplication):
+# RocksDB keeps state off the JVM heap and checkpoints only changes.
+ROCKSDB_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(
     app_name: str = "sensorlake",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    rocksdb_state: bool = False,
 ) -> SparkSession:
+    """A session with the defaults the jobs assume.
+
+    ``shuffle_partitions`` also fixes the number of state partitions of a
+    streaming query when its checkpoint is first created, so size it for the
+    largest expected state before the first start.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if rocksdb_state:
+        for k, v in ROCKSDB_STATE_CONF.items():
+            builder = builder.config(k, v)
     if master:
         builder = builder.master(master)
     for k, v in SESSION_CONF.items():
