@@ -23,6 +23,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one landed table; the session is pinned to UTC first.
+
+    Device times are UTC instants and zoneless payload timestamps mean UTC,
+    so hour and day buckets are only right in a UTC session.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 
