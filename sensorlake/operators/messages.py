@@ -104,6 +104,7 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
 # JSON validity check does not; it is blanked before checking the structure.
 NON_NUMERIC_VALUE = r":\s*[+-]?(?:NaN|Infinity|INF)\s*([,}])"
 
+
 def distinct_payload_readings(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Parsed readings with redelivered and re-sent copies removed.
 

@@ -20,6 +20,7 @@ from ..functions.readings import clamped_reading, normalized_status
 from ..schema import ALERT_METRICS, DEVICE_HEALTH, FUSED_METRICS, WINDOWED_METRICS
 from ..settings import Thresholds, WindowSpec
 
+
 def measure_catalog(t: Thresholds = Thresholds()) -> dict[str, Column]:
     """Every window measure by output name.  Counting predicates that are NULL count as false."""
     r = F.col("CurrentReading")

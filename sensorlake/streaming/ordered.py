@@ -48,6 +48,7 @@ OUT_SCHEMA = T.StructType(
 )
 STATE_SCHEMA = T.StructType([T.StructField("anchor", T.StringType()), T.StructField("buffer", T.StringType())])
 
+
 def _status_fn():
     """Build the per-device function.
 
