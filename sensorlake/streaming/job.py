@@ -27,9 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.messages import parse_readings
 from ..operators.windows import fused_metrics, split_fused, window_aggregate
-from ..schema import FUSED_METRICS, METRIC_TABLES, READING_SCHEMA
+from ..schema import FUSED_METRICS, METRIC_TABLES, READING_SCHEMA, metric_table_schema
+from ..sources import jdbc
 from ..settings import StreamSettings
-from .sinks import BatchTable, fan_out, latest_revision
+from .sinks import BatchTable, JdbcBatchTable, fan_out, latest_revision
 
 METRIC_KEY = ["window_start", "window_end", "DeviceType"]
 # Revisions per trigger are bounded by (open windows x device types): one file each.
@@ -80,21 +81,31 @@ def start_raw_archive(messages: DataFrame, layout: JobLayout, trigger: Trigger,
     )
 
 
+def metric_sinks(layout: JobLayout, target: jdbc.JdbcTarget | None = None) -> dict:
+    """Where the metric tables go: Parquet batch tables under the layout, or database tables."""
+    if target is None:
+        return {name: layout.batch_table(name, METRIC_FILES_PER_BATCH) for name in METRIC_TABLES}
+    return {name: JdbcBatchTable(target, name, metric_table_schema(name)) for name in METRIC_TABLES}
+
+
 def start_metrics(
     messages: DataFrame,
     layout: JobLayout,
     trigger: Trigger,
     settings: StreamSettings = StreamSettings(),
     fused: bool = True,
+    sinks: dict | None = None,
 ) -> list[StreamingQuery]:
-    """Keep the three metric tables up to date in update mode; revisions are appended per batch."""
+    """Keep the three metric tables up to date in update mode; revisions are appended per batch.
+
+    ``sinks`` maps each table name to its sink (see :func:`metric_sinks`);
+    checkpoints always live under the layout.
+    """
+    sinks = sinks or metric_sinks(layout)
     readings = parse_readings(messages, fields=["DeviceType", "Status", "CurrentReading", "BatteryLevel", "Timestamp"])
     if fused:
         agg = fused_metrics(readings, settings.window, settings.thresholds, watermark=True)
-        tables = {
-            name: (layout.batch_table(name, METRIC_FILES_PER_BATCH), (lambda df, n=name: split_fused(df)[n]))
-            for name in METRIC_TABLES
-        }
+        tables = {name: (sinks[name], (lambda df, n=name: split_fused(df)[n])) for name in METRIC_TABLES}
         q = (
             agg.writeStream.outputMode("update")
             .foreachBatch(fan_out(tables))
@@ -108,7 +119,7 @@ def start_metrics(
         agg = window_aggregate(readings, measures, ("DeviceType",), settings.window, settings.thresholds, watermark=True)
         q = (
             agg.writeStream.outputMode("update")
-            .foreachBatch(fan_out({name: (layout.batch_table(name, METRIC_FILES_PER_BATCH), lambda df: df)}))
+            .foreachBatch(fan_out({name: (sinks[name], lambda df: df)}))
             .option("checkpointLocation", layout.checkpoint(name))
             .trigger(**trigger.options)
             .start()
@@ -124,12 +135,18 @@ def start_telemetry_job(
     fused: bool = True,
     archive_trigger: Trigger | None = None,
     metrics_trigger: Trigger | None = None,
+    metrics_target: jdbc.JdbcTarget | None = None,
 ) -> list[StreamingQuery]:
-    """Start the raw archive and the metric queries; they run concurrently."""
+    """Start the raw archive and the metric queries; they run concurrently.
+
+    With ``metrics_target`` the three metric tables are appended to that
+    database instead of Parquet batch tables.
+    """
     archive_trigger = archive_trigger or Trigger.every(settings.triggers.raw_archive)
     metrics_trigger = metrics_trigger or Trigger.every(settings.triggers.metrics)
+    sinks = metric_sinks(layout, metrics_target)
     return [start_raw_archive(messages, layout, archive_trigger)] + start_metrics(
-        messages, layout, metrics_trigger, settings, fused
+        messages, layout, metrics_trigger, settings, fused, sinks
     )
 
 
@@ -164,21 +181,22 @@ def read_archive(spark: SparkSession, layout: JobLayout, name: str = "data") ->
     return spark.read.schema(READING_SCHEMA).parquet(layout.table(name))
 
 
-def read_changelog(spark: SparkSession, layout: JobLayout, table: str) -> DataFrame:
+def read_changelog(spark: SparkSession, layout: JobLayout, table: str, sinks: dict | None = None) -> DataFrame:
     """Every revision written to a metric table, with its ``batch_id``."""
-    return layout.batch_table(table).read(spark)
+    sink = (sinks or {}).get(table) or layout.batch_table(table)
+    return sink.read(spark)
 
 
-def read_latest(spark: SparkSession, layout: JobLayout, table: str) -> DataFrame:
+def read_latest(spark: SparkSession, layout: JobLayout, table: str, sinks: dict | None = None) -> DataFrame:
     """The latest revision of each (window, device type) in a metric table."""
-    log = read_changelog(spark, layout, table)
+    log = read_changelog(spark, layout, table, sinks)
     latest = latest_revision(log, ["window_start", "DeviceType"])
     return latest.select("window_start", "window_end", "DeviceType", *METRIC_TABLES[table])
 
 
-def read_fused_latest(spark: SparkSession, layout: JobLayout) -> DataFrame:
+def read_fused_latest(spark: SparkSession, layout: JobLayout, sinks: dict | None = None) -> DataFrame:
     """The three tables' latest revisions side by side (they come from the same batches)."""
-    parts = [read_latest(spark, layout, t) for t in METRIC_TABLES]
+    parts = [read_latest(spark, layout, t, sinks) for t in METRIC_TABLES]
     out = parts[0]
     for p in parts[1:]:
         p = p.withColumnRenamed("window_start", "_ws").withColumnRenamed("DeviceType", "_dt").drop("window_end")

@@ -52,15 +52,19 @@ class JdbcBatchTable:
     stored twice; readers collapse identical (key, batch_id) copies.
     """
 
-    def __init__(self, target: jdbc.JdbcTarget, table: str):
+    def __init__(self, target: jdbc.JdbcTarget, table: str, schema: T.StructType | None = None):
         self.target = target
         self.table = table
+        self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         jdbc.write_table(df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), self.target, self.table, "append")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return jdbc.read_table(spark, self.target, self.table)
+        schema = None
+        if self.schema is not None:
+            schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        return jdbc.read_table(spark, self.target, self.table, schema)
 
 
 def latest_revision(changelog: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
