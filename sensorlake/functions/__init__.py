@@ -1,0 +1 @@
+"""Column expressions over readings: parsing, status, location, clamping, seasonal terms."""

@@ -1,0 +1 @@
+"""DataFrame operators: messages, window metrics, devices, registry, reports, logs, medians, models."""

@@ -1,0 +1 @@
+"""Table readers, message topics (Kafka or folders) and JDBC tables."""

@@ -1,0 +1 @@
+"""The streaming job, idempotent micro-batch sinks and stateful stream operators."""
