@@ -106,3 +106,15 @@ def test_stream_publish_to_folder_topics(spark, scratch):
     q.awaitTermination()
     back = spark.read.parquet(f"{scratch}/topics")
     assert sorted(r["topic"] for r in back.collect()) == ["humidity", "humidity", "temperature", "temperature"]
+
+
+def test_quarantine_job_writes_both_tables(spark, sf001, scratch):
+    from sensorlake.plans import connectors
+    from sensorlake.sources import tables
+
+    out = f"{scratch}/split"
+    quarantine = connectors.quarantine_bad_messages(spark, sf001, out_root=out)
+    valid = spark.read.parquet(f"{out}/valid_readings")
+    assert valid.count() + quarantine.count() == tables.messages(spark, sf001).count()
+    assert quarantine.where("reason IS NULL").count() == 0
+    assert set(valid.columns) == {"DeviceId", "DeviceModel", "DeviceType", "Status", "CurrentReading", "BatteryLevel", "Location", "Timestamp"}

@@ -40,7 +40,7 @@ CASES = {
     "silent_devices": (batch.silent_devices, R.SILENT_DEVICES_SQL),
     "group_hourly_metrics": (batch.group_hourly_metrics, R.GROUP_HOURLY_METRICS_SQL),
     "readings_with_registry_as_of": (batch.readings_with_registry_as_of, R.READINGS_WITH_REGISTRY_AS_OF_SQL),
-    "quarantine_bad_messages": (batch.quarantine_bad_messages, R.QUARANTINE_BAD_MESSAGES_SQL),
+    "quarantine_bad_messages": (connectors.quarantine_bad_messages, R.QUARANTINE_BAD_MESSAGES_SQL),
     "valid_readings": (batch.valid_readings, R.VALID_READINGS_SQL),
     "seasonal_adjust": (batch.seasonal_adjust, R.SEASONAL_ADJUST_SQL),
     "reading_anomalies": (batch.reading_anomalies, R.READING_ANOMALIES_SQL),
