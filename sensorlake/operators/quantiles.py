@@ -54,10 +54,15 @@ def exact_median(
     """Median of ``value`` per ``keys`` (mean of the two middle values when the count is even).
 
     NULL values must be filtered by the caller; NaN is not supported (filter it).
-    Returns ``keys + [median, n]``.
+    Returns ``keys + [median, n]``.  The result (one row per group) is
+    materialised with a reliable ``checkpoint()`` in the session's checkpoint
+    folder so the cached intermediates can be released; without a checkpoint
+    folder they stay cached for the lazy result.
     """
     keys = list(keys)
+    cached: list[DataFrame] = []
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.append(values)
     stats = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
@@ -71,6 +76,7 @@ def exact_median(
         "_hi",
         F.col("n").alias("_in_range"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.append(state)
 
     finished: list[DataFrame] = []
     for _ in range(max_rounds):
@@ -108,6 +114,7 @@ def exact_median(
             StorageLevel.MEMORY_AND_DISK
         )
         new_state.count()
+        cached.append(new_state)
         state = new_state
     else:
         raise RuntimeError("exact_median did not converge")
@@ -115,4 +122,9 @@ def exact_median(
     out = finished[0]
     for part in finished[1:]:
         out = out.unionByName(part)
-    return out
+    if not out.sparkSession.sparkContext.getCheckpointDir():
+        return out
+    result = out.checkpoint(eager=True)
+    for df_ in cached:
+        df_.unpersist()
+    return result
