@@ -118,3 +118,19 @@ def test_quarantine_job_writes_both_tables(spark, sf001, scratch):
     assert valid.count() + quarantine.count() == tables.messages(spark, sf001).count()
     assert quarantine.where("reason IS NULL").count() == 0
     assert set(valid.columns) == {"DeviceId", "DeviceModel", "DeviceType", "Status", "CurrentReading", "BatteryLevel", "Location", "Timestamp"}
+
+
+def test_command_line_runs_a_job(data_dir, scratch):
+    import os
+    import subprocess
+    import sys
+
+    import pyarrow.parquet as pq
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo)
+    out = f"{scratch}/wm"
+    cmd = [sys.executable, "-m", "sensorlake", "run", "tumbling_hourly_metrics", "--tables", f"{data_dir}/sf0.001", "--out", out]
+    subprocess.run(cmd, check=True, env=env, cwd=scratch, timeout=600, capture_output=True)
+    table = pq.read_table(out)
+    assert table.num_rows > 0 and "number_of_readings" in table.column_names
