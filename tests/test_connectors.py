@@ -134,3 +134,23 @@ def test_command_line_runs_a_job(data_dir, scratch):
     subprocess.run(cmd, check=True, env=env, cwd=scratch, timeout=600, capture_output=True)
     table = pq.read_table(out)
     assert table.num_rows > 0 and "number_of_readings" in table.column_names
+
+
+def test_command_line_streams_a_folder(data_dir, scratch):
+    import os
+    import subprocess
+    import sys
+
+    import pyarrow.parquet as pq
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    messages = pq.read_table(f"{data_dir}/sf0.001/sensor_messages.parquet")
+    pq.write_table(messages, f"{landing}/part-0.parquet")
+    cmd = [sys.executable, "-m", "sensorlake", "stream", "--folder", landing, "--root", f"{scratch}/job", "--once"]
+    subprocess.run(cmd, check=True, env=env, cwd=scratch, timeout=900, capture_output=True)
+    archived = pq.read_table(f"{scratch}/job/tables/data", columns=["DeviceId"])
+    assert archived.num_rows == messages.num_rows
+    assert os.path.isdir(f"{scratch}/job/tables/windowed_metrics")
