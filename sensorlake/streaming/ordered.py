@@ -110,7 +110,8 @@ def _status_fn():
             state.setTimeoutTimestamp(max(pending[0]["ts"] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         elif anchor is not None:
             state.update((json.dumps(anchor), None))
-        yield pd.DataFrame(out, columns=columns)
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     return fn
 
@@ -221,7 +222,8 @@ def _activity_fn(gap_us: int):
         state.update((json.dumps(session) if session else None, json.dumps(pending) if pending else None))
         if pending:
             state.setTimeoutTimestamp(max(pending[0]["ts"] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(out, columns=columns)
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     return fn
 
