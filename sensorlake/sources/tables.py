@@ -32,14 +32,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Redistribute a scan only when it would leave at least this share of task slots idle.
+SPREAD_IDLE_SHARE = 0.75
+
+
 def spread(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Round-robin the scan over the cluster when it yields fewer splits than task slots.
+    """Round-robin a very narrow scan over the cluster before the expensive parse.
 
     A Parquet file splits only at row-group boundaries, so a table written as
     one large row group is scanned (and its JSON parsed) by a single task.
-    Large tables arrive in many splits and pass through untouched; only a
-    scan with fewer partitions than ``defaultParallelism`` is redistributed
-    (one shuffle of the projected columns) before the expensive parse.
+    Only a scan whose splits would leave three quarters or more of the task
+    slots idle is redistributed (one shuffle of the projected columns); a
+    table that already arrives in many splits passes through untouched, so
+    large inputs never pay an extra shuffle.
     """
     if columns is not None:
         df = df.select(*columns)
@@ -49,7 +54,7 @@ def spread(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) leave the scan as planned.
         return df
-    if splits >= slots:
+    if splits > slots * (1 - SPREAD_IDLE_SHARE):
         return df
     return df.repartition(slots)
 
