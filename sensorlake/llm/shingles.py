@@ -41,6 +41,9 @@ def _byte_values() -> np.ndarray:
 _BYTE_VALUES = _byte_values()
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# ASCII letters and digits, and every byte of a character beyond ASCII.
+LETTER = np.zeros(256, bool)
+LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
@@ -72,17 +75,25 @@ def row_blocks(starts: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[t
         row = stop
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte, end byte of every word, and the first word of each row (one more than rows)."""
-    word = ~_SPACE[data]
-    begins, ends = word.copy(), word.copy()
-    begins[1:] &= ~word[:-1]
-    ends[:-1] &= ~word[1:]
+def word_bounds(inside: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end byte of every run of ``inside`` bytes; no run crosses a row start."""
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
     edges = starts[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
-    begins[edges] = word[edges]
-    ends[edges - 1] = word[edges - 1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    edges = edges[(edges > 0) & (edges < len(inside))]
+    begins[edges], ends[edges - 1] = inside[edges], inside[edges - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(
+    data: np.ndarray, starts: np.ndarray, letters_only: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end byte of every word, and the first word of each row (one more than rows).
+
+    With ``letters_only`` punctuation separates words too.
+    """
+    first, last = word_bounds(LETTER[data] if letters_only else ~_SPACE[data], starts)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers(_WORD_BASE, len(data)), out=total[1:])
     hashes = mix((total[last] - total[first]) * powers(_WORD_BASE_INVERSE, len(data) + 1)[first])

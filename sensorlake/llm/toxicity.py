@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.gated_network import Adam, Params, gradients, logits, new_params
-from sensorlake.llm.shingles import mix, powers, row_blocks, text_bytes
+from sensorlake.llm.shingles import LETTER, mix, powers, row_blocks, text_bytes, word_bounds
 from sensorlake.sources.tables import read_table
 
 WINDOW_WORDS = 64
@@ -32,8 +32,6 @@ SAMPLE_MAX_CHARS = 20_000
 _U = np.uint64
 _BASE = _U(0xA24BAED4963EE407)
 _INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _FOLDED = np.arange(256, dtype=np.uint64)
 _FOLDED[65:91] += _U(32)
 _VALUES = mix(_FOLDED + _U(77))
@@ -143,14 +141,7 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _buckets_of(data: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Hash buckets of each word, the padded buckets of its character groups, and each row's first word."""
-    letter = _LETTER[data]
-    begins, ends = letter.copy(), letter.copy()
-    begins[1:] &= ~letter[:-1]
-    ends[:-1] &= ~letter[1:]
-    edges = starts[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
-    begins[edges], ends[edges - 1] = letter[edges], letter[edges - 1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    first, last = word_bounds(LETTER[data], starts)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * powers(_BASE, len(data)), out=total[1:])
     inverse = powers(_INVERSE, len(data) + 1)
