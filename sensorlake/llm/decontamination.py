@@ -31,6 +31,7 @@ MIN_ANSWER_SHARE = 0.6
 MIN_WEIGHT = 0.5
 # Benchmark items held in memory at once; more are searched in further blocks.
 ITEMS_PER_BLOCK = 5000
+PARTITIONS_PER_SUM = 8
 
 _PAIR = np.uint64(0x9FB21C651E98DF25)
 _TABLE_BITS = 20
@@ -136,7 +137,7 @@ def _find(hashes: np.ndarray, items: _Items) -> np.ndarray:
 
 
 def _passages(texts: pa.Array, items: _Items) -> Iterator[tuple]:
-    """For each block of rows: passage and term of every benchmark term found, and where passages lie."""
+    """For each block of rows: every word as a benchmark term or -1, where passages lie, and the terms of each."""
     data, starts = text_bytes(texts)
     for a, b in row_blocks(starts):
         words, _, _, word_rows = word_hashes(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], letters_only=True)
@@ -160,7 +161,7 @@ def _passages(texts: pa.Array, items: _Items) -> Iterator[tuple]:
         key = np.unique(passage * len(items.terms) + term)
         owner = np.repeat(np.arange(b - a), passages)
         begin = (np.arange(len(owner)) - before[owner]) * PASSAGE_STRIDE
-        yield a, words, word_rows, owner, begin, key // len(items.terms), key % len(items.terms)
+        yield a, single, word_rows, owner, begin, key // len(items.terms), key % len(items.terms)
 
 
 def _search(texts: DataFrame, items: _Items, min_share: float, schema: str) -> DataFrame:
@@ -176,25 +177,27 @@ def _search(texts: DataFrame, items: _Items, min_share: float, schema: str) -> D
                 weight = np.sqrt(np.bincount(passage, idf[term] ** 2, minlength=len(owner)))
                 kept = np.flatnonzero(weight >= least)
                 bounds = np.searchsorted(passage, np.stack([kept, kept + 1]))
+                # Words that no item holds cannot be part of a common subsequence.
                 around = [
-                    words[max(word_rows[r], word_rows[r] + s - reach) : min(word_rows[r + 1], word_rows[r] + s + PASSAGE_WORDS + reach)].astype(np.int64)
+                    near[near >= 0]
                     for r, s in zip(owner[kept], begin[kept])
+                    for near in [words[word_rows[r] + max(0, s - reach) : min(word_rows[r + 1], word_rows[r] + s + PASSAGE_WORDS + reach)]]
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").take(pa.array(a + owner[kept])),
                         pa.array([term[i:j].astype(np.int32) for i, j in bounds.T], pa.list_(pa.int32())),
-                        pa.array(around, pa.list_(pa.int64())),
+                        pa.array(around, pa.list_(pa.int32())),
                     ],
                     ["id", "terms", "around"],
                 )
 
-    passages = texts.mapInArrow(select, f"id {id_type}, terms array<int>, around array<long>").checkpoint()
+    passages = texts.mapInArrow(select, f"id {id_type}, terms array<int>, around array<int>").checkpoint()
     basis = _latent_basis(passages.select("terms"), items, idf)
     query = np.stack([_latent([p], idf, basis)[0] for p in items.passage_terms])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masks = [_word_masks(w) for w in items.words]
+        masks = [_word_masks(np.searchsorted(items.terms, w)) for w in items.words]
         for batch in batches:
             rows, found = [], []
             for k in range(0, len(batch), 2048):
@@ -285,25 +288,32 @@ def _distributed_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray
         for batch in batches:
             out += _gram_product(_lists(batch.column("terms")), idf, basis)
         some = np.flatnonzero(out.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(list(out[some]), pa.list_(pa.float64()))], ["term", "row"])
+        yield pa.RecordBatch.from_arrays([pa.array(some), _rows(out[some])], ["term", "row"])
 
     def add(table: pa.Table) -> pa.Table:
         terms, inverse = np.unique(table.column("term").to_numpy(), return_inverse=True)
         out = np.zeros((len(terms), basis.shape[1]))
         np.add.at(out, inverse, table.column("row").combine_chunks().flatten().to_numpy().reshape(-1, basis.shape[1]))
-        return pa.table({"term": terms, "row": pa.array(list(out), pa.list_(pa.float64()))})
+        return pa.table({"term": terms, "row": _rows(out)})
 
-    schema = "term long, row array<double>"
-    parts = passages.mapInArrow(multiply, schema).groupBy((F.col("term") % 64).alias("part")).applyInArrow(add, schema).toPandas()
+    schema = "term long, row array<float>"
+    # A sum is as large as the benchmark's vocabulary, whatever it covers: few tasks add up many partitions.
+    few = passages.coalesce(-(-passages.rdd.getNumPartitions() // PARTITIONS_PER_SUM))
+    parts = few.mapInArrow(multiply, schema).groupBy((F.col("term") % 64).alias("part")).applyInArrow(add, schema).toArrow()
     out = np.zeros_like(basis)
     if len(parts):
-        out[parts["term"]] = np.stack(parts["row"])
+        out[parts.column("term").to_numpy()] = parts.column("row").combine_chunks().flatten().to_numpy().reshape(-1, basis.shape[1])
     return out
 
 
+def _rows(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+
+
 def _word_masks(words: np.ndarray) -> dict[int, int]:
     masks: dict[int, int] = {}
-    for k, word in enumerate(words.astype(np.int64).tolist()):
+    for k, word in enumerate(words.tolist()):
         masks[word] = masks.get(word, 0) | 1 << k
     return masks
 

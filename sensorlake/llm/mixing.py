@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.sampling import sample_per_label
 from sensorlake.llm.shingles import row_blocks, text_bytes, word_hashes
 from sensorlake.sources.tables import read_table
 
@@ -42,18 +43,17 @@ def train_domains(
 ) -> DomainModel | None:
     """Softmax regression of the domain on hashed word shares.
 
-    Fits at most ``sample_per_domain`` texts of each domain, those with the
-    smallest hashes, of at most ``max_chars`` characters.  Rows with a null
+    Fits about ``sample_per_domain`` texts of each domain, of at most ``max_chars`` characters.  Rows with a null
     text or domain are ignored; without any the result is None.
     """
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(domain_col).cast("string").alias("domain"))
+    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(domain_col).cast("string").alias("domain"), F.xxhash64(*labelled.columns).alias("row"))
     rows = rows.where((F.length("text") > 0) & (F.length("text") <= max_chars) & F.col("domain").isNotNull())
-    domains = sorted(r["domain"] for r in rows.select("domain").distinct().collect())
-    if not domains:
+    sample = sample_per_label(rows, "domain", sample_per_domain).toArrow().sort_by([("domain", "ascending"), ("row", "ascending")])
+    if not len(sample):
         return None
-    picked = [rows.where(F.col("domain") == d).orderBy(F.xxhash64("text"), "text").limit(sample_per_domain).toPandas() for d in domains]
-    label = np.repeat(np.arange(len(domains)), [len(p) for p in picked])
-    x = np.concatenate([f for _, f in _features(pa.array([t for p in picked for t in p["text"]], pa.string()))])
+    domains, label = np.unique(sample.column("domain").to_pylist(), return_inverse=True)
+    domains = domains.tolist()
+    x = np.concatenate([f for _, f in _features(sample.column("text").combine_chunks())])
     target = np.eye(len(domains), dtype=np.float32)[label]
     balance = (1 / np.bincount(label, minlength=len(domains)))[label][:, None].astype(np.float32) / len(domains)
     weights, speed = np.zeros((x.shape[1], len(domains)), np.float32), 0.0

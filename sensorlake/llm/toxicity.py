@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.gated_network import Adam, Params, gradients, logits, new_params
+from sensorlake.llm.sampling import sample_per_label
 from sensorlake.llm.shingles import LETTER, mix, powers, row_blocks, text_bytes, word_bounds
 from sensorlake.sources.tables import read_table
 
@@ -55,23 +56,21 @@ def train_toxicity(
     epochs: int = 8,
     seed: int = 7,
 ) -> ToxicityModel | None:
-    """Fit the model on at most ``sample_per_class`` texts of each label (0 and 1).
+    """Fit the model on about ``sample_per_class`` texts of each label (0 and 1).
 
-    The sample is the rows with the smallest text hash, so it does not depend
-    on partitioning; texts over ``max_chars`` are not trained on.  Rows with a
+    The sample does not depend on partitioning; texts over ``max_chars`` are not trained on.  Rows with a
     null text or label are ignored.  Without texts of both labels there is
     nothing to learn and the result is None.
 
     Evidence for one half of the sample comes from the other half's labels, so
     the network learns how far to trust words it has not seen itself.
     """
-    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where((F.length("text") > 0) & (F.length("text") <= max_chars))
-    picked = [rows.where(F.col("label") == k).orderBy(F.xxhash64("text"), "text").limit(sample_per_class).toPandas() for k in (0, 1)]
-    if any(p.empty for p in picked):
+    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(*labelled.columns).alias("row"))
+    rows = rows.where((F.length("text") > 0) & (F.length("text") <= max_chars) & F.col("label").isin(0, 1))
+    sample = sample_per_label(rows, "label", sample_per_class).toArrow().sort_by([("label", "ascending"), ("row", "ascending")])
+    texts, label = sample.column("text").combine_chunks(), sample.column("label").to_numpy()
+    if len(np.unique(label)) < 2:
         return None
-    texts = pa.array([*picked[0]["text"], *picked[1]["text"]], pa.string())
-    label = np.repeat([0, 1], [len(p) for p in picked])
 
     buckets, word_rows = _buckets(texts)
     half = np.random.default_rng(seed).permutation(len(label)) % 2
@@ -195,7 +194,7 @@ def _stack(inputs: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return inputs[np.where(mask, at, 0)] * mask[:, :, None], mask
 
 
-def _window_logits(inputs: np.ndarray, windows: np.ndarray, network: Params, rows: int = 4096) -> np.ndarray:
+def _window_logits(inputs: np.ndarray, windows: np.ndarray, network: Params, rows: int = 1024) -> np.ndarray:
     parts = [logits(*_stack(inputs, windows[k : k + rows]), network) for k in range(0, len(windows), rows)]
     return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
