@@ -298,7 +298,7 @@ def _distributed_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray
 
     schema = "term long, row array<float>"
     # A sum is as large as the benchmark's vocabulary, whatever it covers: few tasks add up many partitions.
-    few = passages.coalesce(-(-passages.rdd.getNumPartitions() // PARTITIONS_PER_SUM))
+    few = passages.coalesce(max(1, passages.rdd.getNumPartitions() // PARTITIONS_PER_SUM))
     parts = few.mapInArrow(multiply, schema).groupBy((F.col("term") % 64).alias("part")).applyInArrow(add, schema).toArrow()
     out = np.zeros_like(basis)
     if len(parts):
