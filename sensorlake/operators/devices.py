@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.readings import is_finite_reading, noise_sigma, normalized_status, seasonal_components
 from ..settings import BATTERY_COST_PER_READING
-from .joins import bounded_broadcast
 from .quantiles import exact_median
 
 
-def enrich_with_catalogue(readings: DataFrame, catalogue: DataFrame, max_catalogue_rows: int = 100_000) -> DataFrame:
+def enrich_with_catalogue(readings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Left-join the device catalogue on exact (type, model); unknown models keep their row."""
     cat = catalogue.select(
         F.col("device_type").alias("_ct"),
@@ -26,7 +25,6 @@ def enrich_with_catalogue(readings: DataFrame, catalogue: DataFrame, max_catalog
         "unit",
         F.lit(True).alias("in_catalogue"),
     )
-    cat = bounded_broadcast(cat, max_catalogue_rows)
     joined = readings.join(
         cat, (F.col("DeviceType") == F.col("_ct")) & (F.col("DeviceModel") == F.col("_cm")), "left"
     )

@@ -1,130 +1,46 @@
 """Exact per-group medians that stay distributed when one group is huge.
 
-Spark's exact ``percentile``/``median`` aggregates keep every distinct value
-of a group in one buffer, so a device that sends a third of all readings
-would be sorted inside a single task.  Here each group's median is found by
-distributed selection instead:
-
-1. one aggregation gives every group's count, minimum and maximum;
-2. groups with at most ``max_values`` rows are finished directly from a
-   bounded ``collect_list``;
-3. for the rest, each round histograms the values that can still hold the
-   median into ``buckets`` equal-width buckets (a parallel aggregation keyed
-   by group *and* bucket, so a hot group spreads over many tasks), keeps the
-   bucket(s) holding the two middle ranks, and narrows the value range;
-4. once few enough values remain in range, they are collected and the two
-   middle order statistics are read off exactly.
-
-Buckets are a monotone function of the value, so the values in the kept
-buckets are exactly the ones between that bucket range's smallest and largest
-value; ranks stay exact throughout.
+Spark's exact ``percentile`` and ``median`` keep every distinct value of a
+group in one buffer, so a device that sends a third of all readings would be
+sorted inside a single task.  Here an approximate percentile brackets the
+middle of every group, and only the distinct values inside the bracket are
+counted and ranked.  The number of passes is fixed, whatever the group sizes,
+ties or extremes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rank error of the bracket: it holds about one in 2,500 values of a group.
+ACCURACY = 10_000
 
-def _finish(values: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact median for groups whose in-range values are few: collect and index."""
-    in_range = values.join(state, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-    collected = in_range.groupBy(*keys, "_k1", "_k2", "_below").agg(F.sort_array(F.collect_list("_v")).alias("_vals"))
-    v1 = F.element_at("_vals", (F.col("_k1") - F.col("_below")).cast("int"))
-    v2 = F.element_at("_vals", (F.col("_k2") - F.col("_below")).cast("int"))
-    return collected.select(*keys, ((v1 + v2) / F.lit(2.0)).alias("median"))
-
-
-def _holds_rank(k: str):
-    """The bucket contains the value of rank ``k``."""
-    return (F.col("_before") < F.col(k)) & (F.col(k) <= F.col("_before") + F.col("_c"))
 
-
-def exact_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    max_values: int = 100_000,
-    buckets: int = 4096,
-    max_rounds: int = 12,
-) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = ACCURACY) -> DataFrame:
     """Median of ``value`` per ``keys`` (mean of the two middle values when the count is even).
 
-    NULL values must be filtered by the caller; NaN is not supported (filter it).
-    Returns ``keys + [median, n]``.  The result (one row per group) is
-    materialised with a reliable ``checkpoint()`` in the session's checkpoint
-    folder so the cached intermediates can be released; without a checkpoint
-    folder they stay cached for the lazy result.
+    NULL values must be filtered by the caller; NaN is not supported (filter
+    it), infinities are.  Keys must not be NULL.  Returns ``keys + [median, n]``.
     """
     keys = list(keys)
-    cached: list[DataFrame] = []
-    values = df.select(*keys, F.col(value).cast("double").alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
-    cached.append(values)
-    stats = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    values = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    # Approximate ranks are off by at most n / accuracy; twice that on either side holds the middle ranks.
+    share = 2.0 / accuracy
+    middle = F.percentile_approx("_v", [0.5 - share, 0.5 + share], accuracy)
+    brackets = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), middle.alias("_m"))
+    # All values below the bracket count as one; -1, 0 order them before those inside.
+    below = F.col("_v") < F.col("_m")[0]
+    counted = (
+        values.join(brackets, keys)
+        .where(F.col("_v") <= F.col("_m")[1])
+        .groupBy(*keys, "n", F.when(below, -1).otherwise(0).alias("_side"), F.when(~below, F.col("_v")).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    state = stats.select(
-        *keys,
-        "n",
-        F.floor((F.col("n") + 1) / 2).alias("_k1"),
-        (F.floor(F.col("n") / 2) + 1).alias("_k2"),
-        F.lit(0).cast("long").alias("_below"),
-        "_lo",
-        "_hi",
-        F.col("n").alias("_in_range"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    cached.append(state)
-
-    finished: list[DataFrame] = []
-    for _ in range(max_rounds):
-        done_cond = (F.col("_in_range") <= max_values) | (F.col("_lo") == F.col("_hi"))
-        small = state.where(done_cond)
-        finished.append(
-            _finish(values, small.where(F.col("_lo") != F.col("_hi")), keys).join(small.select(*keys, "n"), keys)
-        )
-        finished.append(small.where(F.col("_lo") == F.col("_hi")).select(*keys, F.col("_lo").alias("median"), "n"))
-        open_state = state.where(~done_cond)
-        if open_state.limit(1).count() == 0:
-            break
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-        bucket = F.least(
-            F.floor((F.col("_v") - F.col("_lo")) / width).cast("long"), F.lit(buckets - 1).cast("long")
-        )
-        hist = (
-            values.join(open_state.select(*keys, "_lo", "_hi"), keys)
-            .where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-            .groupBy(*keys, bucket.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-        )
-        w = Window.partitionBy(*keys).orderBy("_b")
-        hist = hist.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        located = hist.join(open_state.select(*keys, "n", "_k1", "_k2", "_below"), keys).withColumn(
-            "_before", F.col("_below") + F.col("_cum") - F.col("_c")
-        )
-        narrowed = located.where(_holds_rank("_k1") | _holds_rank("_k2")).groupBy(*keys, "n", "_k1", "_k2").agg(
-            F.min("_before").alias("_below"),
-            F.min("_bmin").alias("_lo"),
-            F.max("_bmax").alias("_hi"),
-            F.sum("_c").alias("_in_range"),
-        )
-        new_state = narrowed.select(*keys, "n", "_k1", "_k2", "_below", "_lo", "_hi", "_in_range").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        new_state.count()
-        cached.append(new_state)
-        state = new_state
-    else:
-        raise RuntimeError("exact_median did not converge")
-
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    if not out.sparkSession.sparkContext.getCheckpointDir():
-        return out
-    result = out.checkpoint(eager=True)
-    for df_ in cached:
-        df_.unpersist()
-    return result
+    order = Window.partitionBy(*keys).orderBy("_side", "_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_last", F.sum("_c").over(order)).withColumn("_first", F.col("_last") - F.col("_c") + 1)
+    lower, upper = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    held = ranked.where(lower.between(F.col("_first"), F.col("_last")) | upper.between(F.col("_first"), F.col("_last")))
+    return held.groupBy(*keys, "n").agg(((F.min("_v") + F.max("_v")) / 2).alias("median")).select(*keys, "median", "n")

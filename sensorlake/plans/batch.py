@@ -36,7 +36,7 @@ def _readings(
 
 
 def _messages(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return tables.spread(tables.messages(spark, root), columns)
+    return tables.messages(spark, root).select(*columns)
 
 
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "broker_time", "key", "value"]

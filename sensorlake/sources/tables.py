@@ -32,40 +32,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-# Redistribute a scan only when it would leave at least this share of task slots idle.
-SPREAD_IDLE_SHARE = 0.75
-
-
-def spread(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Round-robin a very narrow scan over the cluster before the expensive parse.
-
-    A Parquet file splits only at row-group boundaries, so a table written as
-    one large row group is scanned (and its JSON parsed) by a single task.
-    Only a scan whose splits would leave three quarters or more of the task
-    slots idle is redistributed (one shuffle of the projected columns); a
-    table that already arrives in many splits passes through untouched, so
-    large inputs never pay an extra shuffle.
-    """
-    if columns is not None:
-        df = df.select(*columns)
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the scan as planned.
-        return df
-    if splits > slots * (1 - SPREAD_IDLE_SHARE):
-        return df
-    return df.repartition(slots)
-
-
 def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sensor_messages")
 
 
 def message_values(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
-    """The message columns a parse needs, spread over the cluster if the scan is narrow."""
-    return spread(messages(spark, root), list(keep or []) + ["value"])
+    """The message columns that a parse needs."""
+    return messages(spark, root).select(*(keep or []), "value")
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ class KafkaTopics:
     starting_offsets: str = "latest"
     max_offsets_per_trigger: int | None = None
     min_partitions: int | None = None
+    fail_on_data_loss: bool = True
 
     def reader_options(self) -> dict[str, str]:
         opts = {
@@ -32,7 +33,7 @@ class KafkaTopics:
             "subscribe": ",".join(self.topics),
             "startingOffsets": self.starting_offsets,
             "includeHeaders": "true",
-            "failOnDataLoss": "false",
+            "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
         if self.max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
@@ -55,7 +56,7 @@ def kafka_stream(spark: SparkSession, topics: KafkaTopics) -> DataFrame:
     )
 
 
-def folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed-message folder as a stream; one file per trigger replays arrival order."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:

@@ -150,10 +150,14 @@ def start_telemetry_job(
     )
 
 
-def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one query ends (or fails), then stop the others and surface the failure."""
+def _watch(queries: list[StreamingQuery], stop_with_first: bool) -> None:
+    """Wait for these queries only; when one fails the others stop and its error is raised."""
     try:
-        spark.streams.awaitAnyTermination()
+        while any(q.isActive for q in queries):
+            ended = [q for q in queries if not q.isActive]
+            if any(q.exception() is not None for q in ended) or (ended and stop_with_first):
+                break
+            next(q for q in queries if q.isActive).awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:
@@ -164,14 +168,14 @@ def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> N
             raise err
 
 
+def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Block until one of ``queries`` ends or fails, then stop the others and surface the failure."""
+    _watch(queries, stop_with_first=True)
+
+
 def wait_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to finish (for ``availableNow`` runs); fail on the first error."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        err = q.exception()
-        if err is not None:
-            raise err
+    """Wait for every query to finish (for ``availableNow`` runs); the first failure stops the others."""
+    _watch(queries, stop_with_first=False)
 
 
 # ---- reading the outputs -------------------------------------------------------

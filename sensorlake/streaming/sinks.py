@@ -35,7 +35,8 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         if self.files_per_batch:
-            df = df.coalesce(self.files_per_batch)
+            # Behind a shuffle, so that the aggregation before it keeps a task per state partition.
+            df = df.repartition(self.files_per_batch)
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from helpers import bag, reading, ts
+from helpers import bag, reading, readings, ts
 from sensorlake.plans.connectors import derby_target
 from sensorlake.schema import READING_TEXT_LOCATION_SCHEMA
 from sensorlake.sources import jdbc, topics
@@ -98,6 +98,20 @@ def test_backfill_rerun_keeps_one_row_per_window(spark, sf001, scratch):
         assert table.count() == n == table.select("window_start", "DeviceType").distinct().count()
 
 
+def test_backfill_of_one_day_leaves_its_neighbours(spark, scratch):
+    from sensorlake.plans import connectors
+
+    hours = [f"2024-01-0{day}T{hour:02d}:0{minute}:10" for day in (1, 2, 3) for hour in (0, 12, 23) for minute in (0, 3)]
+    hours += ["2024-01-01T23:59:30", "2024-01-02T23:59:30"]
+    df = readings(spark, [reading(when=w) for w in hours])
+    connectors.backfill_metric_tables(df, f"{scratch}/metrics")
+    table = lambda: bag(spark.read.parquet(f"{scratch}/metrics/device_health").collect())
+    before = table()
+    part = df.where("Timestamp >= '2024-01-02 00:00:00' AND Timestamp < '2024-01-03 00:05:00'")
+    connectors.backfill_metric_tables(part, f"{scratch}/metrics", "2024-01-02", "2024-01-02")
+    assert table() == before
+
+
 def test_stream_publish_to_folder_topics(spark, scratch):
     df = spark.createDataFrame(ROWS, READING_TEXT_LOCATION_SCHEMA)
     df.write.parquet(f"{scratch}/readings")

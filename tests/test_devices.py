@@ -15,16 +15,20 @@ from sensorlake.operators.reports import reading_percentiles_per_type_hour
 from sensorlake.operators.windows import distinct_devices
 
 
-def test_exact_median_matches_numpy_with_narrowing_rounds(spark):
+@pytest.mark.parametrize("accuracy", [100, 10_000])
+def test_exact_median_matches_numpy(spark, accuracy):
     rng = random.Random(7)
-    # One hot key with many values (forces histogram rounds), small keys, ties and a constant key.
+    # One hot key with many values (more than the bracket holds), small keys, ties and a constant key.
     rows = [("hot", rng.gauss(0, 1)) for _ in range(5001)]
     rows += [("even", v) for v in [1.0, 2.0, 3.0, 10.0]]
     rows += [("ties", v) for v in [5.0] * 7 + [6.0] * 3]
     rows += [("same", 2.5)] * 50
     rows += [("one", -1.0)]
+    rows += [("halves", v) for v in [1.0, 2.0] * 3000]
+    rows += [("infinite", v) for v in [float("inf"), *map(float, range(400))]]
+    rows += [("outlier", v) for v in [1e38, *map(float, range(401))]]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r["k"]: r["median"] for r in exact_median(df, ["k"], "v", max_values=64, buckets=16).collect()}
+    got = {r["k"]: r["median"] for r in exact_median(df, ["k"], "v", accuracy=accuracy).collect()}
     for key in {k for k, _ in rows}:
         assert got[key] == pytest.approx(float(np.median([v for k, v in rows if k == key])), abs=0, rel=1e-12)
 

@@ -1,6 +1,8 @@
-"""Window metrics on the three-row fixture and on boundary cases."""
+"""Window metrics against their definitions, and on boundary cases."""
 
+import datetime as dt
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,58 +12,55 @@ from sensorlake.operators import windows
 from sensorlake.settings import HOURLY
 
 
+# Values around every threshold, a tie, missing fields, and times on both sides of a window edge.
+MIXED = [
+    ("Temperature", "ERROR", 31.5, 14.0, "2024-05-06T07:03:59"),
+    ("Temperature", "ON", -4.0, None, "2024-05-06T07:04:00"),
+    ("Temperature", "ON", -4.0, 19.0, "2024-05-06T07:04:00"),
+    ("Temperature", None, None, 60.0, "2024-05-06T07:08:59"),
+    ("Humidity", "error", 44.0, 20.0, "2024-05-06T07:06:30"),
+]
+
+
 @pytest.fixture()
-def three_rows(spark):
-    # Two temperature readings from one device and one humidity reading in error, all at 12:00:30.
-    return readings(
-        spark,
-        [
-            reading("device1", "Temperature", "ON", 25.0, 100.0),
-            reading("device1", "Temperature", "ON", 26.0, 95.0),
-            reading("device2", "Humidity", "ERROR", 30.0, 15.0),
-        ],
-    )
+def mixed_rows(spark):
+    return readings(spark, [reading(dtype=t, status=s, value=v, battery=b, when=w) for t, s, v, b, w in MIXED])
 
 
 def by_key(df):
     return {(r["window_start"].replace(tzinfo=None), r["DeviceType"]): r for r in df.collect()}
 
 
-def test_five_windows_per_type(three_rows):
-    out = by_key(windows.fused_metrics(three_rows))
-    assert len(out) == 10
-    starts = sorted({k[0].strftime("%H:%M") for k in out})
-    assert starts == ["11:56", "11:57", "11:58", "11:59", "12:00"]
-    for (start, dtype), r in out.items():
-        assert (r["window_end"].replace(tzinfo=None) - start).total_seconds() == 300
-
-
-def test_all_twelve_measures(three_rows):
-    for (_, dtype), r in by_key(windows.fused_metrics(three_rows)).items():
-        if dtype == "Temperature":
-            assert r["avg_reading"] == pytest.approx(25.5)
-            assert (r["max_reading"], r["min_reading"]) == (26.0, 25.0)
-            assert r["stddev_reading"] == pytest.approx(0.7071068, rel=1e-6)
-            assert r["avg_battery"] == pytest.approx(97.5)
-            assert r["number_of_readings"] == 2
-            assert (r["error_count"], r["low_battery_count"]) == (0, 0)
-            assert (r["high_temp_alerts"], r["critical_battery_alerts"], r["error_alerts"]) == (0, 0, 0)
-        else:
-            assert r["avg_reading"] == pytest.approx(30.0)
-            assert r["stddev_reading"] is None
-            assert r["avg_battery"] == pytest.approx(15.0)
-            assert r["number_of_readings"] == 1
-            assert (r["error_count"], r["low_battery_count"]) == (1, 1)
-            # 30 is not above 30; 15 is not below 15.
-            assert (r["high_temp_alerts"], r["critical_battery_alerts"], r["error_alerts"]) == (0, 0, 1)
-
-
-def test_separate_tables_equal_fused(three_rows):
-    fused = windows.fused_metrics(three_rows)
+def test_every_measure_in_every_window(mixed_rows):
+    """Expected values follow from the definitions, window by window."""
+    out = by_key(windows.fused_metrics(mixed_rows))
+    expected = {}
+    for minute in range(-5, 15):
+        start = (ts("2024-05-06T07:00:00") + dt.timedelta(minutes=minute)).replace(tzinfo=None)
+        for kind in ("Temperature", "Humidity"):
+            inside = [r for r in MIXED if r[0] == kind and start <= dt.datetime.fromisoformat(r[4]) < start + dt.timedelta(minutes=5)]
+            if inside:
+                expected[start, kind] = inside
+    assert out.keys() == expected.keys()
+    for key, inside in expected.items():
+        r = out[key]
+        values, levels = [x[2] for x in inside if x[2] is not None], [x[3] for x in inside if x[3] is not None]
+        errors = sum(x[1] == "ERROR" for x in inside)
+        assert r["avg_reading"] == (pytest.approx(statistics.mean(values)) if values else None)
+        assert (r["max_reading"], r["min_reading"]) == (max(values, default=None), min(values, default=None))
+        assert r["stddev_reading"] == (pytest.approx(statistics.stdev(values)) if len(values) > 1 else None)
+        assert r["avg_battery"] == (pytest.approx(statistics.mean(levels)) if levels else None)
+        assert (r["number_of_readings"], r["error_count"], r["error_alerts"]) == (len(inside), errors, errors)
+        assert r["low_battery_count"] == sum(b < 20 for b in levels) and r["critical_battery_alerts"] == sum(b < 15 for b in levels)
+        assert r["high_temp_alerts"] == sum(v > 30 for v in values)
+
+
+def test_separate_tables_equal_fused(mixed_rows):
+    fused = windows.fused_metrics(mixed_rows)
     parts = windows.split_fused(fused)
-    assert bag(parts["windowed_metrics"].collect()) == bag(windows.windowed_metrics(three_rows).collect())
-    assert bag(parts["device_health"].collect()) == bag(windows.device_health(three_rows).collect())
-    assert bag(parts["alert_metrics"].collect()) == bag(windows.alert_metrics(three_rows).collect())
+    assert bag(parts["windowed_metrics"].collect()) == bag(windows.windowed_metrics(mixed_rows).collect())
+    assert bag(parts["device_health"].collect()) == bag(windows.device_health(mixed_rows).collect())
+    assert bag(parts["alert_metrics"].collect()) == bag(windows.alert_metrics(mixed_rows).collect())
 
 
 @pytest.mark.parametrize(

@@ -40,7 +40,7 @@ def test_late_rows_and_update_revisions(spark, scratch):
     ]
     land(spark, f"{scratch}/in", batches)
     layout = J.JobLayout(f"{scratch}/out")
-    J.wait_all([S.start_metric_changelog(folder_stream(spark, f"{scratch}/in"), layout, NOW)])
+    J.wait_all([S.start_metric_changelog(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, NOW)])
     log = J.metric_changelog_with_batch(spark, layout, "windowed_metrics")
     per_batch = {r["batch_id"]: r["n"] for r in log.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert per_batch == {0: 5, 1: 10, 2: 5, 3: 2}
@@ -54,9 +54,9 @@ def test_job_equals_batch_and_survives_restart(spark, scratch):
     second = [[temp("2024-01-01T00:07:10"), dict(temp("2024-01-01T00:07:20"), DeviceType="Humidity")], ["{broken"]]
     land(spark, f"{scratch}/in", first)
     layout = J.JobLayout(f"{scratch}/out")
-    J.wait_all(J.start_telemetry_job(folder_stream(spark, f"{scratch}/in"), layout, archive_trigger=NOW, metrics_trigger=NOW))
+    J.wait_all(J.start_telemetry_job(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, archive_trigger=NOW, metrics_trigger=NOW))
     land(spark, f"{scratch}/in", second, start_offset=6)
-    J.wait_all(J.start_telemetry_job(folder_stream(spark, f"{scratch}/in"), layout, archive_trigger=NOW, metrics_trigger=NOW))
+    J.wait_all(J.start_telemetry_job(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, archive_trigger=NOW, metrics_trigger=NOW))
     everything = spark.read.parquet(f"{scratch}/in")
     assert bag(J.read_archive(spark, layout).collect()) == bag(parse_readings(everything).collect())
     expected = bag(windows.fused_metrics(parse_readings(everything)).collect())
@@ -83,7 +83,7 @@ def test_status_changes_in_event_order(spark, scratch):
     ]
     land(spark, f"{scratch}/in", batches)
     layout = J.JobLayout(f"{scratch}/out")
-    J.wait_all([ordered.start_status_changes(folder_stream(spark, f"{scratch}/in"), layout, NOW)])
+    J.wait_all([ordered.start_status_changes(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, NOW)])
     got = sorted((r["Timestamp"].strftime("%H:%M"), r["from_status"], r["to_status"]) for r in ordered.read_status_changes(spark, layout).collect())
     assert got == [("00:01", "ON", "OFF"), ("00:30", "OFF", "ON"), ("00:45", "ON", "ERROR")]
 
@@ -98,7 +98,7 @@ def test_sessions_and_gaps(spark, scratch):
     ]
     land(spark, f"{scratch}/in", batches)
     layout = J.JobLayout(f"{scratch}/out")
-    J.wait_all([ordered.start_activity(folder_stream(spark, f"{scratch}/in"), layout, NOW)])
+    J.wait_all([ordered.start_activity(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, NOW)])
     sessions = sorted((s["session_start"].strftime("%H:%M:%S"), s["n_readings"], s["avg_reading"]) for s in ordered.read_sessions(spark, layout).collect())
     assert sessions == [("00:00:00", 2, 2.0), ("01:00:01", 2, 5.0)]
     gaps = [(g["gap_start"].strftime("%H:%M:%S"), g["gap_end"].strftime("%H:%M:%S")) for g in ordered.read_gaps(spark, layout).collect()]
@@ -111,7 +111,7 @@ def test_first_critical_alert_once(spark, scratch):
 
     land(spark, f"{scratch}/in", [[b(20.0, "2024-01-01T00:00:00"), b(14.0, "2024-01-01T00:01:00")], [b(10.0, "2024-01-01T00:00:30")]])
     layout = J.JobLayout(f"{scratch}/out")
-    J.wait_all([S.start_critical_battery_first_alert(folder_stream(spark, f"{scratch}/in"), layout, NOW)])
+    J.wait_all([S.start_critical_battery_first_alert(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, NOW)])
     rows = S.read_critical_battery_first_alert(spark, layout).collect()
     assert [(r["DeviceId"], r["BatteryLevel"]) for r in rows] == [("d1", 14.0)]
 
@@ -135,7 +135,7 @@ def test_job_stops_when_any_output_fails(spark, scratch):
     import pytest
 
     land(spark, f"{scratch}/in", [[temp("2024-01-01T00:00:00")]])
-    source = folder_stream(spark, f"{scratch}/in")
+    source = folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
     healthy = source.writeStream.format("noop").option("checkpointLocation", f"{scratch}/ck1").trigger(processingTime="1 second").start()
 
     def broken(batch, batch_id):
@@ -156,7 +156,7 @@ def test_late_drop_report_matches_watermark_rule(spark, scratch):
     ]
     land(spark, f"{scratch}/in", batches)
     layout = J.JobLayout(f"{scratch}/out")
-    J.wait_all([S.start_late_data_drops(folder_stream(spark, f"{scratch}/in"), layout, NOW)])
+    J.wait_all([S.start_late_data_drops(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, NOW)])
     got = {r["window_start"].strftime("%H:%M"): r["n_dropped"] for r in S.read_late_data_drops(spark, layout).collect()}
     # Batch 3 runs with watermark 00:20: the 00:00:50 row misses all five of its windows,
     # the 00:17:30 row the three that end by 00:20.
@@ -170,7 +170,7 @@ def test_metric_tables_into_a_database(spark, scratch):
     land(spark, f"{scratch}/in", [[temp(f"2024-01-01T00:0{i}:00") for i in range(4)], [dict(temp("2024-01-01T00:04:30"), CurrentReading=float("nan"))]])
     layout = J.JobLayout(f"{scratch}/out")
     target = derby_target()
-    J.wait_all(J.start_telemetry_job(folder_stream(spark, f"{scratch}/in"), layout, archive_trigger=NOW, metrics_trigger=NOW, metrics_target=target))
+    J.wait_all(J.start_telemetry_job(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, archive_trigger=NOW, metrics_trigger=NOW, metrics_target=target))
     sinks = J.metric_sinks(layout, target)
     got = J.read_fused_latest(spark, layout, sinks)
     want = windows.fused_metrics(parse_readings(spark.read.parquet(f"{scratch}/in")))
