@@ -20,7 +20,7 @@ from sensorlake.llm.sampling import sample_per_label
 from sensorlake.llm.shingles import row_blocks, text_bytes, word_hashes
 from sensorlake.sources.tables import read_table
 
-FEATURE_BITS = 12
+FEATURE_BITS = 10
 # Bounds of the labelled sample that the driver trains on.
 SAMPLE_PER_DOMAIN = 1500
 SAMPLE_MAX_CHARS = 20_000

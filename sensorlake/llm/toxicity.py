@@ -27,7 +27,7 @@ HASH_BITS = 18
 TOXIC_AT = 0.7
 
 # Bounds of the labelled sample that the driver trains on.
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 2000
 SAMPLE_MAX_CHARS = 20_000
 
 _U = np.uint64
