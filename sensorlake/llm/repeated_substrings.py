@@ -22,8 +22,8 @@ from sensorlake.sources.tables import read_table
 
 LENGTH = 200
 ANCHOR_BYTES = 32
-# Strings around one anchor that a task sorts; more are split by their distance from it.
-CONTEXTS_PER_TASK = 1000
+# Strings around one anchor that are sorted at once; more are split by their distance from it.
+CONTEXTS_AT_ONCE = 2000
 
 _U = np.uint64
 _VALUES = mix(np.arange(256, dtype=np.uint64) + _U(31337))
@@ -67,7 +67,9 @@ def matched_positions(strings: np.ndarray) -> np.ndarray:
     return counts[inverse] > 1
 
 
-def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, contexts_at_once: int = CONTEXTS_AT_ONCE
+) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes starting at two or more places.
 
     Texts are UTF-8 bytes and matches never cross texts; overlapping matches
@@ -104,7 +106,7 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     kinds = repeated.groupBy("anchor", "content").agg(
         (F.min(spot) != F.max(spot)).alias("whole"), F.max("mixed").alias("mixed"), F.min(F.struct("row", "lo", "hi", "place")).alias("one")
     )
-    partial = _partial_matches(texts, kinds.where("mixed").select("anchor", "content", "one.*"), length)
+    partial = _partial_matches(texts, kinds.where("mixed").select("anchor", "content", "one.*"), length, contexts_at_once)
     matches = kinds.select("anchor", "content", "whole").join(partial, ["anchor", "content"], "left").where("whole OR starts IS NOT NULL")
     spans = F.when(F.col("whole"), F.array(F.struct(F.col("lo").alias("a"), (F.col("hi") + length).alias("b")))).otherwise(
         F.transform("starts", lambda s: F.struct((F.col("lo") + s["a"]).alias("a"), (F.col("lo") + s["b"]).alias("b")))
@@ -135,10 +137,10 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     return texts.join(removed, "row", "left").select("id", "row", "text", "spans").mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
-def _partial_matches(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+def _partial_matches(texts: DataFrame, runs: DataFrame, length: int, contexts_at_once: int) -> DataFrame:
     """For each kind of run, the matched byte ranges relative to its first start."""
     span = length - ANCHOR_BYTES + 1
-    parts = runs.groupBy("anchor").agg(F.least(F.ceil(F.count("*") / CONTEXTS_PER_TASK), F.lit(span)).cast("int").alias("parts"))
+    parts = runs.groupBy("anchor").agg(F.least(F.ceil(F.count("*") / contexts_at_once), F.lit(span)).cast("int").alias("parts"))
     wanted = runs.groupBy("row").agg(F.collect_list(F.struct("anchor", "content", "lo", "hi", "place")).alias("runs"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,26 +152,43 @@ def _partial_matches(texts: DataFrame, runs: DataFrame, length: int) -> DataFram
                     [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["anchor", "content", "distance", "data"]
                 )
 
-    def compare(table: pa.Table) -> pa.Table:
-        part, parts = table.column("part")[0].as_py(), table.column("parts")[0].as_py()
-        owner, begin, strings = [], [], []
-        for k, (data, distance) in enumerate(zip(table.column("data").to_pylist(), table.column("distance").to_pylist())):
-            windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), length)
-            # Equal strings have their anchor at the same distance.
-            mine = np.flatnonzero((distance - np.arange(len(windows))) % parts == part)
-            owner.append(np.full(len(mine), k))
-            begin.append(mine)
-            strings.append(windows[mine])
-        hit = matched_positions(np.concatenate(strings))
-        owner, begin = np.concatenate(owner)[hit], np.concatenate(begin)[hit]
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(begin) != 1)])) if len(owner) else np.zeros(0, np.int64)
-        last = np.concatenate([first[1:], [len(owner)]])[: len(first)] - 1
-        rows = table.take(pa.array(owner[first]))
-        return pa.table({"anchor": rows.column("anchor"), "content": rows.column("content"), "a": begin[first].astype(np.int32), "b": (begin[last] + length).astype(np.int32)})
+    def matches(table: pa.Table) -> pa.RecordBatch:
+        data, starts = text_bytes(table.column("data"))
+        counts = np.diff(starts) - length + 1
+        owner = np.repeat(np.arange(len(counts)), counts)
+        begin = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        hit = matched_positions(np.lib.stride_tricks.sliding_window_view(data, length)[starts[owner] + begin])
+        owner, begin = owner[hit], begin[hit]
+        edge = np.flatnonzero((np.diff(owner) != 0) | (np.diff(begin) != 1))
+        first, last = np.concatenate([[0], edge + 1])[: len(owner)], np.concatenate([edge, [len(owner) - 1]])[: len(owner)]
+        anchor, content, at = (table.column(c).to_numpy()[owner[first]] for c in ("anchor", "content", "at"))
+        columns = (anchor, content, (at + begin[first]).astype(np.int32), (at + begin[last] + length).astype(np.int32))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by anchor and part; whole groups are compared, many small ones together."""
+        held = None
+        for batch in batches:
+            for at in range(0, batch.num_rows, contexts_at_once):
+                piece = pa.Table.from_batches([batch.slice(at, contexts_at_once)])
+                held = pa.concat_tables([held, piece]) if held else piece
+                anchor, part = held.column("anchor").to_numpy(), held.column("part").to_numpy()
+                done = int(np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(part) != 0)]))[-1])
+                if done:
+                    yield matches(held.slice(0, done))
+                    held = held.slice(done)
+        if held:
+            yield matches(held)
 
     strings = texts.join(wanted, "row").dropDuplicates(["row"]).select("text", "runs").mapInArrow(fetch, "anchor long, content long, distance int, data binary")
+    # Equal strings have their anchor at the same distance, so a part takes the starts in one range of distances.
     tasks = strings.join(parts, "anchor").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    found = tasks.groupBy("anchor", "part").applyInArrow(compare, "anchor long, content long, a int, b int")
+    near, far = (F.floor((F.col("part") + k) * span / F.col("parts")).cast("int") for k in (0, 1))
+    tasks = tasks.withColumn("at", F.greatest(F.lit(0), F.col("distance") - far + 1)).withColumn(
+        "data", F.substring("data", F.col("at") + 1, F.col("distance") - near - F.col("at") + length)
+    )
+    tasks = tasks.where(F.octet_length("data") >= length).select("anchor", "part", "content", "at", "data")
+    found = tasks.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(compare, "anchor long, content long, a int, b int")
     return found.groupBy("anchor", "content").agg(F.collect_list(F.struct("a", "b")).alias("starts"))
 
 

@@ -94,12 +94,14 @@ def test_repeated_substrings_match_brute_force(spark):
     for text in data.values():
         for k in range(len(text) - 199):
             seen[text[k : k + 200]] = seen.get(text[k : k + 200], 0) + 1
-    found = {r.doc_id: r for r in remove_repeated_substrings(docs_frame(spark, rows)).collect()}
-    for i, text in data.items():
-        gone = {k + j for k in range(len(text) - 199) if seen[text[k : k + 200]] > 1 for j in range(200)}
-        kept = bytes(b for k, b in enumerate(text) if k not in gone)
-        assert hashlib.sha256(found[i].kept).digest() == hashlib.sha256(kept).digest(), i
-        assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (len(text), len(gone), sum(k - 1 not in gone for k in gone))
+    # Also with groups so small that the passages around one anchor are split.
+    for at_once in (2000, 3):
+        found = {r.doc_id: r for r in remove_repeated_substrings(docs_frame(spark, rows), contexts_at_once=at_once).collect()}
+        for i, text in data.items():
+            gone = {k + j for k in range(len(text) - 199) if seen[text[k : k + 200]] > 1 for j in range(200)}
+            kept = bytes(b for k, b in enumerate(text) if k not in gone)
+            assert hashlib.sha256(found[i].kept).digest() == hashlib.sha256(kept).digest(), i
+            assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (len(text), len(gone), sum(k - 1 not in gone for k in gone))
     assert remove_repeated_substrings(docs_frame(spark, [])).collect() == []
 
 
