@@ -32,6 +32,9 @@ MIN_WEIGHT = 0.5
 # Benchmark items held in memory at once; more are searched in further blocks.
 ITEMS_PER_BLOCK = 5000
 PARTITIONS_PER_SUM = 8
+# How passages are multiplied: so many at once, with so many of their terms in a dense matrix.
+PASSAGES_AT_ONCE = 2048
+DENSE_TERMS = 512
 
 _PAIR = np.uint64(0x9FB21C651E98DF25)
 _TABLE_BITS = 20
@@ -194,14 +197,14 @@ def _search(texts: DataFrame, items: _Items, min_share: float, schema: str) -> D
 
     passages = texts.mapInArrow(select, f"id {id_type}, terms array<int>, around array<int>").checkpoint()
     basis = _latent_basis(passages.select("terms"), items, idf)
-    query = np.stack([_latent([p], idf, basis)[0] for p in items.passage_terms])
+    query = _latent([np.unique(p) for p in items.passage_terms], idf, basis)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         masks = [_word_masks(np.searchsorted(items.terms, w)) for w in items.words]
         for batch in batches:
             rows, found = [], []
-            for k in range(0, len(batch), 2048):
-                part = batch.slice(k, 2048)
+            for k in range(0, len(batch), PASSAGES_AT_ONCE):
+                part = batch.slice(k, PASSAGES_AT_ONCE)
                 close = _latent(_lists(part.column("terms")), idf, basis) @ query.T >= MIN_COSINE
                 around = _lists(part.column("around"))
                 for row, item in sorted({(r, int(items.passage_item[q])) for r, q in zip(*np.nonzero(close))}):
@@ -247,14 +250,44 @@ def _inverse_frequencies(texts: DataFrame, items: _Items) -> np.ndarray:
     return np.log((held[-1] + 2) / (held[:-1] + 1))
 
 
+def _weights(passages: list[np.ndarray], idf: np.ndarray) -> tuple:
+    """The TF-IDF matrix of passages (lists of distinct terms), rows of unit length, in two parts.
+
+    The most frequent terms are columns of a dense matrix, as they hold most
+    entries; of the others row, term and weight are listed.
+    """
+    term = np.concatenate([*passages, np.zeros(0, np.int64)]).astype(np.int64)
+    row = np.repeat(np.arange(len(passages)), [len(p) for p in passages])
+    weight = idf[term]
+    length = np.sqrt(np.bincount(row, weight**2, minlength=len(passages)))
+    weight = (weight / np.maximum(length, 1e-12)[row]).astype(np.float32)
+    common = np.argsort(-np.bincount(term, minlength=len(idf)), kind="stable")[:DENSE_TERMS]
+    column = np.full(len(idf), -1)
+    column[common] = np.arange(len(common))
+    dense = np.zeros((len(passages), len(common)), np.float32)
+    inside = column[term] >= 0
+    dense[row[inside], column[term[inside]]] = weight[inside]
+    return common, dense, row[~inside], term[~inside], weight[~inside, None]
+
+
+def _add_rows(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the row of ``out`` that ``at`` names; rows for one place add up."""
+    if len(at):
+        order = np.argsort(at, kind="stable")
+        first = np.flatnonzero(np.diff(at[order], prepend=-1))
+        out[at[order][first]] += np.add.reduceat(rows[order], first, axis=0)
+
+
+def _projected(weights: tuple, basis: np.ndarray) -> np.ndarray:
+    common, dense, row, term, weight = weights
+    out = dense @ basis[common]
+    _add_rows(out, row, basis[term] * weight)
+    return out
+
+
 def _latent(passages: list[np.ndarray], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Unit vectors of passages (lists of distinct terms) in the latent space."""
-    out = np.zeros((len(passages), basis.shape[1]))
-    filled = [k for k, p in enumerate(passages) if len(p)]
-    if filled:
-        terms = np.concatenate([passages[k] for k in filled])
-        starts = np.cumsum([0] + [len(passages[k]) for k in filled[:-1]])
-        out[filled] = np.add.reduceat(basis[terms] * idf[terms][:, None], starts, axis=0)
+    out = _projected(_weights(passages, idf), basis)
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
 
@@ -266,7 +299,7 @@ def _latent_basis(passages: DataFrame, items: _Items, idf: np.ndarray, rounds: i
     driver holds terms of the benchmark x latent size only.
     """
     size = min(LATENT_SIZE, len(items.terms))
-    basis = np.random.default_rng(11).normal(size=(len(items.terms), size))
+    basis = np.random.default_rng(11).normal(size=(len(items.terms), size)).astype(np.float32)
     own = [np.unique(p) for p in items.passage_terms]
     for _ in range(rounds):
         basis = np.linalg.qr(_gram_product(own, idf, basis) + _distributed_product(passages, idf, basis))[0]
@@ -276,9 +309,11 @@ def _latent_basis(passages: DataFrame, items: _Items, idf: np.ndarray, rounds: i
 def _gram_product(passages: list[np.ndarray], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Sum over passages a of unit length: a (a . basis)."""
     out = np.zeros_like(basis)
-    for terms in passages:
-        a = idf[terms] / max(np.linalg.norm(idf[terms]), 1e-12)
-        out[terms] += a[:, None] * (a @ basis[terms])
+    for k in range(0, len(passages), PASSAGES_AT_ONCE):
+        common, dense, row, term, weight = weights = _weights(passages[k : k + PASSAGES_AT_ONCE], idf)
+        latent = _projected(weights, basis)
+        out[common] += dense.T @ latent
+        _add_rows(out, term, latent[row] * weight)
     return out
 
 
