@@ -40,11 +40,12 @@ def parse_payload(value: str | Column = "value", location_as_text: bool = False,
     """Permissive JSON parse of a message value into the reading struct.
 
     Field names match exactly; a field of the wrong type is NULL on its own;
-    a NULL, empty or broken value gives an all-NULL reading.  Timestamps
+    a NULL, empty or broken value (single-quoted names included) gives an
+    all-NULL reading.  Timestamps
     without an offset are UTC (the session zone), offsets are converted,
     integers are epoch seconds.
     """
-    return F.from_json(payload_text(value), reading_schema(fields, location_as_text))
+    return F.from_json(payload_text(value), reading_schema(fields, location_as_text), {"allowSingleQuotes": "false"})
 
 
 def normalized_status(raw: str | Column = "Status") -> Column:

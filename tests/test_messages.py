@@ -31,7 +31,7 @@ def test_field_edge_cases(spark):
 
 
 def test_bad_payloads_keep_their_row(spark):
-    payloads = ['{"DeviceId": "a", "Curr', "", None, "[1, 2]", '"text"']
+    payloads = ['{"DeviceId": "a", "Curr', "", None, "[1, 2]", '"text"', "{'DeviceId': 'a'}"]
     rows = M.parse_readings(messages(spark, payloads)).collect()
     assert len(rows) == len(payloads)
     assert all(all(v is None for v in r) for r in rows)

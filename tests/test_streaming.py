@@ -109,10 +109,10 @@ def test_first_critical_alert_once(spark, scratch):
     def b(level, t):
         return {"DeviceId": "d1", "BatteryLevel": level, "Timestamp": t}
 
-    land(spark, f"{scratch}/in", [[b(20.0, "2024-01-01T00:00:00"), b(14.0, "2024-01-01T00:01:00")], [b(10.0, "2024-01-01T00:00:30")]])
+    land(spark, f"{scratch}/in", [[b(20.0, "2024-01-01T00:00:00"), b(14.0, "2024-01-01T00:01:00")], [b(10.0, "2024-01-01T00:00:30")], [b(9.0, "2024-01-01T00:02:00")]])
     layout = J.JobLayout(f"{scratch}/out")
     J.wait_all([S.start_critical_battery_first_alert(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, NOW)])
-    rows = S.read_critical_battery_first_alert(spark, layout).collect()
+    rows = spark.read.parquet(layout.table("first_critical_battery")).collect()
     assert [(r["DeviceId"], r["BatteryLevel"]) for r in rows] == [("d1", 14.0)]
 
 
@@ -131,6 +131,23 @@ def test_serving_table_merge_is_idempotent(spark, scratch):
     assert sorted(v for (_, _, v) in once) == [1, 1, 5]
 
 
+def test_serving_table_recovers_from_a_crash_while_it_is_overwritten(spark, scratch):
+    from helpers import ts
+
+    table = S.ServingTable(f"{scratch}/serving", ["window_start", "DeviceType"])
+    schema = "window_start timestamp, DeviceType string, n long"
+    first = spark.createDataFrame([(ts("2024-01-01T10:00:00"), "Humidity", 1), (ts("2024-01-01T10:01:00"), "Humidity", 2)], schema)
+    second = spark.createDataFrame([(ts("2024-01-01T10:01:00"), "Humidity", 5)], schema)
+    # First batch: staged, then the process ends before the table exists.
+    table.stage(first, 0)
+    table.merge(first, 0)
+    # Later batch: staged, then the day is lost half-way through the overwrite.
+    table.stage(second, 1)
+    spark.createDataFrame([], schema + ", day date").write.mode("overwrite").partitionBy("day").parquet(table.path)
+    table.merge(second, 1)
+    assert sorted(r["n"] for r in table.read(spark).collect()) == [1, 5]
+
+
 def test_job_stops_when_any_output_fails(spark, scratch):
     import pytest
 
