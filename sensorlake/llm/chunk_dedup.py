@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from sensorlake.llm.shingles import mix, powers, row_blocks, text_bytes
 from sensorlake.sources.tables import read_table
 
-CUT_BITS = 6
-MIN_CHUNK = 32
-_WINDOW = 16  # bytes that decide a cut
+# A cut is a byte whose hash tops those of so many bytes on either side: chunks average twice that.
+CUT_REACH = 16
+# Shorter runs of repeated chunks are phrases that texts share by chance; they stay.
+MIN_REPEAT = 32
 
 _U = np.uint64
 _GEAR = (mix(np.arange(256, dtype=np.uint64) + _U(5)) >> _U(32)).astype(np.uint32)
@@ -30,18 +31,18 @@ _BASES = [_U(0xC2B2AE3D27D4EB4F), _U(0x165667B19E3779F9)]
 def chunk_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """End byte of every chunk; the end of each non-empty row is one.
 
-    The gear hash of a byte adds up the bytes before it, each shifted by its
-    distance; sums over 1, 2, 4 ... bytes double into the whole window.
+    The gear hash of a byte adds up the 8 bytes that end there, each shifted by
+    its distance; sums over 1, 2, 4 bytes double into the whole window.  Local
+    maxima leave few long chunks, so that even short passages hold whole ones.
     """
     gear = _GEAR[data]
-    for shift in (1, 2, 4, 8):
+    for shift in (1, 2, 4):
         gear[shift:] += gear[:-shift] << np.uint32(shift)
-    wanted = np.uint32(((1 << CUT_BITS) - 1) << (_WINDOW - CUT_BITS))
-    cuts = np.flatnonzero((gear & wanted) == 0) + 1
-    row = np.searchsorted(starts, cuts, "right") - 1
-    # A cut needs a whole chunk before it, back to the previous candidate or the row's start.
-    before = np.maximum(np.concatenate([[0], cuts[:-1]]), starts[np.minimum(row, len(starts) - 1)])
-    cuts = cuts[cuts - before >= MIN_CHUNK]
+    highest = np.append(gear, np.uint32(0))  # of the CUT_REACH bytes from each on
+    for step in (1, 2, 4, 8):
+        highest[:-step] = np.maximum(highest[:-step], highest[step:])
+    inner = gear[CUT_REACH:]
+    cuts = np.flatnonzero((inner > highest[: len(inner)]) & (inner >= highest[CUT_REACH + 1 :])) + CUT_REACH + 1
     return np.union1d(cuts, starts[1:][np.diff(starts) > 0])
 
 
@@ -61,13 +62,26 @@ def _chunk_rows(texts: pa.Array) -> Iterator[tuple]:
         yield a + row, begins - rows[row], ends - begins, digests
 
 
+def _runs(chunks: list[dict]) -> list[list[int]]:
+    """Begin, end and number of chunks of every gapless run."""
+    runs: list[list[int]] = []
+    for begin, length in sorted((c["begin"], c["length"]) for c in chunks):
+        if runs and runs[-1][1] == begin:
+            runs[-1][1] += length
+            runs[-1][2] += 1
+        else:
+            runs.append([begin, begin + length, 1])
+    return runs
+
+
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's text without the chunks that occurred before.
 
     Returns the id, ``text`` (what is left), ``n_chunks``, ``n_removed`` and
     ``removed_bytes``.  The copy in the smallest id, and there the first, stays.
-    Chunks average about 100 bytes, so a repeated passage loses all but the
-    pieces at its two ends.
+    Chunks average about 33 bytes, so a repeated passage loses all but a piece
+    of about that size at each end.  Repeats of less than ``MIN_REPEAT`` bytes
+    stay, unless they are a whole text.
 
     Null and empty texts have no chunks and give an empty text.  Rows that
     repeat an id with the same text are one; with different texts, each is a
@@ -84,9 +98,11 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 yield pa.RecordBatch.from_arrays([*keys, *(pa.array(c) for c in (begin, length, a, b))], ["id", "row", "begin", "length", "a", "b"])
 
     chunks = keyed.mapInArrow(cut, f"id {id_type}, row long, begin long, length long, a long, b long")
-    place = F.struct("id", "row", "begin")
-    first = chunks.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("a", "b", "first")
-    removed = chunks.join(first, ["a", "b"]).where(place != F.col("first")).groupBy("row").agg(F.collect_set(F.struct("begin", "length")).alias("cuts"))
+    first = chunks.groupBy("a", "b").agg(F.min(F.struct("id", "row", "begin")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Rows are told apart without their ids, so that these need not travel again.
+    first = first.select("a", "b", F.struct("first.row", "first.begin").alias("first"))
+    later = chunks.join(first, ["a", "b"]).where(F.struct("row", "begin") != F.col("first"))
+    removed = later.groupBy("row").agg(F.collect_set(F.struct("begin", "length")).alias("cuts"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,12 +112,13 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
             out, gone = [], []
             for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
                 data, at, left = text.encode(), 0, []
-                for c in sorted(cuts or [], key=lambda c: c["begin"]):
-                    left.append(data[at : c["begin"]])
-                    at = c["begin"] + c["length"]
+                runs = [r for r in _runs(cuts or []) if r[1] - r[0] >= min(MIN_REPEAT, len(data))]
+                for begin, end, _ in runs:
+                    left.append(data[at:begin])
+                    at = end
                 # A cut may fall inside a character; what is left of it goes too.
                 out.append(b"".join([*left, data[at:]]).decode("utf-8", "ignore"))
-                gone.append((len(cuts or []), sum(c["length"] for c in cuts or [])))
+                gone.append((sum(n for *_, n in runs), sum(end - begin for begin, end, _ in runs)))
             counts = np.array(gone, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("row"), pa.array(out, pa.string()), *(pa.array(c) for c in (n_chunks, counts[:, 0], counts[:, 1]))],

@@ -115,3 +115,12 @@ def test_repeated_chunks_keep_the_first_copy_and_resist_shifts(spark):
     assert found[2].removed_bytes > 0.7 * len(passage) and own[1][:300] in found[2].text
     assert found[4].text == found[5].text == "" and found[4].n_chunks == 0
     assert remove_repeated_chunks(docs_frame(spark, [])).collect() == []
+
+
+def test_short_repeated_passages_lose_most_of_their_text(spark):
+    rng = random.Random(5)
+    passages = [" ".join(words(rng, 50)) for _ in range(200)]
+    around = lambda p: " ".join([*words(rng, 20), p, *words(rng, 20)])
+    rows = [(k, around(p)) for k, p in enumerate(passages)] + [(1000 + k, around(p)) for k, p in enumerate(passages)]
+    removed = {r.doc_id: r.removed_bytes for r in remove_repeated_chunks(docs_frame(spark, rows)).collect()}
+    assert all(removed[k] == 0 and removed[1000 + k] > 0.5 * len(p) for k, p in enumerate(passages))
