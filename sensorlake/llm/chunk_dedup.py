@@ -38,6 +38,9 @@ def chunk_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     gear = _GEAR[data]
     for shift in (1, 2, 4):
         gear[shift:] += gear[:-shift] << np.uint32(shift)
+    # No cut so close to a row's start: its hash and its neighbours would belong to the row before.
+    early = (starts[:-1, None] + np.arange(CUT_REACH)).ravel()
+    gear[early[early < len(gear)]] = 0
     highest = np.append(gear, np.uint32(0))  # of the CUT_REACH bytes from each on
     for step in (1, 2, 4, 8):
         highest[:-step] = np.maximum(highest[:-step], highest[step:])

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from sensorlake.llm.chunk_dedup import remove_repeated_chunks
+from sensorlake.llm.chunk_dedup import chunk_cuts, remove_repeated_chunks
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.lattice_dedup import near_duplicate_vectors
 from sensorlake.llm.minhash_dedup import near_duplicates
@@ -124,3 +124,14 @@ def test_short_repeated_passages_lose_most_of_their_text(spark):
     rows = [(k, around(p)) for k, p in enumerate(passages)] + [(1000 + k, around(p)) for k, p in enumerate(passages)]
     removed = {r.doc_id: r.removed_bytes for r in remove_repeated_chunks(docs_frame(spark, rows)).collect()}
     assert all(removed[k] == 0 and removed[1000 + k] > 0.5 * len(p) for k, p in enumerate(passages))
+
+
+def test_equal_texts_are_cut_alike_behind_any_neighbour():
+    rng = random.Random(6)
+    for _ in range(300):
+        text = " ".join(words(rng, 30)).encode()
+        alone = chunk_cuts(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        before, after = (" ".join(words(rng, rng.randint(1, 9))).encode() for _ in range(2))
+        starts = np.cumsum([0, len(before), len(text), len(after)])
+        cuts = chunk_cuts(np.frombuffer(before + text + after, np.uint8), starts) - len(before)
+        assert cuts[(cuts > 0) & (cuts <= len(text))].tolist() == alone.tolist()
