@@ -5,7 +5,8 @@ vectors over the terms (words and word pairs) of the benchmark; a randomised
 singular value decomposition of all passages that could match gives the latent
 space in which the cosine to every benchmark passage selects candidates.  A
 candidate counts when the longest common subsequence of words covers enough of
-the item and of its answer, so lightly reworded copies are found as well.
+the item, and of its answer where one is given, so lightly reworded copies are
+found as well.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ class _Items:
 
     ids: list
     words: list[np.ndarray]
-    answers: list[int]  # first word of the answer
+    answers: list[int | None]  # first word of the answer, if there is one
     terms: np.ndarray  # sorted term hashes
     passage_item: np.ndarray
     passage_terms: list[np.ndarray]
@@ -67,8 +68,8 @@ def benchmark_leaks(
     """Documents that hold a benchmark item, one row per document and item.
 
     Returns the document id, the item id, ``share`` (part of the item's words
-    found in order) and ``answer_share`` (the same for its answer: the column
-    ``answer_col``, or else the item's last sentence).
+    found in order) and ``answer_share`` (the same for its answer in the column
+    ``answer_col``, which must be present too; null for items without one).
 
     Null or wordless texts and items match nothing, rows without an id are
     skipped, repeated rows count once, and an empty table on either side gives
@@ -100,13 +101,11 @@ def _items(rows) -> _Items:
         mine = hashes[word_rows[k] : word_rows[k + 1]]
         if not len(mine):
             continue
-        answer = rows["answer"][k]
-        head = text[: len(text) - len(answer)] if answer else text.rstrip(" .?!\n")
-        cut = len(head) if answer else max(head.rfind(c) for c in ".?!\n") + 1
-        begin = int(np.searchsorted(first[word_rows[k] : word_rows[k + 1]], parts[1][k] + len(text[:cut].encode())))
+        answer = len((rows["answer"][k] or "").encode())
+        begin = int(np.searchsorted(first[word_rows[k] : word_rows[k + 1]], parts[1][k + 1] - answer))
         ids.append(rows["item"][k])
         words.append(mine)
-        answers.append(begin)
+        answers.append(begin if begin < len(mine) else None)
         for start in range(0, max(1, len(mine) - PASSAGE_STRIDE), PASSAGE_STRIDE):
             passage_item.append(len(ids) - 1)
             passage_hashes.append(_terms(mine[start : start + PASSAGE_WORDS]))
@@ -211,8 +210,8 @@ def _search(texts: DataFrame, items: _Items, min_share: float, schema: str) -> D
                     words, answer = items.words[item], items.answers[item]
                     hits = _common_subsequence(masks[item], len(words), around[row])
                     share = hits.bit_count() / len(words)
-                    tail = (hits >> answer).bit_count() / max(1, len(words) - answer)
-                    if share >= min_share and tail >= MIN_ANSWER_SHARE:
+                    tail = None if answer is None else (hits >> answer).bit_count() / (len(words) - answer)
+                    if share >= min_share and (tail is None or tail >= MIN_ANSWER_SHARE):
                         rows.append(k + row)
                         found.append((items.ids[item], share, tail))
             item_type = pa.array(items.ids).type

@@ -80,6 +80,16 @@ def test_benchmark_passages_and_reworded_ones(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == benchmark_leaks(docs.limit(0), items).count() == 0
 
 
+def test_benchmark_copies_without_their_last_sentence(spark):
+    rng = random.Random(14)
+    items = [(k, sentence(rng, 30) + ". " + sentence(rng, 2) + ".", "answer " + sentence(rng, 4)) for k in range(4)]
+    docs = [(k, sentence(rng, 60) + " " + text.split(".")[0] + " " + sentence(rng, 60)) for k, text, _ in items]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string, answer string")
+    found = benchmark_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.answer_share) for r in found} == {(k, k, None) for k in range(4)}
+    assert benchmark_leaks(docs, items, answer_col="answer").count() == 0
+
+
 def test_personal_data_by_format_and_by_context(spark):
     # Invented addresses and numbers, made up for the test.
     rows = [(k, f"word account: user{k}@mail.example.org then") for k in range(30)]
