@@ -179,22 +179,21 @@ def _search(texts: DataFrame, items: _Items, min_share: float, schema: str) -> D
                 weight = np.sqrt(np.bincount(passage, idf[term] ** 2, minlength=len(owner)))
                 kept = np.flatnonzero(weight >= least)
                 bounds = np.searchsorted(passage, np.stack([kept, kept + 1]))
-                # Words that no item holds cannot be part of a common subsequence.
                 around = [
-                    near[near >= 0]
+                    words[word_rows[r] + max(0, s - reach) : min(word_rows[r + 1], word_rows[r] + s + PASSAGE_WORDS + reach)]
                     for r, s in zip(owner[kept], begin[kept])
-                    for near in [words[word_rows[r] + max(0, s - reach) : min(word_rows[r + 1], word_rows[r] + s + PASSAGE_WORDS + reach)]]
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").take(pa.array(a + owner[kept])),
                         pa.array([term[i:j].astype(np.int32) for i, j in bounds.T], pa.list_(pa.int32())),
                         pa.array(around, pa.list_(pa.int32())),
+                        pa.array(np.minimum(begin[kept], reach).astype(np.int32)),
                     ],
-                    ["id", "terms", "around"],
+                    ["id", "terms", "around", "lead"],
                 )
 
-    passages = texts.mapInArrow(select, f"id {id_type}, terms array<int>, around array<int>").checkpoint()
+    passages = texts.mapInArrow(select, f"id {id_type}, terms array<int>, around array<int>, lead int").checkpoint()
     basis = _latent_basis(passages.select("terms"), items, idf)
     query = _latent([np.unique(p) for p in items.passage_terms], idf, basis)
 
@@ -205,10 +204,12 @@ def _search(texts: DataFrame, items: _Items, min_share: float, schema: str) -> D
             for k in range(0, len(batch), PASSAGES_AT_ONCE):
                 part = batch.slice(k, PASSAGES_AT_ONCE)
                 close = _latent(_lists(part.column("terms")), idf, basis) @ query.T >= MIN_COSINE
-                around = _lists(part.column("around"))
+                around, lead = _lists(part.column("around")), part.column("lead").to_pylist()
                 for row, item in sorted({(r, int(items.passage_item[q])) for r, q in zip(*np.nonzero(close))}):
                     words, answer = items.words[item], items.answers[item]
-                    hits = _common_subsequence(masks[item], len(words), around[row])
+                    # Each item looks no further than its own length, whatever others need.
+                    near = around[row][max(0, lead[row] - len(words)) : lead[row] + PASSAGE_WORDS + len(words)]
+                    hits = _closest_copy(masks[item], len(words), near, min_share)
                     share = hits.bit_count() / len(words)
                     tail = None if answer is None else (hits >> answer).bit_count() / (len(words) - answer)
                     if share >= min_share and (tail is None or tail >= MIN_ANSWER_SHARE):
@@ -367,6 +368,20 @@ def _common_subsequence(masks: dict[int, int], n_words: int, text: np.ndarray) -
     return full & ~row
 
 
+def _closest_copy(masks: dict[int, int], n_words: int, text: np.ndarray, min_share: float) -> int:
+    """The item's words found in order within one and a half times its length, where most are.
+
+    Words of a topic turn up in order by chance in a text much longer than the item.
+    """
+    # Words that no item holds cannot be part of a common subsequence.
+    hits = _common_subsequence(masks, n_words, text[text >= 0])
+    span, step = n_words + n_words // 2, max(1, n_words // 8)
+    if len(text) <= span or hits.bit_count() < min_share * n_words:
+        return hits
+    windows = (text[k : k + span] for k in range(0, len(text) - span + step, step))
+    return max((_common_subsequence(masks, n_words, w) for w in windows), key=int.bit_count)
+
+
 def leaks_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items in the whole ``documents`` table."""
     return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

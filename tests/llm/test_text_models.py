@@ -90,6 +90,16 @@ def test_benchmark_copies_without_their_last_sentence(spark):
     assert benchmark_leaks(docs, items, answer_col="answer").count() == 0
 
 
+def test_scattered_words_are_no_benchmark_copy(spark):
+    rng = random.Random(15)
+    question = sentence(rng, 16).split()
+    scattered = question[:8] + [w for q in question[8:] for w in (sentence(rng, 40), q)]
+    docs = [(1, " ".join([sentence(rng, 50), *scattered, sentence(rng, 50)])), (2, " ".join([sentence(rng, 50), *question, sentence(rng, 50)]))]
+    items = [(1, " ".join(question)), (2, sentence(rng, 2000))]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 1)}
+
+
 def test_personal_data_by_format_and_by_context(spark):
     # Invented addresses and numbers, made up for the test.
     rows = [(k, f"word account: user{k}@mail.example.org then") for k in range(30)]
