@@ -32,13 +32,14 @@ MIN_ANSWER_SHARE = 0.6
 MIN_WEIGHT = 0.5
 # Benchmark items held in memory at once; more are searched in further blocks.
 ITEMS_PER_BLOCK = 5000
+WORDS_PER_BLOCK = 100_000
 PARTITIONS_PER_SUM = 8
 # How passages are multiplied: so many at once, with so many of their terms in a dense matrix.
 PASSAGES_AT_ONCE = 2048
 DENSE_TERMS = 512
 
 _PAIR = np.uint64(0x9FB21C651E98DF25)
-_TABLE_BITS = 20
+_WORD = r"[^\x00-/:-@\[-`{-\x7F]+"
 
 
 @dataclass
@@ -83,7 +84,9 @@ def benchmark_leaks(
     item_type = rows.schema["item"].dataType.simpleString()
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, item {item_type}, share double, answer_share double"
-    blocks = -(-rows.count() // items_per_block)
+    n_words = F.regexp_count(F.concat_ws("\n", "text", "answer"), F.lit(_WORD))
+    size = rows.agg(F.count("*").alias("items"), F.coalesce(F.sum(n_words), F.lit(0)).alias("words")).first()
+    blocks = max(-(-size["items"] // items_per_block), -(-size["words"] // WORDS_PER_BLOCK))
     found = docs.sparkSession.createDataFrame([], schema)
     for k in range(blocks):
         block = _items(rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).toPandas())
@@ -110,10 +113,11 @@ def _items(rows) -> _Items:
             passage_item.append(len(ids) - 1)
             passage_hashes.append(_terms(mine[start : start + PASSAGE_WORDS]))
     terms = np.unique(np.concatenate(passage_hashes)) if passage_hashes else np.zeros(0, np.uint64)
-    slots = np.full((1 << _TABLE_BITS) + 64, -1, np.int32)
-    for k, at in enumerate((terms & np.uint64((1 << _TABLE_BITS) - 1)).astype(np.int64)):
+    # At least half of the slots, a power of two, stay open.
+    slots = np.full(max(1 << 20, 1 << (2 * len(terms)).bit_length()), -1, np.int32)
+    for k, at in enumerate((terms & np.uint64(len(slots) - 1)).astype(np.int64)):
         while slots[at] >= 0:
-            at += 1
+            at = (at + 1) % len(slots)
         slots[at] = k
     return _Items(ids, words, answers, terms, np.array(passage_item), [np.searchsorted(terms, p) for p in passage_hashes], slots)
 
@@ -124,7 +128,7 @@ def _terms(words: np.ndarray) -> np.ndarray:
 
 def _find(hashes: np.ndarray, items: _Items) -> np.ndarray:
     """Index of each hash among the benchmark's terms, or -1."""
-    at = (hashes & np.uint64((1 << _TABLE_BITS) - 1)).astype(np.int64)
+    at = (hashes & np.uint64(len(items.slots) - 1)).astype(np.int64)
     out = np.full(len(hashes), -1, np.int32)
     open_ = np.arange(len(hashes))
     while len(open_):
@@ -134,7 +138,7 @@ def _find(hashes: np.ndarray, items: _Items) -> np.ndarray:
         same = items.terms[slot] == hashes[open_]
         out[open_[same]] = slot[same]
         open_ = open_[~same]
-        at[open_] += 1
+        at[open_] = (at[open_] + 1) % len(items.slots)
     return out
 
 

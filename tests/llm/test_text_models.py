@@ -4,10 +4,11 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
-from sensorlake.llm import gated_network, sequence_labeller
+from sensorlake.llm import decontamination, gated_network, sequence_labeller
 from sensorlake.llm.decontamination import benchmark_leaks
 from sensorlake.llm.html_text import compose_page, extract_main_text, page_blocks, train_block_labeller
 from sensorlake.llm.mixing import mix_to_targets, train_domains
@@ -100,6 +101,22 @@ def test_scattered_words_are_no_benchmark_copy(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 1)}
 
 
+def test_benchmark_of_more_than_a_million_terms():
+    words = " ".join(map(str, range(700_000)))
+    items = decontamination._items(pd.DataFrame({"item": [1], "text": [words], "answer": [None]}))
+    assert len(items.terms) > 1_200_000
+    assert (decontamination._find(items.terms, items) == np.arange(len(items.terms))).all()
+
+
+def test_long_benchmark_items_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "WORDS_PER_BLOCK", 500)
+    rng = random.Random(16)
+    items = [(k, sentence(rng, 300)) for k in range(4)]
+    docs = [(k, sentence(rng, 50) + " " + text + " " + sentence(rng, 50)) for k, text in items]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(4)}
+
+
 def test_personal_data_by_format_and_by_context(spark):
     # Invented addresses and numbers, made up for the test.
     rows = [(k, f"word account: user{k}@mail.example.org then") for k in range(30)]
