@@ -4,9 +4,10 @@ Emails, IP addresses, card and phone numbers have fixed formats.  They also
 seed a bootstrapped extraction: the words next to them become patterns, a
 pattern is trusted by how often its place holds a trusted value among all its
 occurrences in the corpus, and values with a digit that no format covers are
-trusted by the patterns around them.  A few rounds of scoring over this graph
-of patterns and values leave the identifiers worth reporting.  Everything runs
-as DataFrame expressions.
+trusted by the share of their occurrences that such patterns surround.  After a
+few rounds of scoring over this graph, a value is reported where it stands in a
+trusted context, and everywhere only if most of its contexts are trusted.
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ _IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?
 
 ROUNDS = 3
 MIN_CONFIDENCE = 0.6
+# A value with at least this part of its occurrences in trusted contexts is an identifier everywhere.
+MIN_TRUSTED_SHARE = 0.5
+# What separates words, for contexts and for counting them alike.
+_BREAKS = "\t\n\r\f\x0b!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -77,15 +82,19 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _spaced(text: Column) -> Column:
-    return F.lower(F.trim(F.translate(text, "\t\n\r\f\x0b", "     ")))
+    return F.lower(F.translate(text, _BREAKS, " " * len(_BREAKS)))
 
 
 def _last_word(text: Column) -> Column:
-    return F.substring_index(_spaced(text), " ", -1)
+    """The last word, unless it runs on into what follows the text."""
+    spaced = _spaced(text)
+    return F.when(spaced.endswith(" "), F.substring_index(F.rtrim(spaced), " ", -1)).otherwise("")
 
 
 def _first_word(text: Column) -> Column:
-    return F.substring_index(_spaced(text), " ", 1)
+    """The first word, unless what precedes the text runs on into it."""
+    spaced = _spaced(text)
+    return F.when(spaced.startswith(" "), F.substring_index(F.ltrim(spaced), " ", 1)).otherwise("")
 
 
 def _known(text: Column) -> Column:
@@ -144,25 +153,32 @@ def _learned_spans(texts: DataFrame, found: DataFrame) -> DataFrame:
     # Only words next to a seed can become patterns.
     patterns = edges.where("seed").select("side", "word").distinct()
     places = (
-        texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+        texts.select(F.explode(F.split(_spaced(F.col("text")), " +")).alias("word"))
         .groupBy("word").agg(F.count("*").alias("places"))
         .join(patterns.select("word").distinct(), "word")
     )
-    graph = edges.join(patterns.join(places, "word"), ["side", "word"]).checkpoint()
+    # All occurrences of a value count, also those next to words that are no patterns.
+    totals = mentions.groupBy("value").agg(F.count("*").alias("total"))
+    graph = edges.join(patterns.join(places, "word"), ["side", "word"]).join(totals, "value").checkpoint()
 
-    trust = graph.select("value", F.col("seed").cast("double").alias("trust")).groupBy("value").agg(F.max("trust").alias("trust"))
+    trust = graph.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("trust"))
     for _ in range(ROUNDS):
-        scored = (
-            graph.join(trust, "value").groupBy("side", "word")
-            .agg((F.sum(F.col("n") * F.col("trust")) / (F.max("places") + 2)).alias("confidence"))
-        )
-        doubt = F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-6)))
+        # Overlapping formats can name one place twice.
+        confidence = F.least(F.lit(1.0), F.sum(F.col("n") * F.col("trust")) / (F.max("places") + 2))
+        scored = graph.join(trust, "value").groupBy("side", "word").agg(confidence.alias("confidence"))
+        held = F.col("n") * F.col("confidence")
+        sure = F.when(F.col("confidence") >= MIN_CONFIDENCE, F.col("n")).otherwise(0)
+        of_side = lambda n, side: F.sum(F.when(F.col("side") == side, n).otherwise(0))
+        share = lambda n: F.greatest(of_side(n, "before"), of_side(n, "after")) / F.max("total")
         trust = (
             graph.join(scored, ["side", "word"]).groupBy("value")
-            .agg(F.when(F.max("seed"), F.lit(1.0)).otherwise(1 - F.exp(F.min(doubt))).alias("trust"))
+            .agg(*(F.when(F.max("seed"), F.lit(1.0)).otherwise(share(n)).alias(name) for n, name in ((held, "trust"), (sure, "sure"))))
         )
-    trusted = trust.where(F.col("trust") >= MIN_CONFIDENCE).select("value")
-    spans = mentions.where("NOT seed").join(trusted, "value").select(
+    trusted = scored.where(F.col("confidence") >= MIN_CONFIDENCE).select("side", "word").union(
+        trust.where(F.col("sure") >= MIN_TRUSTED_SHARE).select(F.lit("value"), "value")
+    )
+    reasons = F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("word")) for side in ("before", "after", "value")))
+    spans = mentions.where("NOT seed").select("digest", "start", "end", F.inline(reasons)).join(trusted, ["side", "word"]).select(
         "digest", F.struct("start", "end", F.lit(LEARNED_KIND).alias("kind")).alias("span")
     )
     return spans.groupBy("digest").agg(F.collect_set("span").alias("spans")).checkpoint()

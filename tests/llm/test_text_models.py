@@ -129,6 +129,15 @@ def test_personal_data_by_format_and_by_context(spark):
     assert got[53] == ([], None) and got[54][0] == [("card", 0, 19)]
 
 
+def test_common_numbers_are_identifiers_only_in_trusted_contexts(spark):
+    # Invented addresses and numbers, made up for the test.
+    rows = [(k, f"write to account: user{k}@mail.example.org then") for k in range(30)]
+    rows += [(30 + k, f"page 24 of (a{k}@mail.example.org) and ( 7 )") for k in range(30)] + [(60, "an account: 24 here")]
+    found = find_personal_data(spark.createDataFrame(rows, "k long, text string"))
+    identifiers = {(r.k, s.start, s.end) for r in found.collect() for s in r.spans if s.kind == "identifier"}
+    assert identifiers == {(60, 12, 14)}
+
+
 def test_token_counts_add_up(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["one two\nthree\n\nfour é😀", None, "", "\n", "x" * 5000]
