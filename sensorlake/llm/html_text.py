@@ -30,6 +30,8 @@ TRAINING_PAGES = 2500
 
 # Text in these is never shown as part of the page.
 UNSEEN = frozenset("script style noscript template head title svg math iframe object textarea select option canvas audio video".split())
+# All that a head can hold: anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Text runs on across these; any other tag starts a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -61,7 +63,13 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
 
+    def end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.leave("head")
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -94,6 +102,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not any(t in UNSEEN for t, _ in self.stack):
             self.parts.append(data)
             if any(t == "a" for t, _ in self.stack):

@@ -67,6 +67,13 @@ def test_main_text_of_unseen_layouts(spark):
     assert [b[2] for b in page_blocks("<p>a &amp;\n b<script>x</script><p>c<b>d</b><br>e")] == ["a & b", "cd e"]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<img src=x>", ""])
+def test_pages_without_the_end_of_their_head(start):
+    head = "<html><head><meta charset=utf-8><title>x</title><noscript><img src=y>z</noscript><style>p{}</style>\n"
+    assert [b[2] for b in page_blocks(f"{head}{start}one two<p>three")] == ["one two", "three"]
+    assert page_blocks(f"{head}{start}one")[0] == page_blocks(f"{head}</head>{start}one")[0]
+
+
 def test_benchmark_passages_and_reworded_ones(spark):
     rng = random.Random(4)
     items = [(k, sentence(rng, 30) + ". " + sentence(rng, 5) + ".") for k in range(8)] + [(8, None), (9, "")]
