@@ -65,10 +65,10 @@ def _chunk_rows(texts: pa.Array) -> Iterator[tuple]:
         yield a + row, begins - rows[row], ends - begins, digests
 
 
-def _runs(chunks: list[dict]) -> list[list[int]]:
-    """Begin, end and number of chunks of every gapless run."""
+def _runs(chunks: Iterator[tuple[int, int]]) -> list[list[int]]:
+    """Begin, end and number of chunks of every gapless run of (begin, length)."""
     runs: list[list[int]] = []
-    for begin, length in sorted((c["begin"], c["length"]) for c in chunks):
+    for begin, length in chunks:
         if runs and runs[-1][1] == begin:
             runs[-1][1] += length
             runs[-1][2] += 1
@@ -96,26 +96,30 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, begin, length, (a, b) in _chunk_rows(batch.column("text")):
+            for row, begin, _, (a, b) in _chunk_rows(batch.column("text")):
                 keys = [batch.column(c).take(pa.array(row)) for c in ("id", "row")]
-                yield pa.RecordBatch.from_arrays([*keys, *(pa.array(c) for c in (begin, length, a, b))], ["id", "row", "begin", "length", "a", "b"])
+                yield pa.RecordBatch.from_arrays([*keys, *(pa.array(c) for c in (begin, a, b))], ["id", "row", "begin", "a", "b"])
 
-    chunks = keyed.mapInArrow(cut, f"id {id_type}, row long, begin long, length long, a long, b long")
+    chunks = keyed.mapInArrow(cut, f"id {id_type}, row long, begin long, a long, b long")
     first = chunks.groupBy("a", "b").agg(F.min(F.struct("id", "row", "begin")).alias("first"), F.count("*").alias("n")).where("n > 1")
     # Rows are told apart without their ids, so that these need not travel again.
     first = first.select("a", "b", F.struct("first.row", "first.begin").alias("first"))
     later = chunks.join(first, ["a", "b"]).where(F.struct("row", "begin") != F.col("first"))
-    removed = later.groupBy("row").agg(F.collect_set(F.struct("begin", "length")).alias("cuts"))
+    removed = later.groupBy("row").agg(F.collect_set("begin").alias("cuts"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_chunks = np.zeros(len(batch), np.int64)
-            for row, *_ in _chunk_rows(batch.column("text")):
-                n_chunks += np.bincount(row, minlength=len(batch))
+            # Chunks are cut again here: their lengths need not travel.
+            parts = [part[:3] for part in _chunk_rows(batch.column("text"))]
+            row, begins, lengths = (np.concatenate(c).astype(np.int64) for c in zip(*parts)) if parts else np.zeros((3, 0), np.int64)
+            n_chunks = np.bincount(row, minlength=len(batch))
+            at_row = np.cumsum(n_chunks) - n_chunks
             out, gone = [], []
-            for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
+            for k, (text, cuts) in enumerate(zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist())):
                 data, at, left = text.encode(), 0, []
-                runs = [r for r in _runs(cuts or []) if r[1] - r[0] >= min(MIN_REPEAT, len(data))]
+                cuts = np.sort(np.array(cuts or [], np.int64))
+                mine = at_row[k] + np.searchsorted(begins[at_row[k] : at_row[k] + n_chunks[k]], cuts)
+                runs = [r for r in _runs(zip(cuts.tolist(), lengths[mine].tolist())) if r[1] - r[0] >= min(MIN_REPEAT, len(data))]
                 for begin, end, _ in runs:
                     left.append(data[at:begin])
                     at = end
