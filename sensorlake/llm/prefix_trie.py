@@ -89,15 +89,17 @@ def _name_prefixes(turns: DataFrame, longest: int) -> DataFrame:
 
 
 def _graft_totals(paths: DataFrame, longest: int, totals: list[str]) -> DataFrame:
-    """Each of ``totals`` summed over the step and all later ones of its conversation."""
+    """Each of ``totals`` summed over the step and all later ones of its conversation, whose last step is ``length``."""
     height = 1
     while height < longest:
         pair, at = _half(height)
         below = paths.where(at == height).select("conv", pair, *(F.col(c).alias(f"{c}_below") for c in totals))
-        upper = paths.where(at < height).withColumn("pair", pair).join(below, ["conv", "pair"], "left")
+        # Halves without anything below them stay as they are.
+        above = (at < height) & (F.col("step") - at + height <= F.col("length"))
+        upper = paths.where(above).withColumn("pair", pair).join(below, ["conv", "pair"])
         for c in totals:
-            upper = upper.withColumn(c, F.col(c) + F.coalesce(f"{c}_below", F.lit(0)))
-        paths = _kept(paths.where(at >= height).union(upper.select(*paths.columns)))
+            upper = upper.withColumn(c, F.col(c) + F.col(f"{c}_below"))
+        paths = _kept(paths.where(~above).union(upper.select(*paths.columns)))
         height *= 2
     return paths
 
@@ -176,13 +178,13 @@ def prefix_trie(
     # From here on steps are depths: the root is step 0 of every conversation.
     paths = named.withColumn("step", F.col("step") + 1).union(ids.select("conv", F.lit(0).cast("long"), F.lit(b""), F.lit(0).cast("long")))
     length = paths.groupBy("conv").agg(F.max("step").alias("length"))
-    paths = _kept(paths.join(length, "conv").withColumn("ends", (F.col("step") == F.col("length")).cast("long")).drop("length"))
+    paths = _kept(paths.join(length, "conv").withColumn("ends", (F.col("step") == F.col("length")).cast("long")))
 
     nodes = paths.groupBy("step", "name").agg(F.min("conv").alias("top"), F.count("*").alias("n_convs"), F.sum("ends").alias("n_ends"))
     own = F.col("conv") == F.col("top")
     paths = _kept(
         paths.join(nodes, ["step", "name"]).select(
-            "conv", "step", "top", "ends",
+            "conv", "step", "length", "top", "ends",
             F.when(own, (F.col("n_convs") - 1) * F.col("words")).otherwise(0).alias("saved"),
             (own & (F.col("n_ends") == F.col("n_convs"))).cast("long").alias("leaves"),
         )
