@@ -3,15 +3,18 @@
     python -m sensorlake run windowed_metrics --tables /data/telemetry --out /out/windowed_metrics
     python -m sensorlake stream --kafka broker:9092 --root hdfs:///telemetry
     python -m sensorlake stream --folder /landing/messages --root /telemetry --once
+    python -m sensorlake stream --kafka broker:9092 --root hdfs:///telemetry --database-url jdbc:postgresql://db/telemetry --database-user writer
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from .plans import batch, connectors
 from .session import build_session
+from .sources.jdbc import JdbcTarget
 
 
 def find_job(name: str):
@@ -40,6 +43,11 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--starting-offsets", default="latest")
     stream.add_argument("--separate", action="store_true", help="three metric queries instead of one fused query")
     stream.add_argument("--once", action="store_true", help="process what is available, then stop")
+    stream.add_argument("--database-url", help="JDBC address of a database to keep the tables in, instead of files under --root")
+    stream.add_argument("--database-user")
+    stream.add_argument("--database-password", default=os.environ.get("DATABASE_PASSWORD"), help="default: the variable DATABASE_PASSWORD")
+    stream.add_argument("--database-driver", help="class name of the JDBC driver")
+    stream.add_argument("--float-as-text", action="store_true", help="for databases that cannot store NaN")
     args = parser.parse_args(argv)
 
     spark = build_session("sensorlake")
@@ -57,8 +65,11 @@ def main(argv: list[str] | None = None) -> int:
         messages = folder_stream(spark, args.folder)
     layout = J.JobLayout(args.root)
     trigger = J.Trigger.available_now() if args.once else None
+    database = None
+    if args.database_url:
+        database = JdbcTarget(args.database_url, args.database_user, args.database_password, args.database_driver, float_as_text=args.float_as_text)
     queries = J.start_telemetry_job(
-        messages, layout, fused=not args.separate, archive_trigger=trigger, metrics_trigger=trigger
+        messages, layout, fused=not args.separate, archive_trigger=trigger, metrics_trigger=trigger, database=database
     )
     if args.once:
         J.wait_all(queries)

@@ -30,7 +30,7 @@ from ..operators.windows import fused_metrics, split_fused, window_aggregate
 from ..schema import FUSED_METRICS, METRIC_TABLES, READING_SCHEMA, metric_table_schema
 from ..sources import jdbc
 from ..settings import StreamSettings
-from .sinks import BatchTable, JdbcBatchTable, fan_out, latest_revision
+from .sinks import BatchTable, DatabaseTable, append_to_database, fan_out, latest_revision
 
 METRIC_KEY = ["window_start", "window_end", "DeviceType"]
 # Revisions per trigger are bounded by (open windows x device types): one file each.
@@ -68,9 +68,20 @@ class Trigger:
         return Trigger({"availableNow": True})
 
 
-def start_raw_archive(messages: DataFrame, layout: JobLayout, trigger: Trigger, name: str = "data") -> StreamingQuery:
-    """Append every parsed message, malformed and late ones included, to ``data``."""
+def start_raw_archive(
+    messages: DataFrame, layout: JobLayout, trigger: Trigger, name: str = "data", database: jdbc.JdbcTarget | None = None
+) -> StreamingQuery:
+    """Append every parsed message, malformed and late ones included, to ``data``, in files or in a database."""
     parsed = parse_readings(messages)
+    if database is not None:
+        table = DatabaseTable(database, name, READING_SCHEMA, batch_ids=False)
+        return (
+            parsed.writeStream.outputMode("append")
+            .foreachBatch(append_to_database({name: (table, lambda df: df)}))
+            .option("checkpointLocation", layout.checkpoint(name))
+            .trigger(**trigger.options)
+            .start()
+        )
     return (
         parsed.writeStream.format("parquet")
         .outputMode("append")
@@ -81,11 +92,17 @@ def start_raw_archive(messages: DataFrame, layout: JobLayout, trigger: Trigger,
     )
 
 
-def metric_sinks(layout: JobLayout, target: jdbc.JdbcTarget | None = None) -> dict:
+def metric_sinks(layout: JobLayout, target: jdbc.JdbcTarget | None = None, batch_ids: bool = True) -> dict:
     """Where the metric tables go: Parquet batch tables under the layout, or database tables."""
     if target is None:
         return {name: layout.batch_table(name, METRIC_FILES_PER_BATCH) for name in METRIC_TABLES}
-    return {name: JdbcBatchTable(target, name, metric_table_schema(name)) for name in METRIC_TABLES}
+    return {name: DatabaseTable(target, name, metric_table_schema(name), batch_ids) for name in METRIC_TABLES}
+
+
+def _writer(tables: dict):
+    """The ``foreachBatch`` function for tables that are all files or all in one database."""
+    in_database = any(isinstance(table, DatabaseTable) for table, _ in tables.values())
+    return append_to_database(tables) if in_database else fan_out(tables)
 
 
 def start_metrics(
@@ -108,7 +125,7 @@ def start_metrics(
         tables = {name: (sinks[name], (lambda df, n=name: split_fused(df)[n])) for name in METRIC_TABLES}
         q = (
             agg.writeStream.outputMode("update")
-            .foreachBatch(fan_out(tables))
+            .foreachBatch(_writer(tables))
             .option("checkpointLocation", layout.checkpoint("metrics"))
             .trigger(**trigger.options)
             .start()
@@ -119,7 +136,7 @@ def start_metrics(
         agg = window_aggregate(readings, measures, ("DeviceType",), settings.window, settings.thresholds, watermark=True)
         q = (
             agg.writeStream.outputMode("update")
-            .foreachBatch(fan_out({name: (sinks[name], lambda df: df)}))
+            .foreachBatch(_writer({name: (sinks[name], lambda df: df)}))
             .option("checkpointLocation", layout.checkpoint(name))
             .trigger(**trigger.options)
             .start()
@@ -135,17 +152,25 @@ def start_telemetry_job(
     fused: bool = True,
     archive_trigger: Trigger | None = None,
     metrics_trigger: Trigger | None = None,
-    metrics_target: jdbc.JdbcTarget | None = None,
+    database: jdbc.JdbcTarget | None = None,
+    batch_ids: bool = True,
 ) -> list[StreamingQuery]:
     """Start the raw archive and the metric queries; they run concurrently.
 
-    With ``metrics_target`` the three metric tables are appended to that
-    database instead of Parquet batch tables.
+    With ``database`` all four tables are kept there instead of in files, and
+    missing ones are created.  Revisions of a window are appended; without
+    ``batch_ids`` the metric tables have no column that tells them apart.
     """
     archive_trigger = archive_trigger or Trigger.every(settings.triggers.raw_archive)
     metrics_trigger = metrics_trigger or Trigger.every(settings.triggers.metrics)
-    sinks = metric_sinks(layout, metrics_target)
-    return [start_raw_archive(messages, layout, archive_trigger)] + start_metrics(
+    sinks = metric_sinks(layout, database, batch_ids)
+    if database is not None:
+        spark = messages.sparkSession
+        jdbc.prepare_commits(spark, database)
+        jdbc.ensure_table(spark, database, "data", READING_SCHEMA)
+        for table in sinks.values():
+            jdbc.ensure_table(spark, database, table.name, table.stored_schema())
+    return [start_raw_archive(messages, layout, archive_trigger, database=database)] + start_metrics(
         messages, layout, metrics_trigger, settings, fused, sinks
     )
 

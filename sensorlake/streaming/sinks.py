@@ -9,8 +9,10 @@ table with a ``batch_id`` column, which orders revisions of the same key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,26 +48,44 @@ class BatchTable:
         return reader.option("basePath", self.path).parquet(self.path)
 
 
-class JdbcBatchTable:
-    """The same changelog in a database table; a ``batch_id`` column marks each revision.
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A database table that a stream appends to; with ``batch_ids`` a column orders the revisions of a key."""
 
-    JDBC writes cannot replace a batch atomically, so a retried batch may be
-    stored twice; readers collapse identical (key, batch_id) copies.
-    """
+    target: jdbc.JdbcTarget
+    name: str
+    schema: T.StructType
+    batch_ids: bool = True
 
-    def __init__(self, target: jdbc.JdbcTarget, table: str, schema: T.StructType | None = None):
-        self.target = target
-        self.table = table
-        self.schema = schema
+    def stored_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())] * self.batch_ids)
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        jdbc.write_table(df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")), self.target, self.table, "append")
+    def rows(self, df: DataFrame, batch_id: int) -> DataFrame:
+        return df.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).select(*self.stored_schema().names)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = None
-        if self.schema is not None:
-            schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        return jdbc.read_table(spark, self.target, self.table, schema)
+        return jdbc.read_table(spark, self.target, self.name, self.stored_schema())
+
+
+def append_to_database(tables: dict[str, tuple[DatabaseTable, Callable[[DataFrame], DataFrame]]]):
+    """A ``foreachBatch`` function that appends one micro-batch to database tables, all of them once.
+
+    Tasks write the rows next to their tables; one transaction then moves them
+    in and notes the batch.  A crash before it leaves the tables as they were,
+    and a batch that is run again after it finds itself noted.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        items = list(tables.values())
+        with _computed_once(batch, len(items)), ThreadPoolExecutor(max_workers=len(items)) as pool:
+            staged = [pool.submit(jdbc.stage_batch, table.rows(project(batch), batch_id), table.target, table.name) for table, project in items]
+            for s in staged:
+                s.result()
+        jdbc.commit_batch(spark, items[0][0].target, {table.name: table.stored_schema().names for table, _ in items}, stream, batch_id)
+
+    return write
 
 
 def latest_revision(changelog: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
@@ -81,7 +101,21 @@ def latest_revision(changelog: DataFrame, keys: Sequence[str], order: str = "bat
     return out.select(*keys, *[F.col("_r")[c].alias(c) for c in others])
 
 
-def fan_out(tables: dict[str, tuple[BatchTable | JdbcBatchTable, Callable[[DataFrame], DataFrame]]]):
+@contextmanager
+def _computed_once(batch: DataFrame, uses: int) -> Iterator[None]:
+    """Keep a batch that several writes read, so that the stateful plan behind it runs once."""
+    if uses == 1:
+        yield
+        return
+    batch.persist()
+    try:
+        batch.count()
+        yield
+    finally:
+        batch.unpersist()
+
+
+def fan_out(tables: dict[str, tuple[BatchTable, Callable[[DataFrame], DataFrame]]]):
     """A ``foreachBatch`` function writing one micro-batch to several tables.
 
     With more than one table the batch is persisted once, so the aggregation
@@ -91,21 +125,10 @@ def fan_out(tables: dict[str, tuple[BatchTable | JdbcBatchTable, Callable[[DataF
 
     def write(batch: DataFrame, batch_id: int) -> None:
         items = list(tables.values())
-        if len(items) == 1:
-            table, project = items[0]
-            table.write(project(batch), batch_id)
-            return
-        batch.persist()
-        try:
-            # Materialise the cache before the concurrent writes, so the
-            # stateful plan behind the batch runs exactly once.
-            batch.count()
-            with ThreadPoolExecutor(max_workers=len(items)) as pool:
-                futures = [pool.submit(table.write, project(batch), batch_id) for table, project in items]
-                for f in futures:
-                    f.result()
-        finally:
-            batch.unpersist()
+        with _computed_once(batch, len(items)), ThreadPoolExecutor(max_workers=len(items)) as pool:
+            futures = [pool.submit(table.write, project(batch), batch_id) for table, project in items]
+            for f in futures:
+                f.result()
 
     return write
 

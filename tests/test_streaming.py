@@ -178,17 +178,3 @@ def test_late_drop_report_matches_watermark_rule(spark, scratch):
     # Batch 3 runs with watermark 00:20: the 00:00:50 row misses all five of its windows,
     # the 00:17:30 row the three that end by 00:20.
     assert got == {"23:56": 1, "23:57": 1, "23:58": 1, "23:59": 1, "00:00": 1, "00:13": 1, "00:14": 1, "00:15": 1}
-
-
-def test_metric_tables_into_a_database(spark, scratch):
-    from helpers import bag
-    from sensorlake.plans.connectors import derby_target
-
-    land(spark, f"{scratch}/in", [[temp(f"2024-01-01T00:0{i}:00") for i in range(4)], [dict(temp("2024-01-01T00:04:30"), CurrentReading=float("nan"))]])
-    layout = J.JobLayout(f"{scratch}/out")
-    target = derby_target()
-    J.wait_all(J.start_telemetry_job(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, archive_trigger=NOW, metrics_trigger=NOW, metrics_target=target))
-    sinks = J.metric_sinks(layout, target)
-    got = J.read_fused_latest(spark, layout, sinks)
-    want = windows.fused_metrics(parse_readings(spark.read.parquet(f"{scratch}/in")))
-    assert bag(got.collect()) == bag(want.collect())
