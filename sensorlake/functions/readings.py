@@ -36,16 +36,57 @@ def reading_schema(fields=None, location_as_text: bool = False):
     return T.StructType([f for f in base.fields if f.name in wanted])
 
 
+# A date and a time of day, with an optional fraction and an optional offset from UTC.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+# Seconds since 1970 of the years 1 to 9999.
+_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
+def one_object(text: Column, item: str) -> Column:
+    """The one JSON object that ``text`` consists of, parsed as type ``item``; NULL for anything else.
+
+    The object is read as the only item of a list, because a parse of the bare
+    text would stop at the end of its first object and ignore what follows.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{item}>", {"allowSingleQuotes": "false"})
+    complete = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+    return F.when(complete, F.get(F.transform(F.array(items), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0)))
+
+
+def json_kind(value: Column) -> Column:
+    """What a JSON value was sent as: string, number, boolean, null, array or object."""
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+    return F.coalesce(F.element_at(F.create_map(*(F.lit(x) for pair in names.items() for x in pair)), kind), F.lit("number"))
+
+
+def _sent_text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def _sent_time(value: Column) -> Column:
+    text, seconds = F.try_variant_get(value, "$", "string"), F.try_variant_get(value, "$", "long")
+    kind = F.schema_of_variant(value)
+    return F.when(kind == "STRING", F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))).when(
+        (kind == "BIGINT") & seconds.between(*_SECONDS), F.timestamp_seconds(seconds)
+    )
+
+
 def parse_payload(value: str | Column = "value", location_as_text: bool = False, fields=None) -> Column:
     """Permissive JSON parse of a message value into the reading struct.
 
     Field names match exactly; a field of the wrong type is NULL on its own;
-    a NULL, empty or broken value (single-quoted names included) gives an
-    all-NULL reading.  Timestamps
-    without an offset are UTC (the session zone), offsets are converted,
-    integers are epoch seconds.
+    a value that is not one complete JSON object (NULL, empty, cut off, with
+    single quotes or with more text behind it) gives an all-NULL reading.
+    Timestamps without an offset are UTC (the session zone), offsets are
+    converted, integers are epoch seconds.
     """
-    return F.from_json(payload_text(value), reading_schema(fields, location_as_text), {"allowSingleQuotes": "false"})
+    kinds = {f.name: f.dataType.simpleString() for f in reading_schema(fields, location_as_text)}
+    # Text and times are told from other types by how they were sent.
+    as_sent = {"string": _sent_text, "timestamp": _sent_time}
+    item = ", ".join(f"{name}: {'variant' if kind in as_sent else kind}" for name, kind in kinds.items())
+    convert = lambda r: F.named_struct(*(x for name, kind in kinds.items() for x in (F.lit(name), as_sent.get(kind, lambda v: v)(r[name]))))
+    return F.get(F.transform(F.array(one_object(payload_text(value), f"struct<{item}>")), convert), F.lit(0))
 
 
 def normalized_status(raw: str | Column = "Status") -> Column:

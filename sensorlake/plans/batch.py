@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import devices, logs, messages, registry, reports, windows
+from ..operators import devices, incidents, logs, messages, payloads, registry, reports, windows
 from ..operators.quantiles import exact_median
 from ..schema import READING_COLUMNS
 from ..settings import HOURLY
@@ -337,6 +337,16 @@ def sensor_daily_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.sensor_daily_report(registry.with_current_group(enriched, current))
 
 
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Threshold breaches as incidents per device: when each began and cleared, and how bad it got."""
+    return incidents.alert_incidents(_readings(spark, root, fields=["DeviceId", "Status", "CurrentReading", "BatteryLevel", "Timestamp"]))
+
+
+def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that devices really send, with type, frequency and first and last sighting, against the declared schema."""
+    return payloads.payload_fields(_messages(spark, root, ["topic", "broker_time", "value"]))
+
+
 # ---- device logs and the anomaly rule -----------------------------------------------
 
 

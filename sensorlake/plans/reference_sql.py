@@ -27,17 +27,17 @@ WITH raw AS (
   FROM obj
 )
 SELECT topic, "partition", "offset", broker_time, "key", headers, value,
-  CASE WHEN t_id = 'VARCHAR' THEN json_extract_string(j, '$."DeviceId"') WHEN t_id NOT IN ('NULL') THEN json_extract(j, '$."DeviceId"')::VARCHAR END AS DeviceId,
-  CASE WHEN t_model = 'VARCHAR' THEN json_extract_string(j, '$."DeviceModel"') WHEN t_model NOT IN ('NULL') THEN json_extract(j, '$."DeviceModel"')::VARCHAR END AS DeviceModel,
-  CASE WHEN t_type = 'VARCHAR' THEN json_extract_string(j, '$."DeviceType"') WHEN t_type NOT IN ('NULL') THEN json_extract(j, '$."DeviceType"')::VARCHAR END AS DeviceType,
-  CASE WHEN t_status = 'VARCHAR' THEN json_extract_string(j, '$."Status"') WHEN t_status NOT IN ('NULL') THEN json_extract(j, '$."Status"')::VARCHAR END AS Status,
+  CASE WHEN t_id = 'VARCHAR' THEN json_extract_string(j, '$."DeviceId"') END AS DeviceId,
+  CASE WHEN t_model = 'VARCHAR' THEN json_extract_string(j, '$."DeviceModel"') END AS DeviceModel,
+  CASE WHEN t_type = 'VARCHAR' THEN json_extract_string(j, '$."DeviceType"') END AS DeviceType,
+  CASE WHEN t_status = 'VARCHAR' THEN json_extract_string(j, '$."Status"') END AS Status,
   CASE WHEN t_reading IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(json_extract(j, '$."CurrentReading"')::VARCHAR AS FLOAT)
        WHEN t_reading = 'VARCHAR' AND json_extract_string(j, '$."CurrentReading"') = '__NaN__' THEN 'NaN'::FLOAT END AS CurrentReading,
   CASE WHEN t_battery IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(json_extract(j, '$."BatteryLevel"')::VARCHAR AS FLOAT)
        WHEN t_battery = 'VARCHAR' AND json_extract_string(j, '$."BatteryLevel"') = '__NaN__' THEN 'NaN'::FLOAT END AS BatteryLevel,
   CASE WHEN t_loc IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(json_extract(j, '$."Location"')::VARCHAR AS FLOAT) END AS Location,
   CASE WHEN t_loc = 'VARCHAR' THEN json_extract_string(j, '$."Location"') END AS location_text,
-  CASE WHEN t_ts = 'VARCHAR' THEN try_cast(json_extract_string(j, '$."Timestamp"') AS TIMESTAMPTZ)
+  CASE WHEN t_ts = 'VARCHAR' AND regexp_matches(json_extract_string(j, '$."Timestamp"'), '^\d{4}-\d\d-\d\d[T ]\d\d:\d\d') THEN try_cast(json_extract_string(j, '$."Timestamp"') AS TIMESTAMPTZ)
        WHEN t_ts IN ('BIGINT', 'UBIGINT') THEN to_timestamp(json_extract(j, '$."Timestamp"')::BIGINT) END AS "Timestamp",
   j IS NULL AS unparseable
 FROM f
@@ -646,3 +646,63 @@ SELECT DeviceId, count(*)::BIGINT AS n_readings,
 FROM v GROUP BY 1
 """
 )
+
+ALERT_INCIDENTS_SQL = (
+    "WITH readings AS ("
+    + PARSED_READINGS_SQL
+    + r"""), tested AS (
+  SELECT DeviceId, "Timestamp" AS seen_at, 'high_reading' AS alert_type, CurrentReading > 30 AS breach, CurrentReading AS v
+  FROM readings WHERE CurrentReading IS NOT NULL
+  UNION ALL SELECT DeviceId, "Timestamp", 'critical_battery', BatteryLevel < 15, BatteryLevel FROM readings WHERE BatteryLevel IS NOT NULL
+  UNION ALL SELECT DeviceId, "Timestamp", 'error_status', Status = 'ERROR', NULL FROM readings WHERE Status IS NOT NULL
+), instants AS (
+  SELECT DeviceId, alert_type, seen_at, bool_or(breach) AS breach, count(*) FILTER (WHERE breach) AS n,
+    max(v) FILTER (WHERE breach) AS hi, min(v) FILTER (WHERE breach) AS lo
+  FROM tested WHERE DeviceId IS NOT NULL AND seen_at IS NOT NULL GROUP BY ALL
+), numbered AS (
+  SELECT *, lead(seen_at) OVER w AS next_at,
+    row_number() OVER w - row_number() OVER (PARTITION BY DeviceId, alert_type, breach ORDER BY seen_at) AS run
+  FROM instants WINDOW w AS (PARTITION BY DeviceId, alert_type ORDER BY seen_at)
+)
+SELECT DeviceId, alert_type, min(seen_at) AS started_at, max(seen_at) AS last_breach_at, arg_max_null(next_at, seen_at) AS cleared_at,
+  sum(n)::BIGINT AS n_readings, CASE alert_type WHEN 'high_reading' THEN max(hi) ELSE min(lo) END AS worst_value
+FROM numbered WHERE breach GROUP BY DeviceId, alert_type, run
+"""
+)
+
+LANDED_OFFSET_AUDIT_SQL = r"""
+WITH landed AS (
+  SELECT topic, "partition", "offset", count(*) AS n FROM sensor_messages GROUP BY ALL
+), gaps AS (
+  SELECT *, "offset" - lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS gap FROM landed
+)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, sum(n)::BIGINT AS n_rows,
+  count(*) AS n_offsets, max("offset") - min("offset") + 1 - count(*) AS n_missing, (sum(n) - count(*))::BIGINT AS n_repeated,
+  count(*) FILTER (WHERE gap > 0) AS n_gaps, coalesce(max(gap), 0) AS longest_gap
+FROM gaps GROUP BY topic, "partition"
+"""
+
+PAYLOAD_SCHEMA_DRIFT_SQL = (
+    "WITH readings AS ("
+    + PARSED_READINGS_SQL
+    + r"""), objects AS (
+  SELECT row_number() OVER () AS id, topic, broker_time, DeviceId,
+    regexp_replace(decode(value), ':\s*NaN\s*([,}])', ':0\1', 'g')::JSON AS j
+  FROM readings WHERE NOT unparseable
+), fields AS (
+  SELECT id, topic, broker_time, DeviceId, unnest(json_keys(j)) AS field, j FROM objects
+), typed AS (
+  SELECT DISTINCT id, topic, broker_time, DeviceId, field,
+    CASE json_type(j, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+      WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type
+  FROM fields
+)
+SELECT topic, field, json_type, count(*) AS n_messages, count(DISTINCT DeviceId) AS n_devices,
+  min(broker_time) AS first_seen, max(broker_time) AS last_seen,
+  field IN ('DeviceId', 'DeviceModel', 'DeviceType', 'Status', 'CurrentReading', 'BatteryLevel', 'Location', 'Timestamp') AS declared,
+  CASE WHEN field IN ('DeviceId', 'DeviceModel', 'DeviceType', 'Status') THEN json_type IN ('string', 'null')
+    WHEN field IN ('CurrentReading', 'BatteryLevel', 'Location') THEN json_type IN ('number', 'null')
+    WHEN field = 'Timestamp' THEN json_type IN ('string', 'number', 'null') END AS type_fits
+FROM typed GROUP BY topic, field, json_type
+"""
+)

@@ -30,8 +30,24 @@ def test_field_edge_cases(spark):
     assert parse_one(spark, '{"Timestamp": "not a time"}')["Timestamp"] is None
 
 
+def test_text_and_times_must_be_sent_as_such(spark):
+    for sent in ("123", "true", '{"x": 1}', "[1]", "1.5", "null"):
+        r = parse_one(spark, f'{{"DeviceId": {sent}, "Status": {sent}, "CurrentReading": 1.0}}')
+        assert (r["DeviceId"], r["Status"], r["CurrentReading"]) == (None, None, 1.0)
+    times = ['"12:30"', '"2024"', '"2024-01"', '"1704110430"', "1704110430.5", "true", '" "', "99999999999999999", '"2024-13-01T00:00:00"']
+    rows = M.parse_readings(messages(spark, [f'{{"DeviceId": "a", "Timestamp": {t}}}' for t in times])).collect()
+    assert [(r["DeviceId"], r["Timestamp"]) for r in rows] == [("a", None)] * len(times)
+    assert parse_one(spark, '{"Timestamp": "2024-01-01T12:00:30.5Z"}')["Timestamp"] == dt.datetime(2024, 1, 1, 12, 0, 30, 500000)
+
+
+def test_location_must_be_text(spark):
+    df = messages(spark, ['{"Location": [1,2]}', '{"Location": 48.5}', '{"Location": "(1, 2)"}'])
+    assert [tuple(r)[2:] for r in M.location_view(df).collect()] == [(None, None, None), (None, None, None), ("(1, 2)", 1.0, 2.0)]
+
+
 def test_bad_payloads_keep_their_row(spark):
-    payloads = ['{"DeviceId": "a", "Curr', "", None, "[1, 2]", '"text"', "{'DeviceId': 'a'}"]
+    whole = '{"DeviceId": "a"}'
+    payloads = ['{"DeviceId": "a", "Curr', "", None, "[1, 2]", '"text"', "{'DeviceId': 'a'}", whole + " x", whole + whole, whole + "," + whole, whole + "]"]
     rows = M.parse_readings(messages(spark, payloads)).collect()
     assert len(rows) == len(payloads)
     assert all(all(v is None for v in r) for r in rows)

@@ -52,6 +52,9 @@ CASES = {
     "sensor_daily_report": (batch.sensor_daily_report, R.SENSOR_DAILY_REPORT_SQL),
     "anomaly_rule_quality": (batch.anomaly_rule_quality, R.ANOMALY_RULE_QUALITY_SQL),
     "metric_invariants_check": (batch.metric_invariants_check, R.METRIC_INVARIANTS_CHECK_SQL),
+    "alert_incidents": (batch.alert_incidents, R.ALERT_INCIDENTS_SQL),
+    "payload_schema_drift": (batch.payload_schema_drift, R.PAYLOAD_SCHEMA_DRIFT_SQL),
+    "landed_offset_audit": (connectors.landed_offset_audit, R.LANDED_OFFSET_AUDIT_SQL),
     "gateway_health_hourly": (batch.gateway_health_hourly, R.GATEWAY_HEALTH_HOURLY_SQL),
     "battery_drain_rate": (batch.battery_drain_rate, R.BATTERY_DRAIN_RATE_SQL),
 }
