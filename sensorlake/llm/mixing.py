@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.sampling import sample_per_label
+from sensorlake.llm.sampling import fit_in_task, sample_per_label
 from sensorlake.llm.shingles import row_blocks, text_bytes, word_hashes
 from sensorlake.sources.tables import read_table
 
-FEATURE_BITS = 10
-# Bounds of the labelled sample that the driver trains on.
+FEATURE_BITS = 12
+# Bounds of the labelled sample that one task trains on.
 SAMPLE_PER_DOMAIN = 1500
 SAMPLE_MAX_CHARS = 20_000
 MAX_STEPS = 30
@@ -48,9 +48,11 @@ def train_domains(
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(domain_col).cast("string").alias("domain"), F.xxhash64(*labelled.columns).alias("row"))
     rows = rows.where((F.length("text") > 0) & (F.length("text") <= max_chars) & F.col("domain").isNotNull())
-    sample = sample_per_label(rows, "domain", sample_per_domain).toArrow().sort_by([("domain", "ascending"), ("row", "ascending")])
-    if not len(sample):
-        return None
+    return fit_in_task(sample_per_label(rows, "domain", sample_per_domain), _train)
+
+
+def _train(sample: pa.Table) -> DomainModel:
+    sample = sample.sort_by([("domain", "ascending"), ("row", "ascending")])
     domains, label = np.unique(sample.column("domain").to_pylist(), return_inverse=True)
     domains = domains.tolist()
     x = np.concatenate([f for _, f in _features(sample.column("text").combine_chunks())])

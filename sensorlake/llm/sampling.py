@@ -1,7 +1,11 @@
-"""Bounded samples of labelled rows for models that are fitted on the driver."""
+"""Models fitted on bounded samples of labelled rows."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +22,19 @@ def sample_per_label(rows: DataFrame, label_col: str, per_label: int) -> DataFra
     scale = 1 << 30
     bound = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, min(scale, scale * per_label // n))))
     return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(scale)) < F.element_at(bound, F.col(label_col)))
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], object]) -> object:
+    """What ``fit`` makes of a bounded sample, or None if the sample is empty.
+
+    One task reads the sample and fits; only the model comes back, so the
+    driver never holds the sample or what training needs.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = [batch for batch in batches if len(batch)]
+        if filled:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(pa.Table.from_batches(filled)))], pa.binary())], ["model"])
+
+    found = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(found[0].model) if found else None

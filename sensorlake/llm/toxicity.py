@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.gated_network import Adam, Params, gradients, logits, new_params
-from sensorlake.llm.sampling import sample_per_label
+from sensorlake.llm.sampling import fit_in_task, sample_per_label
 from sensorlake.llm.shingles import LETTER, mix, powers, row_blocks, text_bytes, word_bounds
 from sensorlake.sources.tables import read_table
 
@@ -26,7 +26,7 @@ CHARACTER_GROUPS = (3, 5, 7)
 HASH_BITS = 18
 TOXIC_AT = 0.7
 
-# Bounds of the labelled sample that the driver trains on.
+# Bounds of the labelled sample that one task trains on.
 SAMPLE_PER_CLASS = 2000
 SAMPLE_MAX_CHARS = 20_000
 
@@ -51,12 +51,12 @@ def train_toxicity(
     labelled: DataFrame,
     text_col: str = "text",
     label_col: str = "toxic",
-    sample_per_class: int = SAMPLE_PER_CLASS,
+    sample_per_class: int | None = SAMPLE_PER_CLASS,
     max_chars: int = SAMPLE_MAX_CHARS,
     epochs: int = 8,
     seed: int = 7,
 ) -> ToxicityModel | None:
-    """Fit the model on about ``sample_per_class`` texts of each label (0 and 1).
+    """Fit the model on about ``sample_per_class`` texts of each label (0 and 1), or on all rows if None.
 
     The sample does not depend on partitioning; texts over ``max_chars`` are not trained on.  Rows with a
     null text or label are ignored.  Without texts of both labels there is
@@ -67,7 +67,12 @@ def train_toxicity(
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(*labelled.columns).alias("row"))
     rows = rows.where((F.length("text") > 0) & (F.length("text") <= max_chars) & F.col("label").isin(0, 1))
-    sample = sample_per_label(rows, "label", sample_per_class).toArrow().sort_by([("label", "ascending"), ("row", "ascending")])
+    sample = rows if sample_per_class is None else sample_per_label(rows, "label", sample_per_class)
+    return fit_in_task(sample, lambda table: _fit(table, epochs, seed))
+
+
+def _fit(sample: pa.Table, epochs: int, seed: int) -> ToxicityModel | None:
+    sample = sample.sort_by([("label", "ascending"), ("row", "ascending")])
     texts, label = sample.column("text").combine_chunks(), sample.column("label").to_numpy()
     if len(np.unique(label)) < 2:
         return None
@@ -231,15 +236,19 @@ def in_holdout(id_col: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train_on_tables(spark: SparkSession, tables_dir: str) -> ToxicityModel | None:
-    """The model of a folder's ``documents`` and ``labels``, without the held-out third."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").where(~in_holdout())
-    labels = read_table(spark, tables_dir, "labels").where("toxic in (0, 1)").select("doc_id", "toxic")
-    return train_toxicity(docs.join(labels, "doc_id"))
+def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """The model of the ``docs`` that ``labels`` (doc_id, toxic) marks, without the held-out third.
+
+    The sample is drawn from the labels, about ``SAMPLE_PER_CLASS`` ids of
+    each, and goes to the texts; no other text leaves its task.
+    """
+    known = labels.where("toxic in (0, 1)").where(~in_holdout()).select("doc_id", "toxic")
+    picked = F.broadcast(sample_per_label(known, "toxic", SAMPLE_PER_CLASS))
+    return train_toxicity(docs.select("doc_id", "text").join(picked, "doc_id"), sample_per_class=None)
 
 
 def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, and whether its label was held out of training."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = score_toxicity(docs, train_on_tables(spark, tables_dir))
+    scored = score_toxicity(docs, train_on_labels(docs, read_table(spark, tables_dir, "labels")))
     return scored.select("doc_id", in_holdout().alias("held_out"), "score", (F.col("score") >= TOXIC_AT).cast("int").alias("predicted"))
