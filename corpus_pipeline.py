@@ -13,15 +13,14 @@ from sensorlake.llm.decontamination import benchmark_leaks
 from sensorlake.llm.minhash_dedup import near_duplicates
 from sensorlake.llm.mixing import mix_to_targets, train_domains
 from sensorlake.llm.personal_data import find_personal_data, redact
-from sensorlake.llm.toxicity import TOXIC_AT, in_holdout, score_toxicity, train_toxicity
+from sensorlake.llm.toxicity import TOXIC_AT, score_toxicity, train_on_labels
 from sensorlake.session import run_folder
 from sensorlake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents below the toxicity threshold; the model learns from the labelled ones among them."""
-    labels = read_table(spark, tables_dir, "labels").where("toxic in (0, 1)").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").where(~in_holdout()).join(labels, "doc_id"))
+    model = train_on_labels(docs, read_table(spark, tables_dir, "labels"))
     return score_toxicity(docs, model, score_col="_toxicity").where(F.col("_toxicity") < TOXIC_AT).drop("_toxicity")
 
 

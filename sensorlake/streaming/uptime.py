@@ -61,7 +61,7 @@ def start_device_uptime(messages: DataFrame, layout: JobLayout, trigger: Trigger
     table = PeriodTable(layout.table("device_up_periods"))
     return (
         readings.writeStream.outputMode("append")
-        .foreachBatch(lambda batch, batch_id: table.merge(joined_periods(up_periods(batch, gap_seconds)), batch_id))
+        .foreachBatch(lambda batch, batch_id: table.merge(up_periods(batch, gap_seconds), batch_id))
         .option("checkpointLocation", layout.checkpoint("device_up_periods"))
         .trigger(**trigger.options)
         .start()
