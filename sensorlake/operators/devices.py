@@ -8,8 +8,10 @@ its single partial row is shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.readings import is_finite_reading, noise_sigma, normalized_status, seasonal_components
@@ -122,58 +124,74 @@ def device_latest_state(readings: DataFrame) -> DataFrame:
     )
 
 
-def fit_daily_cycle(readings: DataFrame, min_rows: int = 3) -> DataFrame:
+def fit_daily_cycle(readings: DataFrame) -> DataFrame:
     """Per-device least squares of reading ~ intercept + a_sin sin(2 pi h/24) + a_cos cos(2 pi h/24).
 
-    The normal equations need only sums of products, which are combinable
-    aggregates: every device, the busiest included, is reduced map-side to
-    one row of sufficient statistics, and the 3x3 system is solved in column
-    expressions (Cramer's rule).  Residual error follows from the same sums.
+    Readings are first combined per device and minute of the day, so even the
+    busiest device has at most 1,440 rows from there on.  Three different
+    minutes make the fit unique.  Angles count from the device's first minute
+    and readings from their mean, which keeps fits exact when all readings
+    lie within a few minutes.
     """
     valid = readings.where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull() & is_finite_reading())
-    h = F.hour("Timestamp") + F.minute("Timestamp") / F.lit(60.0)
-    ang = F.lit(2 * 3.141592653589793) * h / F.lit(24.0)
-    x = valid.select(
-        "DeviceId",
-        F.col("CurrentReading").cast("double").alias("y"),
-        F.sin(ang).alias("s"),
-        F.cos(ang).alias("c"),
+    y = F.col("CurrentReading").cast("double")
+    minute = F.hour("Timestamp") * 60 + F.minute("Timestamp")
+    per_minute = valid.groupBy("DeviceId", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean"), F.var_pop(y).alias("variance")
+    )
+    device = Window.partitionBy("DeviceId")
+    total = lambda c: F.sum(c).over(device)
+    turn = F.lit(2 * math.pi / 1440)
+    angle = turn * (F.col("minute") - F.col("first"))
+    rows = (
+        per_minute.withColumn("first", F.min("minute").over(device))
+        .withColumn("level", total(F.col("n") * F.col("mean")) / total("n"))
+        # 1 - cos, in a form that stays exact for small angles.
+        .select("*", F.sin(angle).alias("s"), (2 * F.pow(F.sin(angle / 2), 2)).alias("c"), (F.col("mean") - F.col("level")).alias("y"))
     )
-    sums = x.groupBy("DeviceId").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum("s").alias("Ss"),
-        F.sum("c").alias("Sc"),
-        F.sum(F.col("s") * F.col("s")).alias("Sss"),
-        F.sum(F.col("c") * F.col("c")).alias("Scc"),
-        F.sum(F.col("s") * F.col("c")).alias("Ssc"),
-        F.sum("y").alias("Sy"),
-        F.sum(F.col("y") * F.col("s")).alias("Sys"),
-        F.sum(F.col("y") * F.col("c")).alias("Syc"),
-        F.sum(F.col("y") * F.col("y")).alias("Syy"),
+    for name in ("s", "c"):
+        rows = rows.withColumn(name + "_mean", total(F.col("n") * F.col(name)) / total("n"))
+    s, c, n = F.col("s") - F.col("s_mean"), F.col("c") - F.col("c_mean"), F.col("n")
+    products = {"ss": s * s, "cc": c * c, "sc": s * c, "sy": s * F.col("y"), "cy": c * F.col("y")}
+    rows = rows.select("*", *(total(n * product).alias(name) for name, product in products.items()), F.count("*").over(device).alias("minutes"))
+    ss, cc, sc, sy, cy = map(F.col, products)
+    det = ss * cc - sc * sc
+    unique = F.col("minutes") >= 3
+    rows = rows.withColumn("b_sin", F.when(unique, (sy * cc - cy * sc) / det)).withColumn("b_cos", F.when(unique, (cy * ss - sy * sc) / det))
+    residual = F.col("y") - F.col("b_sin") * s - F.col("b_cos") * c
+    fits = rows.groupBy("DeviceId").agg(
+        F.sum("n").alias("n_rows"),
+        F.sqrt(F.sum(n * (F.col("variance") + residual * residual)) / F.sum("n")).alias("rmse"),
+        *(F.max(name).alias(name) for name in ("first", "level", "s_mean", "c_mean", "b_sin", "b_cos")),
     )
-    n, Ss, Sc, Sss, Scc, Ssc = (F.col(c) for c in ["n_rows", "Ss", "Sc", "Sss", "Scc", "Ssc"])
-    Sy, Sys, Syc, Syy = (F.col(c) for c in ["Sy", "Sys", "Syc", "Syy"])
-    n = n.cast("double")
-
-    def det3(a, b, c, d, e, f, g, h_, i):
-        return a * (e * i - f * h_) - b * (d * i - f * g) + c * (d * h_ - e * g)
-
-    # Normal equations: [[n, Ss, Sc], [Ss, Sss, Ssc], [Sc, Ssc, Scc]] @ [b0, bs, bc] = [Sy, Sys, Syc]
-    det = det3(n, Ss, Sc, Ss, Sss, Ssc, Sc, Ssc, Scc)
-    b0 = det3(Sy, Ss, Sc, Sys, Sss, Ssc, Syc, Ssc, Scc) / det
-    bs = det3(n, Sy, Sc, Ss, Sys, Ssc, Sc, Syc, Scc) / det
-    bc = det3(n, Ss, Sy, Ss, Sss, Sys, Sc, Ssc, Syc) / det
-    # Relative tolerance: the system is singular when all readings share one hour-angle pattern.
-    scale = F.greatest(n * Sss * Scc, F.lit(1e-300))
-    solvable = (F.col("n_rows") >= min_rows) & (F.abs(det) > F.lit(1e-9) * scale)
-    sse = Syy - b0 * Sy - bs * Sys - bc * Syc
-    rmse = F.sqrt(F.greatest(sse, F.lit(0.0)) / n)
-    return sums.select(
+    # Back to angles from midnight.
+    b_sin, b_cos, start = F.col("b_sin"), F.col("b_cos"), turn * F.col("first")
+    return fits.select(
         "DeviceId",
         "n_rows",
-        F.when(solvable, b0).alias("intercept"),
-        F.when(solvable, bs).alias("a_sin"),
-        F.when(solvable, bc).alias("a_cos"),
-        F.when(solvable, F.sqrt(bs * bs + bc * bc)).alias("amplitude"),
-        F.when(solvable, rmse).alias("rmse"),
+        (F.col("level") + b_cos - b_sin * F.col("s_mean") - b_cos * F.col("c_mean")).alias("intercept"),
+        (b_sin * F.cos(start) - b_cos * F.sin(start)).alias("a_sin"),
+        (-b_sin * F.sin(start) - b_cos * F.cos(start)).alias("a_cos"),
+        F.sqrt(b_sin * b_sin + b_cos * b_cos).alias("amplitude"),
+        "rmse",
+    )
+
+
+def sensor_drift(archive: DataFrame, readings: DataFrame, current: DataFrame) -> DataFrame:
+    """How far each device's typical adjusted reading moved from the archive to the messages.
+
+    Devices without finite readings in one of the tables are left out;
+    ``last_maintenance`` comes from the current device table.
+    """
+    keys = ["DeviceId", "DeviceType"]
+
+    def levels(source: DataFrame, count: str, level: str) -> DataFrame:
+        finite = adjusted_for_baseline(source).where(F.abs("adjusted") < float("inf"))
+        return exact_median(finite, keys, "adjusted").select(*keys, F.col("n").alias(count), F.col("median").alias(level))
+
+    moved = levels(archive, "n_archive", "archive_level").join(levels(readings, "n_messages", "message_level"), keys)
+    moved = moved.withColumn("drift", F.col("message_level") - F.col("archive_level")).withColumn("drift_sigmas", F.col("drift") / noise_sigma())
+    serviced = current.select(F.col("device_id").alias("_id"), "last_maintenance")
+    return moved.join(serviced, F.lower("DeviceId") == F.col("_id"), "left").select(
+        *keys, "n_archive", "n_messages", "archive_level", "message_level", "drift", "drift_sigmas", "last_maintenance"
     )

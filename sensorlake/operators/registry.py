@@ -58,17 +58,6 @@ def current_devices(registry: DataFrame) -> DataFrame:
     ).select(*REGISTRY_COLUMNS, "n_versions")
 
 
-def merge_versions(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert step over the version store: a set union, so merges are idempotent and order-free.
-
-    The store keeps one row per (device_id, updated_at); the current table is
-    :func:`current_devices` of the store.  Older arrivals therefore never
-    replace newer versions, whatever order the batches come in.
-    """
-    merged = versions(incoming) if existing is None else versions(existing.select(*REGISTRY_COLUMNS).unionByName(incoming.select(*REGISTRY_COLUMNS)))
-    return merged
-
-
 def history(registry: DataFrame) -> DataFrame:
     """Each version with the period it was current: [valid_from, valid_to)."""
     v = versions(registry)

@@ -275,6 +275,12 @@ def fit_signal_model(spark: SparkSession, root: str) -> DataFrame:
     return devices.fit_daily_cycle(tables.archive(spark, root))
 
 
+def sensor_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each device's typical level in the messages has moved from its archive level, and its last maintenance."""
+    current = registry.current_devices(tables.registry(spark, root))
+    return devices.sensor_drift(tables.archive(spark, root), _readings(spark, root, fields=DEVICE_FIELDS), current)
+
+
 def dedupe_archive_rows(spark: SparkSession, root: str) -> DataFrame:
     """Archive rows stored twice by retried writes collapsed to one, with the copy count."""
     return tables.archive(spark, root).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -283,11 +289,6 @@ def dedupe_archive_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---- registry ---------------------------------------------------------------------
 
 
-def device_registry_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current device table: the newest registry version of each device."""
-    return registry.current_devices(tables.registry(spark, root))
-
-
 def device_registry_history(spark: SparkSession, root: str) -> DataFrame:
     """Every registry version with the period in which it was current."""
     return registry.history(tables.registry(spark, root))

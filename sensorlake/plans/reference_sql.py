@@ -706,3 +706,34 @@ SELECT topic, field, json_type, count(*) AS n_messages, count(DISTINCT DeviceId)
 FROM typed GROUP BY topic, field, json_type
 """
 )
+
+BUILD_READING_HISTORY_SQL = (
+    "WITH readings AS (SELECT DeviceId, DeviceModel, DeviceType, Status, CurrentReading, BatteryLevel, location_text, \"Timestamp\", 1 AS sent FROM ("
+    + PARSED_READINGS_SQL
+    + ") UNION ALL SELECT DeviceId, DeviceModel, DeviceType, Status, CurrentReading, BatteryLevel, Location, \"Timestamp\", 0 FROM reading_archive)"
+    + _LOCATED
+    + r"""
+SELECT DeviceId, DeviceModel, DeviceType, "Timestamp", CurrentReading, BatteryLevel, """ + _STATUS + r""" AS status, latitude, longitude, unit,
+  count(*) FILTER (WHERE sent = 0) AS n_archive, count(*) FILTER (WHERE sent = 1) AS n_messages
+FROM located l LEFT JOIN sensor_models c ON l.DeviceType = c.device_type AND l.DeviceModel = c.device_model
+WHERE DeviceId IS NOT NULL AND "Timestamp" IS NOT NULL AND DeviceType IN ('Temperature', 'Humidity') AND CurrentReading IS NOT NULL AND NOT isnan(CurrentReading)
+GROUP BY ALL
+"""
+)
+
+SENSOR_DRIFT_REPORT_SQL = (
+    "WITH s AS ("
+    + SEASONAL_ADJUST_SQL
+    + "), "
+    + _CURRENT_REGISTRY
+    + ", "
+    + _ARCHIVE_ADJUSTED
+    + r""", levels AS (
+  SELECT DeviceId, DeviceType, 'archive' AS source, adjusted FROM a UNION ALL SELECT DeviceId, DeviceType, 'messages', adjusted FROM s)
+, l AS (SELECT DeviceId, DeviceType, source, count(*) AS n, median(adjusted) AS level FROM levels WHERE DeviceId IS NOT NULL AND isfinite(adjusted) GROUP BY ALL)
+SELECT x.DeviceId, x.DeviceType, x.n AS n_archive, y.n AS n_messages, x.level AS archive_level, y.level AS message_level,
+  y.level - x.level AS drift, (y.level - x.level) / CASE WHEN x.DeviceType = 'Temperature' THEN 0.5 ELSE 1.0 END AS drift_sigmas, c.last_maintenance
+FROM l x JOIN l y ON x.DeviceId = y.DeviceId AND x.DeviceType = y.DeviceType AND x.source = 'archive' AND y.source = 'messages'
+LEFT JOIN current_devices c ON lower(x.DeviceId) = c.device_id
+"""
+)

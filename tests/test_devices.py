@@ -85,18 +85,39 @@ def registry_rows(spark):
     )
 
 
-def test_registry_upsert_is_order_free_and_idempotent(spark):
+def test_device_table_is_order_free_and_rewrites_only_touched_buckets(spark, scratch):
+    import os
+
+    from sensorlake.streaming.device_table import DeviceTable
+
     reg = registry_rows(spark)
     direct = sorted(map(tuple, registry.current_devices(reg).collect()))
-    first, second = reg.limit(2), reg.subtract(reg.limit(2)).unionByName(reg.where(F.col("device_id") == "aaaa"))
-    store = registry.merge_versions(None, second)
-    store = registry.merge_versions(store, first)
-    store = registry.merge_versions(store, reg)
-    merged = sorted(map(tuple, registry.current_devices(store).collect()))
-    assert merged == direct
-    cur = {r["device_id"]: r for r in registry.current_devices(reg).collect()}
+    newest, rest = reg.where("status = 'OFF'"), reg.where("status = 'ON'")
+    table = DeviceTable(f"{scratch}/devices", buckets=64)
+    for k, batch in enumerate([newest, rest, reg]):
+        table.upsert(batch, k)
+    assert sorted(map(tuple, table.read(spark).collect())) == direct
+    cur = {r["device_id"]: r for r in table.read(spark).collect()}
     assert cur["aaaa"]["status"] == "OFF" and cur["aaaa"]["n_versions"] == 2
 
+    files = lambda: {f"{folder}/{f}" for folder, _, names in os.walk(table.path) for f in names if f.endswith(".parquet")}
+    before = files()
+    table.upsert(reg.where("device_id = 'bbbb'"), 3)
+    assert len(before - files()) == 1 and len(before & files()) == 1
+
+
+def test_fit_is_unique_with_three_minutes_of_the_day(spark):
+    times = ["09:00", "09:05", "09:10"]
+    rows = [reading("near", value=v, when=f"2024-01-01T{t}:20") for t, v in zip(times, (20.0, 21.0, 23.0))]
+    rows += [reading("two", value=v, when=f"2024-01-0{d}T{t}:00") for d, t, v in [(1, "09:00", 1.0), (2, "09:00", 2.0), (3, "10:00", 3.0)]]
+    out = {r["DeviceId"]: r for r in devices.fit_daily_cycle(readings(spark, rows)).collect()}
+    angles = [2 * math.pi * (9 + m / 60) / 24 for m in (0, 5, 10)]
+    exact = np.linalg.solve([[1, math.sin(a), math.cos(a)] for a in angles], [20.0, 21.0, 23.0])
+    near = out["near"]
+    assert (near["intercept"], near["a_sin"], near["a_cos"]) == pytest.approx(tuple(exact), rel=1e-6)
+    assert near["rmse"] == pytest.approx(0, abs=1e-6)
+    assert out["two"]["n_rows"] == 3 and out["two"]["intercept"] is None and out["two"]["rmse"] is None
+
 
 def test_history_and_as_of(spark):
     hist = registry.history(registry_rows(spark))

@@ -36,7 +36,7 @@ CASES = {
     "battery_depletion": (batch.battery_depletion, R.BATTERY_DEPLETION_SQL),
     "device_latest_state": (batch.device_latest_state, R.DEVICE_LATEST_STATE_SQL),
     "unregistered_devices": (batch.unregistered_devices, R.UNREGISTERED_DEVICES_SQL),
-    "device_registry_upsert": (batch.device_registry_upsert, R.DEVICE_REGISTRY_UPSERT_SQL),
+    "device_registry_upsert": (connectors.device_registry_upsert, R.DEVICE_REGISTRY_UPSERT_SQL),
     "silent_devices": (batch.silent_devices, R.SILENT_DEVICES_SQL),
     "group_hourly_metrics": (batch.group_hourly_metrics, R.GROUP_HOURLY_METRICS_SQL),
     "readings_with_registry_as_of": (batch.readings_with_registry_as_of, R.READINGS_WITH_REGISTRY_AS_OF_SQL),
@@ -55,6 +55,8 @@ CASES = {
     "alert_incidents": (batch.alert_incidents, R.ALERT_INCIDENTS_SQL),
     "payload_schema_drift": (batch.payload_schema_drift, R.PAYLOAD_SCHEMA_DRIFT_SQL),
     "landed_offset_audit": (connectors.landed_offset_audit, R.LANDED_OFFSET_AUDIT_SQL),
+    "build_reading_history": (connectors.build_reading_history, R.BUILD_READING_HISTORY_SQL),
+    "sensor_drift_report": (batch.sensor_drift_report, R.SENSOR_DRIFT_REPORT_SQL),
     "gateway_health_hourly": (batch.gateway_health_hourly, R.GATEWAY_HEALTH_HOURLY_SQL),
     "battery_drain_rate": (batch.battery_drain_rate, R.BATTERY_DRAIN_RATE_SQL),
 }

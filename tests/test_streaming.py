@@ -164,17 +164,24 @@ def test_job_stops_when_any_output_fails(spark, scratch):
     assert not healthy.isActive and not failing.isActive
 
 
-def test_late_drop_report_matches_watermark_rule(spark, scratch):
+def test_late_drops_are_what_the_aggregation_left_out(spark, scratch):
     batches = [
         [temp("2024-01-01T00:00:30")],
         [temp("2024-01-01T00:00:40"), temp("2024-01-01T00:30:00")],
+        # In the very next batch the old watermark still holds, and this one counts.
+        [temp("2024-01-01T00:00:45")],
         [temp("2024-01-01T00:30:10")],
         [temp("2024-01-01T00:00:50"), temp("2024-01-01T00:17:30"), temp(None)],
     ]
     land(spark, f"{scratch}/in", batches)
     layout = J.JobLayout(f"{scratch}/out")
-    J.wait_all([S.start_late_data_drops(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, NOW)])
-    got = {r["window_start"].strftime("%H:%M"): r["n_dropped"] for r in S.read_late_data_drops(spark, layout).collect()}
-    # Batch 3 runs with watermark 00:20: the 00:00:50 row misses all five of its windows,
-    # the 00:17:30 row the three that end by 00:20.
-    assert got == {"23:56": 1, "23:57": 1, "23:58": 1, "23:59": 1, "00:00": 1, "00:13": 1, "00:14": 1, "00:15": 1}
+    J.wait_all(J.start_telemetry_job(folder_stream(spark, f"{scratch}/in", max_files_per_trigger=1), layout, archive_trigger=NOW, metrics_trigger=NOW))
+    archive, metrics = J.read_archive(spark, layout), J.read_fused_latest(spark, layout)
+    report = S.late_data_drops(archive, metrics).collect()
+    counted = {r["window_start"]: r["number_of_readings"] for r in metrics.collect()}
+    assert all(r["n_dropped"] == r["n_archived"] - counted.get(r["window_start"], 0) for r in report)
+    got = {r["window_start"].strftime("%H:%M"): r["n_dropped"] for r in report}
+    # The last batch runs with watermark 00:20: its 00:00:50 row misses all five windows, the 00:17:30 row the three that end by then.
+    late = {w: got.get(w) for w in ("00:13", "00:14", "00:15", "00:16", "00:17")}
+    assert late == {"00:13": 1, "00:14": 1, "00:15": 1, "00:16": None, "00:17": None}
+    assert {"23:56", "23:57", "23:58", "23:59", "00:00"} < set(got)
