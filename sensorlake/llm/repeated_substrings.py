@@ -1,10 +1,12 @@
-"""Exact removal of long repeated byte strings, by suffix order within anchored groups.
+"""Exact removal of long repeated byte strings, by longest previous factors within anchored groups.
 
 Every string of ``length`` bytes holds an anchor: the short string in it with
 the smallest hash.  Equal long strings have equal anchors at equal places, so
-only strings around the same anchor are compared.  There the strings are put
-in suffix order; neighbours with a common prefix of ``length`` bytes give each
-position its earlier and later matches.
+only strings around the same anchor are compared.  There the start positions
+are put in suffix order.  The nearest ones before and after a position in that
+order that stand earlier in the corpus hold its longest previous factor: how
+much of what follows occurred before.  The same the other way round tells how
+much occurs again.
 """
 
 from __future__ import annotations
@@ -60,28 +62,71 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) ->
     return tuple(np.concatenate(c) for c in zip(*found)) if found else tuple(np.zeros(0, np.int64) for _ in range(6))
 
 
-def matched_positions(strings: np.ndarray) -> np.ndarray:
-    """Which rows of ``strings`` (rows, length) occur again, from their suffix order."""
-    keys = np.ascontiguousarray(strings).view(f"V{strings.shape[1]}").ravel()
-    _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    return counts[inverse] > 1
+def suffix_order(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``strings`` in byte order, and the bytes that each has in common with the next one."""
+    order = np.ascontiguousarray(strings).view(f"V{strings.shape[1]}").ravel().argsort(kind="stable")
+    common = np.full(max(len(order) - 1, 0), strings.shape[1], np.int32)
+    for at in range(0, len(common), 1 << 15):
+        some = strings[order[at : at + (1 << 15) + 1]]
+        differ = some[1:] != some[:-1]
+        common[at : at + len(differ)][differ.any(axis=1)] = differ.argmax(axis=1)[differ.any(axis=1)]
+    return order, common
+
+
+def longest_previous_factors(order: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For each position, the longest beginning that it shares with an earlier position.
+
+    ``order`` lists the positions in suffix order and ``common`` what neighbours
+    share.  All positions look for their previous and next smaller position at
+    once: they skip blocks of halving size in which every position is later.
+    """
+    longest = np.zeros(len(order), np.int32)
+    for way in (1, -1):
+        place, shared = order[::way].astype(np.int32), np.concatenate([[0], common[::way]]).astype(np.int32)[: len(order)]
+        # Smallest position, and what all neighbours share, in the 1, 2, 4 ... places up to each one.
+        blocks = [(place, shared)]
+        while 2 << (len(blocks) - 1) <= len(place):
+            step = 1 << (len(blocks) - 1)
+            blocks.append(tuple(np.concatenate([b[:step], np.minimum(b[step:], b[:-step])]) for b in blocks[-1]))
+        at, length = np.arange(len(place)) - 1, shared.copy()
+        for k in reversed(range(len(blocks))):
+            least, least_shared = blocks[k]
+            skip = np.flatnonzero((at >= (1 << k) - 1) & (least[at] > place))
+            length[skip] = np.minimum(length[skip], least_shared[at[skip]])
+            at[skip] -= 1 << k
+        found = (at >= 0) & (place[at] < place)
+        longest[place[found]] = np.maximum(longest[place[found]], length[found])
+    return longest
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, contexts_at_once: int = CONTEXTS_AT_ONCE
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = LENGTH,
+    keep_first: bool = False,
+    contexts_at_once: int = CONTEXTS_AT_ONCE,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes starting at two or more places.
 
+    With ``keep_first`` a string's first copy stays: only bytes go that lie in a
+    string which also starts earlier, in a text with a smaller id or further up
+    in the same one.
+
     Texts are UTF-8 bytes and matches never cross texts; overlapping matches
     count, and strings are judged on the input.  Returns the id, ``kept``
     (binary: what is left), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed
-    runs).
+    runs), and ``row``, which is equal for rows equal in id and text: these
+    count as one text, and each of them is returned.
 
-    Null texts are empty, and texts shorter than ``length`` stay whole.  Rows
-    equal in id and text are one row.  An empty table gives an empty result.
+    Null texts are empty, and texts shorter than ``length`` stay whole.  An
+    empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("id", "text"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    # Ids travel with the runs only where the order of texts matters.
+    by_id = ["id"] if keep_first else []
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,10 +135,12 @@ def remove_repeated_substrings(
             for a, b in row_blocks(starts):
                 row, lo, hi, place, anchor, content = anchored_runs(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], length)
                 offset = (starts[a:b] - starts[a])[row]
+                ids = [batch.column("id").take(pa.array(a + row))] if keep_first else []
                 columns = (rows[a + row], (lo - offset).astype(np.int32), (hi - offset).astype(np.int32), (place - offset).astype(np.int32), anchor, content)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "lo", "hi", "place", "anchor", "content"])
+                yield pa.RecordBatch.from_arrays([*ids, *(pa.array(c) for c in columns)], [*by_id, "row", "lo", "hi", "place", "anchor", "content"])
 
-    runs = texts.select("row", "text").mapInArrow(scan, "row long, lo int, hi int, place int, anchor long, content long")
+    schema = "row long, lo int, hi int, place int, anchor long, content long"
+    runs = texts.select(*by_id, "row", "text").mapInArrow(scan, f"id {id_type}, {schema}" if keep_first else schema)
     spot = F.xxhash64("row", "lo")
     shared = (
         runs.groupBy("anchor")
@@ -104,11 +151,13 @@ def remove_repeated_substrings(
 
     # Runs that are equal throughout are settled; of the others one of each kind is compared byte by byte.
     kinds = repeated.groupBy("anchor", "content").agg(
-        (F.min(spot) != F.max(spot)).alias("whole"), F.max("mixed").alias("mixed"), F.min(F.struct("row", "lo", "hi", "place")).alias("one")
+        (F.min(spot) != F.max(spot)).alias("whole"), F.max("mixed").alias("mixed"), F.min(F.struct(*by_id, "row", "lo", "hi", "place")).alias("one")
     )
-    partial = _partial_matches(texts, kinds.where("mixed").select("anchor", "content", "one.*"), length, contexts_at_once)
-    matches = kinds.select("anchor", "content", "whole").join(partial, ["anchor", "content"], "left").where("whole OR starts IS NOT NULL")
-    spans = F.when(F.col("whole"), F.array(F.struct(F.col("lo").alias("a"), (F.col("hi") + length).alias("b")))).otherwise(
+    partial = _partial_matches(texts.select("row", "text"), kinds.where("mixed").select("anchor", "content", "one.*"), length, keep_first, contexts_at_once)
+    first = F.struct("one.row", "one.lo").alias("first")
+    matches = kinds.select("anchor", "content", "whole", first).join(partial, ["anchor", "content"], "left").where("whole OR starts IS NOT NULL")
+    everything = F.struct("row", "lo") != F.col("first") if keep_first else F.col("whole")
+    spans = F.when(everything, F.array(F.struct(F.col("lo").alias("a"), (F.col("hi") + length).alias("b")))).otherwise(
         F.transform("starts", lambda s: F.struct((F.col("lo") + s["a"]).alias("a"), (F.col("lo") + s["b"]).alias("b")))
     )
     removed = repeated.join(matches, ["anchor", "content"]).select("row", F.explode(spans).alias("span")).groupBy("row").agg(F.collect_list("span").alias("spans"))
@@ -132,13 +181,12 @@ def remove_repeated_substrings(
                 ["id", "row", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, row long, kept binary, n_bytes long, n_removed long, n_spans long"
     return texts.join(removed, "row", "left").select("id", "row", "text", "spans").mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
-def _partial_matches(texts: DataFrame, runs: DataFrame, length: int, contexts_at_once: int) -> DataFrame:
-    """For each kind of run, the matched byte ranges relative to its first start."""
+def _partial_matches(texts: DataFrame, runs: DataFrame, length: int, keep_first: bool, contexts_at_once: int) -> DataFrame:
+    """For each kind of run, the matched byte ranges relative to its first start, where its first copy stands."""
     span = length - ANCHOR_BYTES + 1
     parts = runs.groupBy("anchor").agg(F.least(F.ceil(F.count("*") / contexts_at_once), F.lit(span)).cast("int").alias("parts"))
     wanted = runs.groupBy("row").agg(F.collect_list(F.struct("anchor", "content", "lo", "hi", "place")).alias("runs"))
@@ -157,7 +205,10 @@ def _partial_matches(texts: DataFrame, runs: DataFrame, length: int, contexts_at
         counts = np.diff(starts) - length + 1
         owner = np.repeat(np.arange(len(counts)), counts)
         begin = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        hit = matched_positions(np.lib.stride_tricks.sliding_window_view(data, length)[starts[owner] + begin])
+        order, common = suffix_order(np.lib.stride_tricks.sliding_window_view(data, length)[starts[owner] + begin])
+        hit = longest_previous_factors(order, common) == length
+        if not keep_first:
+            hit |= longest_previous_factors(len(order) - 1 - order, common)[::-1] == length
         owner, begin = owner[hit], begin[hit]
         edge = np.flatnonzero((np.diff(owner) != 0) | (np.diff(begin) != 1))
         first, last = np.concatenate([[0], edge + 1])[: len(owner)], np.concatenate([edge, [len(owner) - 1]])[: len(owner)]
@@ -188,7 +239,11 @@ def _partial_matches(texts: DataFrame, runs: DataFrame, length: int, contexts_at
         "data", F.substring("data", F.col("at") + 1, F.col("distance") - near - F.col("at") + length)
     )
     tasks = tasks.where(F.octet_length("data") >= length).select("anchor", "part", "content", "at", "data")
-    found = tasks.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(compare, "anchor long, content long, a int, b int")
+    # Where it matters which copy is the first, strings are compared in the order of the corpus.
+    by_place = ["id", "row", "lo"] if keep_first else []
+    if keep_first:
+        tasks = tasks.join(runs.select("anchor", "content", *by_place), ["anchor", "content"])
+    found = tasks.repartition("anchor", "part").sortWithinPartitions("anchor", "part", *by_place).mapInArrow(compare, "anchor long, content long, a int, b int")
     return found.groupBy("anchor", "content").agg(F.collect_list(F.struct("a", "b")).alias("starts"))
 
 

@@ -9,7 +9,7 @@ from sensorlake.llm.chunk_dedup import chunk_cuts, remove_repeated_chunks
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.lattice_dedup import near_duplicate_vectors
 from sensorlake.llm.minhash_dedup import near_duplicates
-from sensorlake.llm.repeated_substrings import remove_repeated_substrings
+from sensorlake.llm.repeated_substrings import longest_previous_factors, remove_repeated_substrings, suffix_order
 
 # Clashing names: operators must not trip over columns called like their own.
 DOCS = "doc_id long, text string, id string, digest string, family string, row string"
@@ -105,6 +105,36 @@ def test_repeated_substrings_match_brute_force(spark):
     assert remove_repeated_substrings(docs_frame(spark, [])).collect() == []
 
 
+def test_longest_previous_factors_match_brute_force():
+    rng = random.Random(4)
+    shared = lambda a, b: next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    for n in (0, 1, 2, 3, 17, 64, 200):
+        data = np.array([rng.choice(b"ab") for _ in range(n + 12)], np.uint8)
+        strings = np.lib.stride_tricks.sliding_window_view(data, 12)[np.arange(n)]
+        want = [max((shared(strings[j], strings[i]) for j in range(i)), default=0) for i in range(n)]
+        assert longest_previous_factors(*suffix_order(strings)).tolist() == want
+
+
+def test_first_copies_of_repeated_substrings_can_stay(spark):
+    rng = random.Random(19)
+    passage = " ".join(words(rng, 90))
+    rows = [(9, passage), (3, "ab" * 300), (None, passage[40:]), (5, "é" * 150), (5, passage)]
+    rows += [(k, " ".join(words(rng, 9)) + passage[k : 330 + k] + " ".join(words(rng, 5)) + passage[: 200 + k]) for k in range(10, 30)]
+    rng.shuffle(rows)
+    for at_once in (2000, 3):
+        found = remove_repeated_substrings(docs_frame(spark, rows), keep_first=True, contexts_at_once=at_once).collect()
+        seen = set()
+        for r in sorted(found, key=lambda r: (r.doc_id is not None, r.doc_id, r.row)):
+            text = next(t.encode() for i, t in rows if i == r.doc_id and len(t.encode()) == r.n_bytes)
+            gone = set()
+            for k in range(len(text) - 199):
+                if text[k : k + 200] in seen:
+                    gone.update(range(k, k + 200))
+                seen.add(text[k : k + 200])
+            assert r.kept == bytes(b for k, b in enumerate(text) if k not in gone), r.doc_id
+        assert len(found) == len(rows)
+
+
 def test_repeated_chunks_keep_the_first_copy_and_resist_shifts(spark):
     rng = random.Random(3)
     passage = " ".join(words(rng, 200))
