@@ -20,7 +20,7 @@ from sensorlake.sources.tables import read_table
 # A cut is a byte whose hash tops those of so many bytes on either side: chunks average twice that.
 CUT_REACH = 16
 # Shorter runs of repeated chunks are phrases that texts share by chance; they stay.
-MIN_REPEAT = 32
+MIN_REPEAT = 100
 
 _U = np.uint64
 _GEAR = (mix(np.arange(256, dtype=np.uint64) + _U(5)) >> _U(32)).astype(np.uint32)
@@ -46,6 +46,9 @@ def chunk_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         highest[:-step] = np.maximum(highest[:-step], highest[step:])
     inner = gear[CUT_REACH:]
     cuts = np.flatnonzero((inner > highest[: len(inner)]) & (inner >= highest[CUT_REACH + 1 :])) + CUT_REACH + 1
+    # A cut inside a character moves to the character's end.
+    for _ in range(3):
+        cuts = cuts + (data[np.minimum(cuts, len(data) - 1)] & 0xC0 == 0x80) * (cuts < len(data))
     return np.union1d(cuts, starts[1:][np.diff(starts) > 0])
 
 
@@ -84,7 +87,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``removed_bytes``.  The copy in the smallest id, and there the first, stays.
     Chunks average about 33 bytes, so a repeated passage loses all but a piece
     of about that size at each end.  Repeats of less than ``MIN_REPEAT`` bytes
-    stay, unless they are a whole text.
+    stay.
 
     Null and empty texts have no chunks and give an empty text.  Rows that
     repeat an id with the same text are one; with different texts, each is a
@@ -119,12 +122,11 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 data, at, left = text.encode(), 0, []
                 cuts = np.sort(np.array(cuts or [], np.int64))
                 mine = at_row[k] + np.searchsorted(begins[at_row[k] : at_row[k] + n_chunks[k]], cuts)
-                runs = [r for r in _runs(zip(cuts.tolist(), lengths[mine].tolist())) if r[1] - r[0] >= min(MIN_REPEAT, len(data))]
+                runs = [r for r in _runs(zip(cuts.tolist(), lengths[mine].tolist())) if r[1] - r[0] >= MIN_REPEAT]
                 for begin, end, _ in runs:
                     left.append(data[at:begin])
                     at = end
-                # A cut may fall inside a character; what is left of it goes too.
-                out.append(b"".join([*left, data[at:]]).decode("utf-8", "ignore"))
+                out.append(b"".join([*left, data[at:]]).decode())
                 gone.append((sum(n for *_, n in runs), sum(end - begin for begin, end, _ in runs)))
             counts = np.array(gone, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(

@@ -165,3 +165,20 @@ def test_equal_texts_are_cut_alike_behind_any_neighbour():
         starts = np.cumsum([0, len(before), len(text), len(after)])
         cuts = chunk_cuts(np.frombuffer(before + text + after, np.uint8), starts) - len(before)
         assert cuts[(cuts > 0) & (cuts <= len(text))].tolist() == alone.tolist()
+
+
+def test_removed_chunks_leave_whole_characters_and_shared_phrases(spark):
+    rng = random.Random(8)
+    accented = lambda n: " ".join("".join(rng.choices("éßж語🙂ab", k=rng.randint(2, 8))) for _ in range(n))
+    passage, phrase = accented(60), " ".join(words(rng, 12))[:70]
+    rows = [(k, f"{accented(15)} {passage} {accented(15)}") for k in range(20)]
+    rows += [(100 + k, f"{' '.join(words(rng, 30))} {phrase} {' '.join(words(rng, 30))}") for k in range(20)]
+    found = {r.doc_id: r for r in remove_repeated_chunks(docs_frame(spark, rows)).collect()}
+    for i, text in rows:
+        left = found[i].text
+        assert len(left.encode()) == len(text.encode()) - found[i].removed_bytes
+        # What is left is the text's own beginning and end.
+        cut = next((k for k, (a, b) in enumerate(zip(text, left)) if a != b), len(left))
+        assert text.endswith(left[cut:])
+        assert (found[i].removed_bytes > 0.6 * len(passage.encode())) == (0 < i < 100)
+        assert i < 100 or left == text
