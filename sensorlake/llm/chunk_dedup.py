@@ -64,6 +64,8 @@ def _chunk_rows(texts: pa.Array) -> Iterator[tuple]:
             np.cumsum(values[part] * powers(base, len(part)), out=total[1:])
             inverse = powers(_U(pow(int(base), -1, 1 << 64)), len(part) + 1)
             digests.append(mix((total[ends] - total[begins]) * inverse[begins] + (ends - begins).astype(np.uint64)).view(np.int64))
+        # 96 bits tell the chunks of any corpus apart; more would only travel.
+        digests[1] = digests[1].astype(np.int32)
         row = np.searchsorted(rows, begins, "right") - 1
         yield a + row, begins - rows[row], ends - begins, digests
 
@@ -101,9 +103,9 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
         for batch in batches:
             for row, begin, _, (a, b) in _chunk_rows(batch.column("text")):
                 keys = [batch.column(c).take(pa.array(row)) for c in ("id", "row")]
-                yield pa.RecordBatch.from_arrays([*keys, *(pa.array(c) for c in (begin, a, b))], ["id", "row", "begin", "a", "b"])
+                yield pa.RecordBatch.from_arrays([*keys, *(pa.array(c) for c in (begin.astype(np.int32), a, b))], ["id", "row", "begin", "a", "b"])
 
-    chunks = keyed.mapInArrow(cut, f"id {id_type}, row long, begin long, a long, b long")
+    chunks = keyed.mapInArrow(cut, f"id {id_type}, row long, begin int, a long, b int")
     first = chunks.groupBy("a", "b").agg(F.min(F.struct("id", "row", "begin")).alias("first"), F.count("*").alias("n")).where("n > 1")
     # Rows are told apart without their ids, so that these need not travel again.
     first = first.select("a", "b", F.struct("first.row", "first.begin").alias("first"))
