@@ -154,8 +154,8 @@ def remove_repeated_substrings(
         (F.min(spot) != F.max(spot)).alias("whole"), F.max("mixed").alias("mixed"), F.min(F.struct(*by_id, "row", "lo", "hi", "place")).alias("one")
     )
     partial = _partial_matches(texts.select("row", "text"), kinds.where("mixed").select("anchor", "content", "one.*"), length, keep_first, contexts_at_once)
-    first = F.struct("one.row", "one.lo").alias("first")
-    matches = kinds.select("anchor", "content", "whole", first).join(partial, ["anchor", "content"], "left").where("whole OR starts IS NOT NULL")
+    first = [F.struct("one.row", "one.lo").alias("first")] if keep_first else []
+    matches = kinds.select("anchor", "content", "whole", *first).join(partial, ["anchor", "content"], "left").where("whole OR starts IS NOT NULL")
     everything = F.struct("row", "lo") != F.col("first") if keep_first else F.col("whole")
     spans = F.when(everything, F.array(F.struct(F.col("lo").alias("a"), (F.col("hi") + length).alias("b")))).otherwise(
         F.transform("starts", lambda s: F.struct((F.col("lo") + s["a"]).alias("a"), (F.col("lo") + s["b"]).alias("b")))
