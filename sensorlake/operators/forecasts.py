@@ -66,7 +66,8 @@ def forecast_hours(model: DataFrame, start: str, hours: int) -> DataFrame:
 def forecast_quality(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """One row: how the forecasts fared against readings (median error, share inside the range, mean width of the range)."""
     finite = readings.where(F.abs("CurrentReading") < float("inf")).withColumn("hour", F.date_trunc("hour", "Timestamp"))
-    met = finite.select("DeviceId", "hour", F.col("CurrentReading").cast("double").alias("reading")).join(forecasts, ["DeviceId", "hour"])
+    # Forecasts look as small as the model that they unfold from, and would be broadcast, although every device has many hours.
+    met = finite.select("DeviceId", "hour", F.col("CurrentReading").cast("double").alias("reading")).join(forecasts.hint("merge"), ["DeviceId", "hour"])
     return met.agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.percentile_approx(F.abs(F.col("reading") - F.col("forecast")), 0.5, 10_000).alias("median_error"),

@@ -56,3 +56,13 @@ def test_a_device_of_two_types_has_one_model(spark):
     rows = [reading("a", "Humidity", value=50.0), reading("a", value=20.0), reading("a", value=21.0), reading("b", value=float("inf")), reading("c", "Pressure")]
     model = forecasts.learn_levels(readings(spark, rows)).collect()
     assert [(r["DeviceId"], r["DeviceType"], r["n"], r["sigma"]) for r in model] == [("a", "Temperature", 2, 0.5)]
+
+
+def test_forecasts_of_a_large_fleet_are_not_broadcast(spark, scratch, capsys):
+    forecasts.learn_levels(readings(spark, [reading("a", value=20.0)])).write.parquet(scratch + "/model")
+    expected = forecasts.forecast_hours(spark.read.parquet(scratch + "/model"), "2024-01-01 00:00:00", 24)
+    met = readings(spark, [reading("a", value=20.0, when="2024-01-01T12:00:00"), reading("b", value=20.0, when="2024-01-01T12:00:00")])
+    quality = forecasts.forecast_quality(expected, met)
+    assert quality.first()["n_readings"] == 1
+    quality.explain()
+    assert "Broadcast" not in capsys.readouterr().out
