@@ -13,15 +13,17 @@ micro-batch:
   row), so a reader can complete the sequence when the stream stops before
   the watermark passes the last readings.
 
-State and output are per device; an event-time timeout fires when the
-watermark passes the oldest buffered reading, so quiet devices still flush.
+Devices are dealt to a fixed number of groups, and one call handles all the
+devices of a group together, as a call for each device would cost more than its
+few readings.  An event-time timeout fires when the watermark passes the oldest
+buffered reading of a group, so quiet devices still flush.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,83 +48,79 @@ OUT_SCHEMA = T.StructType(
         T.StructField("to_status", T.StringType()),
     ]
 )
-STATE_SCHEMA = T.StructType([T.StructField("anchor", T.StringType()), T.StructField("buffer", T.StringType())])
+# Groups of devices; each has one state, so there should be several for every state partition.
+DEVICE_GROUPS = 128
+# The readings that a group of devices still needs, as an Arrow stream.
+STATE_SCHEMA = T.StructType([T.StructField("rows", T.BinaryType())])
 
 
-def _status_fn():
-    """Build the per-device function.
+def _over_groups(step: Callable):
+    """Build the state function of a group of devices around ``step``.
 
-    Everything it uses is defined inside, so it is shipped to the Python
-    workers by value and does not need this package installed there.
+    ``step`` takes the group's rows (``kind`` is ``new`` for those that just
+    arrived) and the watermark in microseconds, and returns the rows to emit and
+    those to keep, where readings still to be decided are ``pending`` since
+    ``t1``.  All of it is defined inside functions, so it is shipped to the
+    Python workers by value and does not need this package installed there.
     """
-    columns = [f.name for f in OUT_SCHEMA.fields]
-    order = ("ts", "bt", "p", "o")
-
-    def records(pdf: pd.DataFrame) -> list[dict]:
-        return [
-            {
-                "ts": int(r.Timestamp.value // 1000),
-                "bt": int(r.broker_time.value // 1000),
-                "p": int(r.partition),
-                "o": int(r.offset),
-                "s": r.status,
-            }
-            for r in pdf.itertuples(index=False)
-        ]
-
-    def row(device: str, kind: str, rec: dict | None, from_status, to_status) -> dict:
-        return {
-            "DeviceId": device,
-            "kind": kind,
-            "Timestamp": pd.Timestamp(rec["ts"], unit="us") if rec else None,
-            "broker_time": pd.Timestamp(rec["bt"], unit="us") if rec else None,
-            "partition": rec["p"] if rec else None,
-            "offset": rec["o"] if rec else None,
-            "from_status": from_status,
-            "to_status": to_status,
-        }
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        device = key[0]
-        anchor, buffer = None, []
-        if state.exists:
-            a, b = state.get
-            anchor = json.loads(a) if a else None
-            buffer = json.loads(b) if b else []
+        import pyarrow as pa
+
+        parts = [pa.ipc.open_stream(state.get[0]).read_pandas()] if state.exists else []
         if not state.hasTimedOut:
-            for pdf in pdfs:
-                buffer.extend(records(pdf))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        buffer.sort(key=lambda r: tuple(r[k] for k in order))
-        ready = [r for r in buffer if r["ts"] < watermark_us]
-        pending = [r for r in buffer if r["ts"] >= watermark_us]
-        out = []
-        for r in ready:
-            if anchor is not None and anchor["s"] != r["s"]:
-                out.append(row(device, "change", r, anchor["s"], r["s"]))
-            anchor = r
-        if anchor is not None:
-            out.append(row(device, "anchor", anchor, None, anchor["s"]))
-        for r in pending:
-            out.append(row(device, "pending", r, None, r["s"]))
-        if pending:
-            state.update((json.dumps(anchor) if anchor else None, json.dumps(pending)))
-            state.setTimeoutTimestamp(max(pending[0]["ts"] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        elif anchor is not None:
-            state.update((json.dumps(anchor), None))
-        if out:
-            yield pd.DataFrame(out, columns=columns)
+            parts.extend(pdf.assign(kind="new") for pdf in pdfs)
+        watermark_ms = state.getCurrentWatermarkMs()
+        out, kept = step(pd.concat(parts, ignore_index=True), watermark_ms * 1000)
+        table = pa.Table.from_pandas(kept, preserve_index=False)
+        stream = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, table.schema) as writer:
+            writer.write_table(table)
+        state.update((stream.getvalue().to_pybytes(),))
+        pending = kept["t1"][kept["kind"] == "pending"]
+        if len(pending):
+            state.setTimeoutTimestamp(max(int(pending.min()) // 1000 + 1, watermark_ms + 1))
+        if len(out):
+            yield out
 
     return fn
 
 
+def _by_device_group(rows: DataFrame, watermark: str, step: Callable, schema: str) -> DataFrame:
+    """Run ``step`` over the stream ``rows``, which has ``DeviceId`` and ``Timestamp``."""
+    rows = rows.withColumn("device_group", F.pmod(F.xxhash64("DeviceId"), F.lit(DEVICE_GROUPS))).withWatermark("Timestamp", watermark)
+    return rows.groupBy("device_group").applyInPandasWithState(_over_groups(step), schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _status_step():
+    columns = ["DeviceId", "kind", "t1", "broker_micros", "partition", "offset", "status"]
+
+    def step(rows: pd.DataFrame, watermark: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+        rows = rows.assign(later=rows["kind"] != "anchor")
+        rows = rows.sort_values(["DeviceId", "later", "t1", "broker_micros", "partition", "offset"], ignore_index=True)
+        final = ~rows["later"] | (rows["t1"] < watermark)
+        follows = rows["DeviceId"] == rows["DeviceId"].shift()
+        rows["from_status"] = rows["status"].shift()
+        changes = rows[final & follows & (rows["from_status"] != rows["status"])].assign(kind="change")
+        anchor = final & ~(follows & final).shift(-1, fill_value=False)
+        moved = rows["DeviceId"][(rows["kind"] == "new") | (rows["later"] & final)]
+        kept = rows.assign(kind=np.where(anchor, "anchor", "pending"), from_status=None)[anchor | ~final]
+        out = pd.concat([changes, kept[kept["DeviceId"].isin(moved)]])
+        return out[[*columns, "from_status"]], kept[columns]
+
+    return step
+
+
 def start_status_changes(messages: DataFrame, layout: JobLayout, trigger: Trigger, watermark: str = "10 minutes") -> StreamingQuery:
-    readings = parse_readings(messages, keep=["broker_time", "partition", "offset"])
+    readings = parse_readings(messages, keep=["broker_time", "partition", "offset"], fields=["DeviceId", "Status", "Timestamp"])
     rows = readings.select(
-        "DeviceId", "Timestamp", "broker_time", "partition", "offset", normalized_status("Status").alias("status")
+        "DeviceId", "Timestamp", F.unix_micros("Timestamp").alias("t1"), F.unix_micros("broker_time").alias("broker_micros"),
+        "partition", "offset", normalized_status("Status").alias("status"),
     ).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull() & F.col("status").isNotNull())
-    out = rows.withWatermark("Timestamp", watermark).groupBy("DeviceId").applyInPandasWithState(
-        _status_fn(), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    schema = "DeviceId string, kind string, t1 long, broker_micros long, partition int, offset long, status string, from_status string"
+    out = _by_device_group(rows, watermark, _status_step(), schema).select(
+        "DeviceId", "kind", F.timestamp_micros("t1").alias("Timestamp"), F.timestamp_micros("broker_micros").alias("broker_time"),
+        "partition", "offset", "from_status", F.col("status").alias("to_status"),
     )
     return (
         out.writeStream.outputMode("append")
@@ -163,83 +161,55 @@ ACTIVITY_SCHEMA = T.StructType(
         T.StructField("nan_r", T.BooleanType()),
     ]
 )
-ACTIVITY_STATE = T.StructType([T.StructField("session", T.StringType()), T.StructField("buffer", T.StringType())])
 
 
-def _activity_fn(gap_us: int):
-    """Per device: extend or close the open session with readings behind the watermark."""
-
-    columns = [f.name for f in ACTIVITY_SCHEMA.fields]
-
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        device = key[0]
-        session, buffer = None, []
-        if state.exists:
-            s, b = state.get
-            session = json.loads(s) if s else None
-            buffer = json.loads(b) if b else []
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for r in pdf.itertuples(index=False):
-                    # pandas holds NULL and NaN alike, so Spark sends the NULL flag separately.
-                    v = None if r.reading_is_null else float(r.CurrentReading)
-                    buffer.append({"ts": int(r.Timestamp.value // 1000), "v": v})
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        buffer.sort(key=lambda r: r["ts"])
-        ready = [r for r in buffer if r["ts"] < watermark_us]
-        pending = [r for r in buffer if r["ts"] >= watermark_us]
-        out = []
-
-        def row(kind, t1, t2, n=None, sm=None, cnt=None, nan=None):
-            return {
-                "DeviceId": device, "kind": kind,
-                "t1": pd.Timestamp(t1, unit="us") if t1 is not None else None,
-                "t2": pd.Timestamp(t2, unit="us") if t2 is not None else None,
-                "n": n, "sum_r": sm, "cnt_r": cnt, "nan_r": nan,
-            }
-
-        for r in ready:
-            if session is not None and r["ts"] - session["last"] > gap_us:
-                out.append(row("session", session["start"], session["last"], session["n"], session["sum"], session["cnt"], session["nan"]))
-                out.append(row("gap", session["last"], r["ts"]))
-                session = None
-            if session is None:
-                session = {"start": r["ts"], "last": r["ts"], "n": 0, "sum": 0.0, "cnt": 0, "nan": False}
-            session["last"] = max(session["last"], r["ts"])
-            session["n"] += 1
-            v = r["v"]
-            if v is not None:
-                if v != v:
-                    session["nan"] = True
-                else:
-                    session["sum"] += v
-                    session["cnt"] += 1
-        if session is not None:
-            out.append(row("open", session["start"], session["last"], session["n"], session["sum"], session["cnt"], session["nan"]))
-        for r in pending:
-            v = r["v"]
-            out.append(row("pending", r["ts"], None, 1, None if v is None or v != v else v, 0 if v is None or v != v else 1, v is not None and v != v))
-        state.update((json.dumps(session) if session else None, json.dumps(pending) if pending else None))
-        if pending:
-            state.setTimeoutTimestamp(max(pending[0]["ts"] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    return fn
+def _activity_step(gap_us: int):
+    """Extend or close the open session of each device with the readings behind the watermark."""
+    columns = ["DeviceId", "kind", "t1", "t2", "n", "sum_r", "cnt_r", "nan_r"]
+
+    def step(rows: pd.DataFrame, watermark: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+        # A reading is a session of its own until it is joined to the one before.
+        later = rows["kind"] != "open"
+        final = ~later | (rows["t1"] < watermark)
+        moved = rows["DeviceId"][(rows["kind"] == "new") | (later & final)]
+        pending = rows[~final].assign(kind="pending")
+        ready = rows[final].assign(later=later[final]).sort_values(["DeviceId", "later", "t1"], ignore_index=True)
+        if ready.empty:
+            return pending[columns], pending[columns]
+        last = ready.groupby("DeviceId", sort=False)["t2"].cummax().shift(fill_value=0)
+        begins = (ready["DeviceId"] != ready["DeviceId"].shift()) | (ready["t1"] - last > gap_us)
+        at = np.flatnonzero(begins)
+        sessions = ready.loc[at, ["DeviceId", "t1"]].reset_index(drop=True)
+        for column, join in {"t2": np.maximum, "n": np.add, "sum_r": np.add, "cnt_r": np.add, "nan_r": np.logical_or}.items():
+            sessions[column] = join.reduceat(ready[column].to_numpy(), at)
+        closed = sessions["DeviceId"] == sessions["DeviceId"].shift(-1)
+        sessions["kind"] = np.where(closed, "session", "open")
+        gaps = sessions.assign(kind="gap", t1=sessions["t2"], t2=sessions["t1"].shift(-1, fill_value=0))[closed]
+        kept = pd.concat([sessions[~closed], pending])
+        out = pd.concat([sessions[closed], gaps, kept[kept["DeviceId"].isin(moved)]])
+        return out[columns], kept[columns]
+
+    return step
 
 
 def start_activity(messages: DataFrame, layout: JobLayout, trigger: Trigger, gap_minutes: float = 30.0, watermark: str = "10 minutes") -> StreamingQuery:
     """Sessions and silences per device, decided once the watermark passes each reading."""
-    rows = parse_readings(messages).select(
+    reading = F.col("CurrentReading").cast("double")
+    number = reading.isNotNull() & ~F.isnan(reading)
+    rows = parse_readings(messages, fields=["DeviceId", "CurrentReading", "Timestamp"]).select(
         "DeviceId",
         "Timestamp",
-        F.col("CurrentReading").cast("double").alias("CurrentReading"),
-        F.col("CurrentReading").isNull().alias("reading_is_null"),
+        F.unix_micros("Timestamp").alias("t1"),
+        F.unix_micros("Timestamp").alias("t2"),
+        F.lit(1).cast("long").alias("n"),
+        F.when(number, reading).otherwise(0.0).alias("sum_r"),
+        number.cast("long").alias("cnt_r"),
+        (reading.isNotNull() & F.isnan(reading)).alias("nan_r"),
     ).where(F.col("DeviceId").isNotNull() & F.col("Timestamp").isNotNull())
     gap_us = int(gap_minutes * 60 * 1_000_000)
-    out = rows.withWatermark("Timestamp", watermark).groupBy("DeviceId").applyInPandasWithState(
-        _activity_fn(gap_us), ACTIVITY_SCHEMA, ACTIVITY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    schema = "DeviceId string, kind string, t1 long, t2 long, n long, sum_r double, cnt_r long, nan_r boolean"
+    out = _by_device_group(rows, watermark, _activity_step(gap_us), schema)
+    out = out.withColumns({c: F.timestamp_micros(c) for c in ("t1", "t2")})
     return (
         out.writeStream.outputMode("append")
         .foreachBatch(fan_out({"activity": (layout.batch_table("activity"), lambda d: d)}))

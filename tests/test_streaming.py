@@ -185,3 +185,13 @@ def test_late_drops_are_what_the_aggregation_left_out(spark, scratch):
     late = {w: got.get(w) for w in ("00:13", "00:14", "00:15", "00:16", "00:17")}
     assert late == {"00:13": 1, "00:14": 1, "00:15": 1, "00:16": None, "00:17": None}
     assert {"23:56", "23:57", "23:58", "23:59", "00:00"} < set(got)
+
+
+def test_devices_share_their_state(spark, scratch):
+    rows = [{"DeviceId": f"d{i}", "CurrentReading": 1.0, "Timestamp": "2024-01-01T00:00:00"} for i in range(300)]
+    messages(spark, rows).coalesce(1).write.parquet(f"{scratch}/in")
+    layout = J.JobLayout(f"{scratch}/out")
+    query = ordered.start_activity(folder_stream(spark, f"{scratch}/in"), layout, NOW)
+    J.wait_all([query])
+    assert ordered.read_sessions(spark, layout).count() == 300
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= ordered.DEVICE_GROUPS
