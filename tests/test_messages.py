@@ -114,3 +114,12 @@ def test_seen_max_matches_brute_force(spark):
         earlier = [t2 for bt2, t2 in rows if bt2 < bt]
         expect.append((bt.replace(tzinfo=None), t.replace(tzinfo=None), max(earlier).replace(tzinfo=None) if earlier else None))
     assert got == sorted(expect)
+
+
+def test_valid_readings_are_parsed_once(spark, capsys):
+    good = {"DeviceId": "a", "DeviceType": "Humidity", "CurrentReading": 1.5, "Timestamp": "2024-01-01T00:00:00"}
+    valid, rejected = M.split_valid_and_quarantine(messages(spark, [good, {**good, "CurrentReading": None}, "{"]))
+    assert [(r["DeviceId"], r["CurrentReading"]) for r in valid.collect()] == [("a", 1.5)]
+    assert sorted(r["reason"] for r in rejected.collect()) == ["bad_reading", "unparseable"]
+    valid.explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
