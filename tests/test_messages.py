@@ -123,3 +123,18 @@ def test_valid_readings_are_parsed_once(spark, capsys):
     assert sorted(r["reason"] for r in rejected.collect()) == ["bad_reading", "unparseable"]
     valid.explain()
     assert capsys.readouterr().out.count("from_json(") == 1
+
+
+def test_a_filter_on_parsed_fields_does_not_parse_again(spark, capsys):
+    rows = messages(spark, [{"DeviceId": "a", "Timestamp": "2024-01-01T00:00:00"}, {"DeviceId": "b"}, "{"])
+    assert M.parse_readings(rows).count() == 3
+    timed = M.parse_readings(rows, fields=["DeviceId", "Timestamp"]).where("Timestamp IS NOT NULL AND DeviceId IS NOT NULL")
+    assert [r["DeviceId"] for r in timed.collect()] == ["a"]
+    timed.explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
+def test_location_is_a_number_only_if_sent_as_one(spark):
+    sent = ["12.1", "-7", "1e-3", "NaN", '"NaN"', '"-INF"', '"12.5"', '"(1.5, 2.5)"', "true", "null", "[1]"]
+    got = [parse_one(spark, '{"DeviceId": "a", "Location": %s}' % text)["Location"] for text in sent]
+    assert [str(v) for v in got] == [str(v) for v in [12.100000381469727, -7.0, 0.0010000000474974513, float("nan"), float("nan"), float("-inf")] + [None] * 5]
