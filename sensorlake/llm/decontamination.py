@@ -164,7 +164,9 @@ def _passages(texts: pa.Array, items: _Items) -> Iterator[tuple]:
             fits = (nth >= 0) & (nth < passages[row[at]])
             held.append(np.stack([before[row[at][fits]] + nth[fits], term[fits]]))
         passage, term = np.concatenate(held, axis=1)
-        key = np.unique(passage * len(items.terms) + term)
+        # Sorted here, as np.unique hashes the values first, which takes several times as long.
+        key = np.sort(passage * len(items.terms) + term)
+        key = key[np.diff(key, prepend=-1) > 0]
         owner = np.repeat(np.arange(b - a), passages)
         begin = (np.arange(len(owner)) - before[owner]) * PASSAGE_STRIDE
         yield a, single, word_rows, owner, begin, key // len(items.terms), key % len(items.terms)

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -115,6 +116,14 @@ def test_benchmark_of_more_than_a_million_terms():
     assert (decontamination._find(items.terms, items) == np.arange(len(items.terms))).all()
 
 
+def test_passages_list_each_term_once_in_order():
+    items = decontamination._items(pd.DataFrame({"item": [1], "text": ["d c b a"], "answer": [None]}))
+    (_, _, _, owner, _, passage, term), = decontamination._passages(pa.array(["a b a b a", None, "b b " * 30]), items)
+    assert owner.tolist() == [0, 2, 2, 2] and set(passage) == {0, 1, 2, 3}
+    listed = list(zip(passage.tolist(), term.tolist()))
+    assert listed == sorted(set(listed))
+
+
 def test_long_benchmark_items_are_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "WORDS_PER_BLOCK", 500)
     rng = random.Random(16)
