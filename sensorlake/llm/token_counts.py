@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,35 +31,76 @@ def section_token_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "
 
     @F.arrow_udf("array<struct<start: long, end: long, n_tokens: long>>")
     def count(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(definition)
-        out = []
+        tokenizer, n_bytes = _tokenizer(definition)
+        n_sections, columns = [0], [np.zeros((3, 0), np.int64)]
         rows = texts.to_pylist()
         for k in range(0, len(rows), 64):
             part = [t or "" for t in rows[k : k + 64]]
-            for text, encoded in zip(part, tokenizer.encode_batch(part, add_special_tokens=False)):
+            for text, spans in zip(part, token_spans(tokenizer, n_bytes, part)):
                 bounds = section_bounds(text, section_end)
-                owner = token_sections(np.array(encoded.offsets, np.int64).reshape(-1, 2), bounds)
-                tokens = np.bincount(owner, minlength=len(bounds) - 1) if len(bounds) > 1 else []
-                out.append([{"start": int(a), "end": int(b), "n_tokens": int(n)} for a, b, n in zip(bounds[:-1], bounds[1:], tokens)])
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("n_tokens", pa.int64())])))
+                tokens = np.bincount(token_sections(spans, bounds), minlength=len(bounds) - 1)[: len(bounds) - 1]
+                n_sections.append(len(tokens))
+                columns.append(np.stack([bounds[:-1], bounds[1:], tokens]))
+        sections = pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(columns, axis=1)], ["start", "end", "n_tokens"])
+        return pa.ListArray.from_arrays(np.cumsum(n_sections, dtype=np.int32), sections)
 
     return docs.withColumn(counts_col, count(F.col(text_col).cast("string")))
 
 
-_loaded: dict[str, object] = {}
+_loaded: dict[str, tuple] = {}
 
 
-def _tokenizer(definition: str):
-    """One tokenizer per worker process."""
+def _tokenizer(definition: str) -> tuple:
+    """One tokenizer per worker process, and the bytes of each of its tokens if these add up to any text, else None."""
     if definition not in _loaded:
         from tokenizers import Tokenizer
 
+        # Spark runs a task on every core, so more threads in each would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _loaded.clear()
-        _loaded[definition] = Tokenizer.from_str(definition)
-        _loaded[definition].encode_special_tokens = True
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        _loaded[definition] = tokenizer, _token_bytes(tokenizer, json.loads(definition))
     return _loaded[definition]
 
 
+def _token_bytes(tokenizer, parts: dict) -> np.ndarray | None:
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    split, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and model.get("type") == "BPE"
+    changed = [parts.get(k) for k in ("normalizer", "post_processor", "truncation", "padding")]
+    changed += [model.get(k) for k in ("unk_token", "continuing_subword_prefix", "end_of_word_suffix")]
+    # Added tokens that are not special are matched in texts, with white space around them if they say so.
+    changed += [t for t in parts.get("added_tokens") or [] if not t["special"]]
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    if not plain or any(changed) or not set(ByteLevel.alphabet()) <= set(vocabulary):
+        return None
+    n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    # A byte-level token is written with one character for each of its bytes.
+    n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return n_bytes
+
+
+def token_spans(tokenizer, n_bytes: np.ndarray | None, texts: list[str]) -> Iterator[np.ndarray]:
+    """First and end character of every token of each text; a token with a part of a character spans all of it.
+
+    Where the bytes of tokens add up to the text, its spans follow from them,
+    which is faster than to have the tokenizer keep track of them.
+    """
+    if n_bytes is None:
+        for encoded in tokenizer.encode_batch(texts, add_special_tokens=False):
+            yield np.array(encoded.offsets, np.int64).reshape(-1, 2)
+        return
+    for text, encoded in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        ends = np.cumsum(n_bytes[np.array(encoded.ids, np.int64)])
+        begins = np.append(0, ends)[:-1]
+        if not text.isascii():
+            character = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80) - 1
+            begins, ends = character[begins], character[ends - 1] + 1
+        yield np.stack([begins, ends], axis=1)
+
+
 def section_bounds(text: str, section_end: str = "\n") -> np.ndarray:
     """Start of every section, and the end of the text."""
     bounds, at = [0], text.find(section_end)

@@ -9,12 +9,12 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from sensorlake.llm import decontamination, gated_network, sequence_labeller
+from sensorlake.llm import decontamination, gated_network, sequence_labeller, token_counts
 from sensorlake.llm.decontamination import benchmark_leaks
 from sensorlake.llm.html_text import compose_page, extract_main_text, page_blocks, train_block_labeller
 from sensorlake.llm.mixing import mix_to_targets, train_domains
 from sensorlake.llm.personal_data import find_personal_data, redact
-from sensorlake.llm.token_counts import section_bounds, section_token_counts, token_sections
+from sensorlake.llm.token_counts import section_bounds, section_token_counts, token_sections, token_spans
 from sensorlake.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -168,6 +168,15 @@ def test_token_counts_add_up(spark):
     assert section_bounds("a\nb").tolist() == [0, 2, 3]
 
 
+def test_token_spans_from_bytes_equal_those_of_the_tokenizer():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer, n_bytes = token_counts._tokenizer(file.read())
+    assert n_bytes is not None
+    texts = ["", "\n", "two  words\r\n and\ttabs ", "é漢字🙂🙂 a\n\nb", "x<|endoftext|> y", "🏳️‍🌈 \u0301"]
+    for quick, tracked in zip(token_spans(tokenizer, n_bytes, texts), token_spans(tokenizer, None, texts), strict=True):
+        assert quick.tolist() == tracked.tolist()
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(8)
     rows = [(k, sentence(rng, 50, "abcdef" if k % 10 else "uvwxyz"), "ab" if k % 10 else "uv") for k in range(400)]
